@@ -1,0 +1,60 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+ERP_TABLES = (
+    "products inventory suppliers customers sales_orders sales_order_items purchase_orders "
+    "purchase_order_items invoices production_batches quality_reports questions"
+).split()
+
+
+def duckdb_rows(sql: str, root: str):
+    con = duckdb.connect()
+    for name in ERP_TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 6) + 0.0
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6) + 0.0
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def spark_rows(df):
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same(df, sql: str, root: str):
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sql, root)
+    assert list(s_cols) == list(d_cols), (s_cols, d_cols)
+    left = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    right = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    only_spark = left - right
+    only_duck = right - left
+    assert not only_spark and not only_duck, (
+        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
+        f"{sum(only_duck.values())} only in DuckDB, e.g. {list(only_duck)[:3]}"
+    )
+    return len(s_rows)

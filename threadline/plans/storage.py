@@ -1,0 +1,46 @@
+"""Job storage: where jobs stage and write tables.
+
+Staged and written tables live under a folder on shared storage.  The folder
+is taken from the caller or derived from the session's checkpoint directory
+(``spark.checkpoint.dir``), so executors on any node can read what another
+node wrote.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory; raises when none is configured."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError(
+            "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
+        )
+    return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, target: str | None = None) -> str:
+    """``target`` itself, or a fresh folder for ``job`` under the checkpoint directory."""
+    if target:
+        return target.rstrip("/")
+    return f"{checkpoint_root(spark)}/threadline/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Points ``SparkContext`` at the configured checkpoint directory if it is not set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once to reliable storage and cuts its lineage.
+
+    Used where one result feeds several writes or checks, so that a lost
+    executor recomputes from the checkpoint rather than from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
