@@ -134,6 +134,19 @@ def recommend_reorders_from_log(
     )
 
 
+def reorder_status(recommendations: DataFrame, products: DataFrame) -> DataFrame:
+    """Recommendations with their product name; recommendations of unknown products drop."""
+    names = products.select("product_id", "product_name")
+    return recommendations.join(names, "product_id").select(
+        "product_id",
+        "product_name",
+        "current_stock",
+        "predicted_demand",
+        "reorder_quantity",
+        "recommendation_date",
+    )
+
+
 def default_supplier(suppliers: DataFrame) -> DataFrame:
     """The lowest supplier id, as one row; no row when there is no supplier."""
     return suppliers.agg(F.min("supplier_id").alias("supplier_id")).where(
@@ -253,6 +266,14 @@ recs AS (
 )"""
 )
 RECOMMEND_REORDERS_SQL = "WITH" + _RECOMMEND_CTE + "\nSELECT * FROM recs"
+REORDER_STATUS_SQL = (
+    "WITH"
+    + _RECOMMEND_CTE
+    + """
+SELECT r.product_id, p.product_name, r.current_stock, r.predicted_demand, r.reorder_quantity,
+       r.recommendation_date
+FROM recs r JOIN products p ON r.product_id = p.product_id"""
+)
 RECOMMEND_REORDERS_POOLED_SQL = (
     "WITH"
     + _FORECAST_CTE

@@ -8,6 +8,8 @@ the first column of every base table is its primary key.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import StructType
 
 # Raw layouts of the twelve source tables (first column = primary key).
@@ -120,5 +122,10 @@ def result_schema(table: str) -> StructType:
     return StructType.fromDDL(RESULT_DDL[table])
 
 
+def column_names(table: str) -> list[str]:
+    """Column names of a raw table, read from its DDL text (no Spark session needed)."""
+    return [part.split()[0] for part in re.split(r",\s*(?![^()]*\))", RAW_DDL[table])]
+
+
 def key_column(table: str) -> str:
-    return raw_schema(table).fields[0].name
+    return column_names(table)[0]
