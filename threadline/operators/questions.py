@@ -141,32 +141,30 @@ def order_detail_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ("product_name", "order_quantity", "po_status")]
 
 
-def answer_with_text(
-    questions: DataFrame,
-    reorder_status: DataFrame,
-    recent_orders: DataFrame,
-    order_detail: DataFrame,
-    suppliers: DataFrame,
-    whole_words: bool = False,
-    first_only: bool = False,
+def shared_answers(
+    reorder_status: DataFrame, recent_orders: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
-    """``answer_questions`` with the question text kept, for prompt building."""
-    classified = classify_questions(questions, whole_words)
-    with_ids = _with_ids(classified, first_only)
-    shared = (
+    """The three intents whose result is the same for every question: exactly three rows."""
+    return (
         global_answer(REORDER_STATUS, reorder_status, reorder_status_order())
         .unionByName(
             global_answer(PURCHASE_ORDERS, recent_orders, [F.col("rank").asc_nulls_last()])
         )
         .unionByName(global_answer(SUPPLIERS, suppliers, [F.col("supplier_id").asc_nulls_last()]))
-        .withColumnsRenamed({"result_rows": "g_rows", "sample": "g_sample"})
-    )
-    requested = with_ids.where(F.col("po_id").isNotNull())
-    per_order = order_answers(order_detail, requested, order_detail_order()).withColumnsRenamed(
-        {"result_rows": "p_rows", "sample": "p_sample"}
     )
+
+
+def attach_answers(with_ids: DataFrame, shared: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Joins routed questions with the reduced results and derives outcome and sample.
+
+    ``with_ids`` needs question_id, question, intent and po_id; ``shared`` is
+    the three-row output of ``shared_answers`` and ``per_order`` the output of
+    ``order_answers``.  Works on a streaming ``with_ids`` as well.
+    """
+    g = shared.withColumnsRenamed({"result_rows": "g_rows", "sample": "g_sample"})
+    p = per_order.withColumnsRenamed({"result_rows": "p_rows", "sample": "p_sample"})
     # ``shared`` has exactly one row per shared intent (three rows).
-    joined = with_ids.join(F.broadcast(shared), "intent", "left").join(per_order, "po_id", "left")
+    joined = with_ids.join(F.broadcast(g), "intent", "left").join(p, "po_id", "left")
     intent = F.col("intent")
     rows = (
         F.when(intent == UNKNOWN, F.lit(0))
@@ -193,6 +191,28 @@ def answer_with_text(
     )
 
 
+def route_questions(questions: DataFrame, whole_words: bool = False, first_only: bool = False):
+    """question_id, question, intent and po_id for every question."""
+    return _with_ids(classify_questions(questions, whole_words), first_only)
+
+
+def answer_with_text(
+    questions: DataFrame,
+    reorder_status: DataFrame,
+    recent_orders: DataFrame,
+    order_detail: DataFrame,
+    suppliers: DataFrame,
+    whole_words: bool = False,
+    first_only: bool = False,
+) -> DataFrame:
+    """``answer_questions`` with the question text kept, for prompt building."""
+    with_ids = route_questions(questions, whole_words, first_only)
+    shared = shared_answers(reorder_status, recent_orders, suppliers)
+    requested = with_ids.where(F.col("po_id").isNotNull())
+    per_order = order_answers(order_detail, requested, order_detail_order())
+    return attach_answers(with_ids, shared, per_order)
+
+
 def _with_ids(classified: DataFrame, first_only: bool) -> DataFrame:
     number = first_number(F.col("question")) if first_only else all_digits_number(F.col("question"))
     return classified.withColumn(

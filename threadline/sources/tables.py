@@ -34,6 +34,20 @@ class ErpSource:
             reader = reader.schema(raw_schema(name))
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a streaming source: files already present and any added later.
+
+        A table stored as one file is matched by a one-file glob, since a file
+        stream source watches a folder or a pattern.
+        """
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            path = path[:-1] + "[t]"
+        reader = self.spark.readStream.schema(raw_schema(name))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_DDL:
             return self.table(name)
