@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,6 @@ from threadline.schemas import (
 )
 from threadline.sources.sinks import (
     append_table,
-    create_table_if_missing,
     overwrite_table,
     read_table,
 )
@@ -59,9 +59,10 @@ def audit_erp_integrity(
     audit table, and returns one summary row per (check, table_name, column_name)."""
     folder = job_folder(spark, "integrity-audit", target)
     tables = _tables(spark, root)
-    primary = materialize(checks.check_primary_keys(tables))
-    foreign = materialize(checks.check_foreign_keys(tables))
-    types = materialize(checks.check_types(tables))
+    plans = [checks.check_primary_keys, checks.check_foreign_keys, checks.check_types]
+    # The three checks are independent jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        primary, foreign, types = pool.map(lambda check: materialize(check(tables)), plans)
     stamp = F.lit(as_of).cast("date").alias("audit_date")
     detail = (
         primary.select(
@@ -137,51 +138,52 @@ def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
+    annotated = materialize(annotate_raw(src.table(table), table))
+    schema = typed_schema(table)
+    rejected = F.col("_reason") != ""
+    overwrite_table(annotated.where(~rejected).select(*schema.fieldNames()), folder, table, schema)
+    quarantined = annotated.where(rejected).select(
+        F.lit(table).alias("table_name"),
+        F.col("_reason").alias("reason"),
+        F.col("_raw").alias("row"),
+        F.col("_copies").alias("copies"),
+    )
+    summary = annotated.agg(
+        F.sum("_copies").alias("rows_read"),
+        F.sum(F.col("_copies") - 1).alias("repeats_dropped"),
+        F.count(F.when(rejected, 1)).alias("rows_rejected"),
+        F.count(F.when(~rejected, 1)).alias("rows_loaded"),
+    ).select(
+        F.lit(table).alias("table_name"),
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("rows_read", "repeats_dropped", "rows_rejected", "rows_loaded")
+        ],
+    )
+    return quarantined, summary
+
+
 def load_erp_tables(
-    spark: SparkSession, root: str, target: str | None = None
+    spark: SparkSession, root: str, target: str | None = None, parallel_tables: int = 4
 ) -> DataFrame:
     """Loads the twelve raw tables into typed tables under ``target``.
 
     Exact repeated rows load once.  A distinct row is quarantined when a value
     breaks its declared type or length, its key is NULL, or another different
     row has the same key.  Typed tables and the quarantine table are replaced
-    on every run, so a rerun after a stop leaves the same tables.  Returns one
-    row per table with rows_read, repeats_dropped, rows_rejected, rows_loaded.
+    on every run, so a rerun after a stop leaves the same tables.  The tables
+    are independent, so up to ``parallel_tables`` loads run as concurrent Spark
+    jobs.  Returns one row per table with rows_read, repeats_dropped,
+    rows_rejected and rows_loaded.
     """
     folder = job_folder(spark, "erp-load", target)
     src = ErpSource(spark, root)
-    summaries, quarantined = [], []
-    for table in ERP_TABLES:
-        annotated = materialize(annotate_raw(src.table(table), table))
-        schema = typed_schema(table)
-        create_table_if_missing(spark, folder, table, schema)
-        loaded = annotated.where(F.col("_reason") == "").select(*schema.fieldNames())
-        overwrite_table(loaded, folder, table, schema)
-        quarantined.append(
-            annotated.where(F.col("_reason") != "").select(
-                F.lit(table).alias("table_name"),
-                F.col("_reason").alias("reason"),
-                F.col("_raw").alias("row"),
-                F.col("_copies").alias("copies"),
-            )
-        )
-        rejected = F.col("_reason") != ""
-        summaries.append(
-            annotated.agg(
-                F.sum("_copies").alias("rows_read"),
-                F.sum(F.col("_copies") - 1).alias("repeats_dropped"),
-                F.count(F.when(rejected, 1)).alias("rows_rejected"),
-                F.count(F.when(~rejected, 1)).alias("rows_loaded"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                *[
-                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                    for c in ("rows_read", "repeats_dropped", "rows_rejected", "rows_loaded")
-                ],
-            )
-        )
-    overwrite_table(reduce(DataFrame.unionByName, quarantined), folder, "quarantine")
-    return reduce(DataFrame.unionByName, summaries)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        results = list(pool.map(lambda t: _load_one(spark, src, folder, t), ERP_TABLES))
+    quarantined = reduce(DataFrame.unionByName, [q for q, _ in results])
+    overwrite_table(quarantined, folder, "quarantine")
+    return materialize(reduce(DataFrame.unionByName, [s for _, s in results]))
 
 
 def read_loaded(spark: SparkSession, folder: str, table: str) -> DataFrame:

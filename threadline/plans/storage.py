@@ -8,18 +8,27 @@ node wrote.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint directory.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    local-mode session without one gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -39,8 +48,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once to reliable storage and cuts its lineage.
 
-    Used where one result feeds several writes or checks, so that a lost
-    executor recomputes from the checkpoint rather than from the sources.
+    Used where one result feeds several writes or checks: the plan runs once
+    (an eager checkpoint writes while it computes), and a lost executor
+    re-reads the checkpoint files instead of recomputing from the sources.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
