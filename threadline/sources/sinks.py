@@ -63,3 +63,17 @@ def overwrite_table(df: DataFrame, root: str, name: str, schema: StructType | No
     """Replaces the table ``root/name`` with ``df``."""
     out = pad_for_insert(df, schema) if schema is not None else df
     out.write.mode("overwrite").parquet(table_path(root, name))
+
+
+def create_erp_tables(spark: SparkSession, root: str) -> list[str]:
+    """Creates every missing typed ERP and result table under ``root``; returns their names."""
+    from threadline.schemas import ERP_TABLES, RESULT_DDL, result_schema, typed_schema
+
+    names = []
+    for name in ERP_TABLES:
+        create_table_if_missing(spark, root, name, typed_schema(name))
+        names.append(name)
+    for name in RESULT_DDL:
+        create_table_if_missing(spark, root, name, result_schema(name))
+        names.append(name)
+    return names
