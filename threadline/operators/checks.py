@@ -53,7 +53,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy(F.col(column).alias("missing_id"))
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
-        parents = tables[parent].select(F.col(key).alias("missing_id"))
+        parents = tables[parent].select(F.col(key).alias("missing_id")).distinct()
         frames.append(
             values.join(parents, "missing_id", "left_anti").select(
                 F.lit(child).alias("child_table"),

@@ -114,20 +114,23 @@ def order_answers(detail: DataFrame, requested: DataFrame, order: list[Column])
     """One row (po_id, result_rows, sample) per requested order id that has detail rows.
 
     ``detail`` is semi-joined to the requested ids first, so only asked-about
-    orders are ranked; each group holds the lines of one order.
+    orders are read.  The row count is a partial aggregate and the sample a
+    ranking filter that Spark cuts to five rows per order before the exchange
+    (``WindowGroupLimit``), so even an order with a huge share of the lines is
+    never gathered in one task.
     """
     asked = detail.join(requested.select("po_id").distinct(), "po_id", "left_semi")
-    ranked = asked.select(
-        "po_id",
-        F.row_number().over(Window.partitionBy("po_id").orderBy(*order)).alias("rank"),
-        _json_row(detail).alias("json"),
+    counts = asked.groupBy("po_id").agg(F.count(F.lit(1)).alias("result_rows"))
+    rank = F.row_number().over(Window.partitionBy("po_id").orderBy(*order))
+    top = (
+        asked.select("po_id", rank.alias("rank"), _json_row(detail).alias("json"))
+        .where(F.col("rank") <= SAMPLE_SIZE)
+        .groupBy("po_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "json"))).alias("entries"))
+    )
+    return counts.join(top, "po_id").select(
+        "po_id", "result_rows", F.transform("entries", lambda e: e["json"]).alias("sample")
     )
-    return ranked.groupBy("po_id").agg(
-        F.count(F.lit(1)).alias("result_rows"),
-        F.sort_array(
-            F.collect_list(F.when(F.col("rank") <= SAMPLE_SIZE, F.struct("rank", "json")))
-        ).alias("entries"),
-    ).select("po_id", "result_rows", F.transform("entries", lambda e: e["json"]).alias("sample"))
 
 
 def reorder_status_order() -> list[Column]:

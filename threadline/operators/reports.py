@@ -32,11 +32,23 @@ def named_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def total_sold(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Units sold per exact product name; products sharing a name are summed."""
+    """Units sold per exact product name; products sharing a name are summed.
+
+    Distinct lines are summed per product first, so the join with the
+    catalogue sees one row per product and the busy product is never a skewed
+    join partition.
+    """
+    per_product = (
+        items.select(*LINE_COLUMNS)
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    names = products.select("product_id", "product_name")
     return (
-        named_sales(items, products)
+        per_product.join(names, "product_id")
         .groupBy("product_name")
-        .agg(F.sum("quantity").cast("long").alias("total_sold"))
+        .agg(F.sum("units").cast("long").alias("total_sold"))
     )
 
 
@@ -156,12 +168,25 @@ def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sales order's value recomputed from its priced lines."""
-    return (
-        priced_lines(items, products)
+    """Each sales order's value recomputed from its priced lines.
+
+    Quantities are summed per (order, product) before the price lookup: the
+    price is constant per product, so the exact total is unchanged and repeated
+    products of an order are priced once.
+    """
+    per_product = (
+        items.select(*LINE_COLUMNS)
+        .distinct()
         .where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    prices = products.select("product_id", "unit_price")
+    amount = F.col("units").cast("decimal(20,0)") * F.col("unit_price")
+    return (
+        per_product.join(prices, "product_id")
         .groupBy("order_id")
-        .agg(F.sum("line_amount").cast("decimal(12,2)").alias("total_amount"))
+        .agg(F.sum(amount).cast("decimal(12,2)").alias("total_amount"))
     )
 
 

@@ -1,10 +1,11 @@
 """Sales history and the monthly demand series behind the forecast.
 
-Plan shape: the line table joins its orders on ``order_id``; exact repeated
-lines are removed *after* the join, on columns that include ``order_id``, so
-the de-duplication reuses the join's hash partitioning instead of shuffling
-the largest table a second time.  The monthly aggregate is partial on the map
-side, so a product holding a large share of the lines costs no skew.
+Plan shape: exact repeated lines are removed first, hashing the whole row
+with a map-side partial aggregate, so copies collapse before they travel and
+no key can concentrate rows in one task.  The de-duplicated lines then join
+their orders on ``order_id`` (adaptive execution splits a skewed order), and
+the monthly aggregate is partial on the map side, so a product holding a
+large share of the lines costs no skew either.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ def sales_history(items: DataFrame, orders: DataFrame) -> DataFrame:
     Lines whose order is unknown are dropped; NULL product, date or quantity
     stay NULL.
     """
-    lines = items.select("item_id", "order_id", "product_id", "quantity").join(
-        orders.select("order_id", "order_date"), "order_id"
+    lines = items.select("item_id", "order_id", "product_id", "quantity").distinct()
+    return lines.join(orders.select("order_id", "order_date"), "order_id").select(
+        "item_id", "product_id", "order_date", "quantity"
     )
-    return lines.distinct().select("item_id", "product_id", "order_date", "quantity")
 
 
 def monthly_demand(history: DataFrame) -> DataFrame:

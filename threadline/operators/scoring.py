@@ -27,10 +27,11 @@ _PO_COLUMNS = [
 def distinct_orders(purchase_orders: DataFrame) -> DataFrame:
     """Distinct purchase-order rows (exact re-exports once, changed versions kept).
 
-    Hash-partitioning on ``po_id`` first lets the de-duplication and any later
-    join on ``po_id`` share one exchange.
+    The de-duplication hashes the whole row after a map-side partial
+    aggregate, so even an order exported many times never piles up in one
+    task.
     """
-    return purchase_orders.select(*_PO_COLUMNS).repartition("po_id").distinct()
+    return purchase_orders.select(*_PO_COLUMNS).distinct()
 
 
 def delivery_delays(purchase_orders: DataFrame) -> DataFrame:

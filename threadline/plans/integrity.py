@@ -6,7 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,14 +104,20 @@ def audit_erp_integrity(
 def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
     """Distinct raw rows with their copy count, typed values and rejection reasons.
 
-    One hash exchange on the key serves both the exact-row grouping and the
-    per-key version count (the key partitioning satisfies both).
+    Copies collapse in a map-side partial aggregate over the whole row, and
+    versions per key are counted by a second partial aggregate joined back on
+    the key, so a key holding a large share of the rows never lands whole in
+    one task.
     """
     key = key_column(table)
     columns = raw.columns
-    distinct = raw.repartition(key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
-    annotated = distinct.withColumn("_versions", versions)
+    distinct = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = (
+        distinct.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_versions"))
+    )
+    annotated = distinct.join(versions, key, "left").select(*columns, "_copies", "_versions")
     reasons = [
         F.when(F.col(key).isNull(), F.lit("null_key")),
         F.when(F.col(key).isNotNull() & (F.col("_versions") > 1), F.lit("duplicate_key")),
