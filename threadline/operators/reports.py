@@ -148,7 +148,7 @@ def purchase_order_lookup(
     return spark.sql(
         "SELECT po_id, product_name, order_quantity, po_status FROM {detail} "
         "WHERE po_id = :po_id",
-        args={"po_id": F.lit(po_id).cast("long") if po_id is None else int(po_id)},
+        args={"po_id": None if po_id is None else int(po_id)},
         detail=detail,
     )
 
