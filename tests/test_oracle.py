@@ -26,6 +26,7 @@ CASES = {
     "fit_demand_trends": (forecasting.fit_demand_trends, fc.FIT_DEMAND_TRENDS_SQL),
     "forecast_demand": (forecasting.forecast_demand, fc.FORECAST_DEMAND_SQL),
     "forecast_backtest": (forecasting.forecast_backtest, fc.FORECAST_BACKTEST_SQL),
+    "forecast_accuracy": (forecasting.forecast_accuracy, fc.FORECAST_ACCURACY_SQL),
     "stock_vs_forecast": (replenishing.stock_vs_forecast, replenishment.STOCK_VS_FORECAST_SQL),
     "stock_targets": (replenishing.stock_targets, replenishment.STOCK_TARGETS_SQL),
     "reorder_quantities": (replenishing.reorder_quantities, replenishment.REORDER_QUANTITIES_SQL),

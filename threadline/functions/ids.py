@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadline.functions.scalars import attach_row
+
 
 def assign_ids(
     df: DataFrame,
@@ -35,10 +37,7 @@ def assign_ids(
             F.lit(n_buckets - 1),
         ).cast("int")
     )
-    # ``bounds`` has exactly one row, so attaching it is a broadcast of one row.
-    bucketed = df.join(F.broadcast(bounds), how="inner").withColumn("_bucket", bucket).drop(
-        "_lo", "_hi"
-    )
+    bucketed = attach_row(df, bounds).withColumn("_bucket", bucket).drop("_lo", "_hi")
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = bucketed.withColumn("_pos", F.row_number().over(within))
     sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -142,6 +142,23 @@ def forecast_backtest(monthly: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def forecast_accuracy(backtest: DataFrame) -> DataFrame:
+    """Per-product accuracy of the replayed one-step forecasts.
+
+    months_tested, mean_abs_error, mean_error (actual minus forecast, so a
+    positive bias means the trend under-forecasts) and the share of months
+    whose absolute error is within 10% of the actual demand.
+    """
+    err = F.col("error").cast("double")
+    within = F.abs(F.col("error")) <= F.abs(F.col("actual")) * 0.1
+    return backtest.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("months_tested"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.when(within, 1.0).otherwise(0.0)).alias("share_within_10pct"),
+    )
+
+
 _SUMS_CTE = (
     _INDEXED_CTE
     + """,
@@ -205,3 +222,10 @@ SELECT product_id, year_month AS target_month, CAST(k AS INT) AS history_months,
        p AS predicted, quantity AS actual, quantity - p AS error
 FROM predicted"""
 )
+
+FORECAST_ACCURACY_SQL = f"""
+SELECT product_id, count(*) AS months_tested, avg(abs(error))::DOUBLE AS mean_abs_error,
+       avg(error)::DOUBLE AS mean_error,
+       avg(CASE WHEN abs(error) <= abs(actual) * 0.1 THEN 1.0 ELSE 0.0 END)::DOUBLE
+           AS share_within_10pct
+FROM ({FORECAST_BACKTEST_SQL}) GROUP BY product_id"""

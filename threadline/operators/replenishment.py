@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from threadline.functions.ids import assign_ids
 from threadline.functions.numeric import div_round_half_even
+from threadline.functions.scalars import attach_row
 from threadline.operators.forecast import _SUMS_CTE, _sql_half_even
 
 RECOMMENDATION_COLUMNS = [
@@ -205,13 +206,19 @@ def draft_order_lines(
     (product_id, order_quantity), numbered per product-id range bucket so no
     single task sorts all lines.  ``header`` has at most one row.
     """
+    null_long = F.lit(None).cast("long")
     start = (
-        order_items.agg(F.coalesce(F.max("po_item_id"), F.lit(0)).alias("_base"))
-        .crossJoin(header.select("po_id").limit(1))
+        order_items.select(F.col("po_item_id").alias("_item"), null_long.alias("po_id"))
+        .unionByName(header.select(null_long.alias("_item"), "po_id"))
+        .agg(F.coalesce(F.max("_item"), F.lit(0)).alias("_base"), F.max("po_id").alias("po_id"))
+        .where(F.col("po_id").isNotNull())
+    )
+    lines = attach_row(
+        recommendations.select(
+            "product_id", F.col("reorder_quantity").cast("long").alias("order_quantity")
+        ),
+        start,
     )
-    lines = recommendations.select(
-        "product_id", F.col("reorder_quantity").cast("long").alias("order_quantity")
-    ).join(F.broadcast(start), how="inner")
     numbered = assign_ids(
         lines, "po_item_id", F.col("_base") + 1, ["product_id", "order_quantity"]
     )

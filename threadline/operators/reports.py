@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadline.functions.text import fold_name
 from threadline.operators.scoring import distinct_orders
+from threadline.sources.tables import query_with_params
 
 LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
 
@@ -145,10 +146,11 @@ def purchase_order_lookup(
     Parquet scans through the join keys.
     """
     detail = purchase_order_detail(purchase_orders, order_items, products)
-    return spark.sql(
+    return query_with_params(
+        spark,
         "SELECT po_id, product_name, order_quantity, po_status FROM {detail} "
         "WHERE po_id = :po_id",
-        args={"po_id": None if po_id is None else int(po_id)},
+        {"po_id": None if po_id is None else int(po_id)},
         detail=detail,
     )
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadline.functions.scalars import attach_row
+
 _PO_COLUMNS = [
     "po_id",
     "supplier_id",
@@ -98,8 +100,7 @@ def scaled_supplier_metrics(metrics: DataFrame) -> DataFrame:
         F.min("avg_unit_cost").alias("_c_lo"),
         F.max("avg_unit_cost").alias("_c_hi"),
     )
-    # ``bounds`` is a global aggregate: exactly one row.
-    return metrics.join(F.broadcast(bounds), how="inner").select(
+    return attach_row(metrics, bounds).select(
         "supplier_id",
         _scaled("avg_delivery_delay_days", "_d_lo", "_d_hi").alias("delivery_scaled"),
         _scaled("avg_unit_cost", "_c_lo", "_c_hi").alias("cost_scaled"),

@@ -57,6 +57,11 @@ def forecast_backtest(spark: SparkSession, root: str, min_months: int = 3) -> Da
     return fc.forecast_backtest(_monthly(spark, root), min_months)
 
 
+def forecast_accuracy(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    """How well the trend forecast would have done on each product's own history."""
+    return fc.forecast_accuracy(fc.forecast_backtest(_monthly(spark, root), min_months))
+
+
 def forecast_as_of_cutoff(
     spark: SparkSession, root: str, as_of: dt.date, min_months: int = 3
 ) -> DataFrame:

@@ -57,3 +57,14 @@ class ErpSource:
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of one ERP table under ``root``."""
     return ErpSource(spark, root).table(name)
+
+
+def query_with_params(
+    spark: SparkSession, sql: str, args: dict[str, object], **frames: DataFrame
+) -> DataFrame:
+    """Runs ``sql`` with named parameter markers (``:name``) bound to ``args``.
+
+    Values are passed as bound literals and never spliced into the text;
+    ``frames`` are DataFrames the text references as ``{name}``.
+    """
+    return spark.sql(sql, args=args, **frames)
