@@ -9,7 +9,7 @@ import unicodedata
 import duckdb
 import pytest
 from conftest import data_dir
-from oracle import ERP_TABLES
+from sql_check import ERP_TABLES
 
 from threadline.operators import replenishment, reports
 from threadline.plans import assistant, supplier_review

@@ -4,7 +4,7 @@ import os
 
 import pytest
 from conftest import data_dir
-from oracle import assert_same
+from sql_check import assert_same
 
 from threadline.operators import checks, questions, replenishment, reports, sales, scoring
 from threadline.operators import forecast as fc

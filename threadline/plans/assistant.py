@@ -16,7 +16,7 @@ from threadline.plans.storage import job_folder, materialize
 from threadline.sources.sinks import overwrite_table, read_table
 from threadline.sources.tables import ErpSource
 
-DEFAULT_MODEL = "llama3"
+DEFAULT_MODEL = "erp-assistant"
 
 
 def classify_questions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,16 +15,16 @@ from threadline.schemas import raw_schema
 from threadline.sources.csv_io import load_csv_with_rejects
 from threadline.sources.sinks import append_table, pad_for_insert
 
-REFERENCE_LINE_LAYOUT = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
+FOUR_COLUMN_LINE_LAYOUT = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
 
 
-def load_reference_layout(spark: SparkSession, path: str, target: str) -> DataFrame:
+def load_four_column_lines(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Loads four-column line files from ``path`` into ``target/purchase_order_items``.
 
     Malformed lines go to ``target/rejected_lines`` (table_name, line).
     Returns the well-formed rows, padded to the five-column line schema.
     """
-    rows, rejected = load_csv_with_rejects(spark, path, REFERENCE_LINE_LAYOUT, null_value="\\N")
+    rows, rejected = load_csv_with_rejects(spark, path, FOUR_COLUMN_LINE_LAYOUT, null_value="\\N")
     schema = raw_schema("purchase_order_items")
     padded = pad_for_insert(rows, schema)
     append_table(padded, target, "purchase_order_items", schema)
