@@ -6,10 +6,8 @@ import sys
 import unicodedata
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 LONG_MAX = 9223372036854775807
 
@@ -66,22 +64,22 @@ def contains_word(text: Column, word: str) -> Column:
     return text.rlike(r"(?<![\p{L}\p{Nd}])" + escaped + r"(?![\p{L}\p{Nd}])")
 
 
-@F.pandas_udf(StringType())
-def _strip_marks(values: pd.Series) -> pd.Series:
-    def fold(value):
-        if not isinstance(value, str):
-            return None
-        decomposed = unicodedata.normalize("NFD", value)
-        return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+def canonical_decomposition(text: Column) -> Column:
+    """Unicode canonical decomposition (NFD), evaluated on the JVM with ICU.
 
-    return values.map(fold)
+    Spark has no normalisation built-in; ICU ships with Spark for its
+    collations, and ``java_method`` calls its static decomposition per row.
+    """
+    decomposed = F.call_function(
+        "java_method",
+        F.lit("com.ibm.icu.text.Normalizer"),
+        F.lit("decompose"),
+        text,
+        F.lit(False),
+    )
+    return F.when(text.isNotNull(), decomposed)
 
 
 def fold_name(name: Column) -> Column:
-    """Case- and accent-insensitive key: canonical decomposition, marks removed, lower case.
-
-    Spark has no Unicode normalisation built-in, so the decomposition runs as
-    an Arrow-batched pandas UDF.  Callers apply it to distinct names (after a
-    first aggregation), never to fact rows.
-    """
-    return F.lower(_strip_marks(name))
+    """Case- and accent-insensitive key: canonical decomposition, marks removed, lower case."""
+    return F.lower(F.regexp_replace(canonical_decomposition(name), r"\p{M}+", ""))

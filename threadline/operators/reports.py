@@ -56,8 +56,8 @@ def total_sold(items: DataFrame, products: DataFrame) -> DataFrame:
 def total_sold_ci(items: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold per name compared without regard to case or accents.
 
-    Totals are first reduced per exact name on the JVM; only the distinct
-    names pass through the Unicode folding, then the folded keys are summed.
+    Totals are first reduced per exact name; only the distinct names pass
+    through the Unicode folding, then the folded keys are summed.
     """
     per_name = total_sold(items, products)
     return (
