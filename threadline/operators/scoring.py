@@ -130,15 +130,27 @@ def score_suppliers(
 ) -> DataFrame:
     """Weighted supplier score in [0, 1], higher is better, relative to this run's suppliers.
 
-    Raises ``ValueError`` when no supplier has both a delivered order and a line.
+    Evaluation fails when no supplier has both a delivered order and a line:
+    a one-row count of the metrics feeds a branch that raises only when the
+    count is zero, so the check costs no separate pass over the inputs.
     """
     metrics = supplier_metrics(
         avg_delivery_delay(delivery_delays(purchase_orders)),
         avg_unit_cost(supplier_line_costs(order_items, purchase_orders)),
     )
-    if metrics.isEmpty():
-        raise ValueError("no supplier has both delivery and cost metrics")
-    return weighted_score(scaled_supplier_metrics(metrics), as_of, weights)
+    scores = weighted_score(scaled_supplier_metrics(metrics), as_of, weights)
+    failure = (
+        metrics.agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") == 0)
+        .select(
+            F.lit(None).cast("long").alias("supplier_id"),
+            F.raise_error(F.lit("no supplier has both delivery and cost metrics"))
+            .cast("double")
+            .alias("supplier_score"),
+            F.lit(as_of).cast("date").alias("score_date"),
+        )
+    )
+    return scores.unionByName(failure)
 
 
 def supplier_delay_quantiles_approx(delays: DataFrame, accuracy: int = 10000) -> DataFrame:
