@@ -78,3 +78,32 @@ def test_invoice_drafts_replace_earlier_set(spark, scratch_dir):
     first = reporting.run_invoice_drafting(spark, root, scratch_dir).count()
     again = reporting.run_invoice_drafting(spark, root, scratch_dir).count()
     assert first == again == reporting.draft_invoices(spark, root).count()
+
+
+def test_explanation_job_sorts_replies(spark, scratch_dir):
+    import json
+
+    import pandas as pd
+
+    def generate(requests: pd.Series) -> pd.DataFrame:
+        # Made-up replies: every request whose prompt mentions a supplier fails.
+        codes, bodies = [], []
+        for request in requests:
+            prompt = json.loads(request)["prompt"]
+            if "supplier" in prompt.lower():
+                codes.append(502)
+                bodies.append("bad gateway")
+            else:
+                codes.append(200)
+                bodies.append(json.dumps({"response": f"{len(prompt)} characters"}))
+        return pd.DataFrame({"status_code": codes, "body": bodies})
+
+    root = data_dir("sf0.001")
+    out = {r.question_id: r for r in assistant.run_question_explanations(spark, root, generate, scratch_dir).collect()}
+    prompts = {p.question_id: p.prompt for p in assistant.build_prompts(spark, root).collect()}
+    assert out.keys() == prompts.keys()
+    for qid, prompt in prompts.items():
+        if "supplier" in prompt.lower():
+            assert (out[qid].kind, out[qid].text) == ("transport_error", "generator error: HTTP 502: bad gateway")
+        else:
+            assert (out[qid].kind, out[qid].text) == ("ok", f"{len(prompt)} characters")

@@ -282,9 +282,12 @@ SELECT * FROM (
 ) WHERE rank <= 10"""
 )
 PURCHASE_ORDER_DETAIL_SQL = "WITH" + _ORDERS_CTE + "\nSELECT * FROM detail"
-# The lookup as tested: the smallest order id that has detail lines.
+# The lookup as run by default: the smallest id of an order that has lines.
 PURCHASE_ORDER_LOOKUP_SQL = (
-    "WITH" + _ORDERS_CTE + "\nSELECT * FROM detail WHERE po_id = (SELECT min(po_id) FROM detail)"
+    "WITH"
+    + _ORDERS_CTE
+    + "\nSELECT * FROM detail WHERE po_id = (SELECT min(po_id) FROM purchase_order_items "
+    "WHERE po_id IN (SELECT po_id FROM purchase_orders))"
 )
 DRAFT_INVOICES_SQL = """
 SELECT po_id AS invoice_id, po_id, CAST(order_date + 5 AS DATE) AS invoice_date,

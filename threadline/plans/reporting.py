@@ -48,11 +48,12 @@ def purchase_order_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_order_lookup(spark: SparkSession, root: str, po_id: int | None = None) -> DataFrame:
-    """Lines of one order; without ``po_id``, the smallest order id that has lines."""
+    """Lines of one order; without ``po_id``, the smallest id of an order that has lines."""
     src = ErpSource(spark, root)
     if po_id is None:
-        first = purchase_order_detail(spark, root).agg(F.min("po_id")).first()[0]
-        po_id = first
+        known = src.purchase_orders.select("po_id").distinct()
+        with_lines = src.purchase_order_items.select("po_id").join(known, "po_id", "left_semi")
+        po_id = with_lines.agg(F.min("po_id")).first()[0]
     return rep.purchase_order_lookup(
         spark, src.purchase_orders, src.purchase_order_items, src.products, po_id
     )
