@@ -171,7 +171,7 @@ def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
 
 
 def load_erp_tables(
-    spark: SparkSession, root: str, target: str | None = None, parallel_tables: int = 4
+    spark: SparkSession, root: str, target: str | None = None, parallel_tables: int = 12
 ) -> DataFrame:
     """Loads the twelve raw tables into typed tables under ``target``.
 

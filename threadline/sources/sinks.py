@@ -6,21 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadline.sources.tables import path_exists
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when the folder ``root/name`` exists on the table's file system."""
-    return _exists(spark, table_path(root, name))
+    return path_exists(spark, table_path(root, name))
 
 
 def create_table_if_missing(spark: SparkSession, root: str, name: str, schema: StructType) -> None:

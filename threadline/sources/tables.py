@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threadline.schemas import RAW_DDL, raw_schema
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 class ErpSource:
     """Reads ERP tables from ``root``, one Parquet file or folder per table.
 
@@ -24,7 +30,7 @@ class ErpSource:
 
     def path(self, name: str) -> str:
         candidate = f"{self.root}/{name}.parquet"
-        if "://" in self.root or os.path.exists(candidate):
+        if path_exists(self.spark, candidate):
             return candidate
         return f"{self.root}/{name}"
 
