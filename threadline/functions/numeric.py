@@ -29,10 +29,11 @@ def div_round_half_even(num: Column, den: Column) -> Column:
     )
 
 
-def div_round_half_away(num: Column, den: Column) -> Column:
-    """``num / den`` rounded to the nearest integer, halves away from zero."""
-    mag = F.abs(num)
-    rem = F.pmod(mag, den)
-    q = exact_quotient(mag - rem, den)
-    rounded = F.when(rem * 2 >= den, q + 1).otherwise(q)
-    return F.when(num < 0, -rounded).otherwise(rounded)
+def sql_round_half_even(num: str, den: str) -> str:
+    """SQL text for ``num / den`` rounded half to even with integer arithmetic only."""
+    rem = f"(((({num}) % ({den})) + ({den})) % ({den}))"
+    quot = f"((({num}) - {rem}) // ({den}))"
+    return (
+        f"({quot} + CASE WHEN 2 * {rem} > ({den}) THEN 1 WHEN 2 * {rem} < ({den}) THEN 0 "
+        f"WHEN {quot} % 2 <> 0 THEN 1 ELSE 0 END)"
+    )

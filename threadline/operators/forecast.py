@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadline.functions.numeric import div_round_half_even
+from threadline.functions.numeric import div_round_half_even, sql_round_half_even
 from threadline.operators.sales import (
-    _INDEXED_CTE,
+    INDEXED_CTE,
     month_index,
     monthly_demand,
     sales_history,
@@ -159,8 +159,8 @@ def forecast_accuracy(backtest: DataFrame) -> DataFrame:
     )
 
 
-_SUMS_CTE = (
-    _INDEXED_CTE
+SUMS_CTE = (
+    INDEXED_CTE
     + """,
 sums AS (
     SELECT product_id, count(*) AS n, CAST(sum(quantity) AS BIGINT) AS sy,
@@ -171,7 +171,7 @@ sums AS (
 
 FIT_DEMAND_TRENDS_SQL = (
     "WITH"
-    + _SUMS_CTE
+    + SUMS_CTE
     + """
 SELECT product_id, n AS months,
        CAST(12 * sxy - 6 * (n - 1) * sy AS DOUBLE) / CAST(n * (n * n - 1) AS DOUBLE) AS slope,
@@ -181,22 +181,12 @@ FROM sums"""
 )
 
 
-def _sql_half_even(num: str, den: str) -> str:
-    """SQL text for ``num / den`` rounded half to even with integer arithmetic only."""
-    rem = f"(((({num}) % ({den})) + ({den})) % ({den}))"
-    quot = f"((({num}) - {rem}) // ({den}))"
-    return (
-        f"({quot} + CASE WHEN 2 * {rem} > ({den}) THEN 1 WHEN 2 * {rem} < ({den}) THEN 0 "
-        f"WHEN {quot} % 2 <> 0 THEN 1 ELSE 0 END)"
-    )
-
-
 FORECAST_DEMAND_SQL = (
     "WITH"
-    + _SUMS_CTE
+    + SUMS_CTE
     + f"""
 SELECT product_id,
-       CAST({_sql_half_even("6 * sxy - 2 * (n - 1) * sy", "n * (n - 1)")} AS BIGINT)
+       CAST({sql_round_half_even("6 * sxy - 2 * (n - 1) * sy", "n * (n - 1)")} AS BIGINT)
            AS predicted_demand,
        DATE '2025-01-01' AS forecast_date
 FROM sums"""
@@ -204,7 +194,7 @@ FROM sums"""
 
 FORECAST_BACKTEST_SQL = (
     "WITH"
-    + _INDEXED_CTE
+    + INDEXED_CTE
     + f""",
 running AS (
     SELECT product_id, year_month, quantity, CAST(time_index AS BIGINT) AS k,
@@ -215,7 +205,7 @@ running AS (
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 predicted AS (
-    SELECT *, CAST({_sql_half_even("6 * sxy - 2 * (k - 1) * sy", "k * (k - 1)")} AS BIGINT) AS p
+    SELECT *, CAST({sql_round_half_even("6 * sxy - 2 * (k - 1) * sy", "k * (k - 1)")} AS BIGINT) AS p
     FROM running WHERE k >= 3
 )
 SELECT product_id, year_month AS target_month, CAST(k AS INT) AS history_months,

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from threadline.functions.ids import assign_ids
 from threadline.functions.numeric import div_round_half_even
 from threadline.functions.scalars import attach_row
-from threadline.operators.forecast import _SUMS_CTE, _sql_half_even
+from threadline.functions.numeric import sql_round_half_even
+from threadline.operators.forecast import SUMS_CTE
 
 RECOMMENDATION_COLUMNS = [
     "product_id",
@@ -71,12 +72,10 @@ def recommend_reorders(
     quantities = reorder_quantities(
         stock_targets(stock_vs_forecast(inventory, forecast), safety_ratio)
     )
-    return quantities.where(F.col("reorder_quantity") > 0).select(
-        "product_id",
-        "current_stock",
-        "predicted_demand",
-        "reorder_quantity",
-        F.lit(as_of).cast("date").alias("recommendation_date"),
+    return (
+        quantities.where(F.col("reorder_quantity") > 0)
+        .withColumn("recommendation_date", F.lit(as_of).cast("date"))
+        .select(*RECOMMENDATION_COLUMNS)
     )
 
 
@@ -98,13 +97,8 @@ def recommend_reorders_pooled(
         pooled.join(demand, "product_id")
         .withColumn("reorder_quantity", required - F.col("current_stock"))
         .where(F.col("reorder_quantity") > 0)
-        .select(
-            "product_id",
-            "current_stock",
-            "predicted_demand",
-            "reorder_quantity",
-            F.lit(as_of).cast("date").alias("recommendation_date"),
-        )
+        .withColumn("recommendation_date", F.lit(as_of).cast("date"))
+        .select(*RECOMMENDATION_COLUMNS)
     )
 
 
@@ -125,13 +119,8 @@ def recommend_reorders_from_log(
         stock.join(demand, "product_id")
         .withColumn("reorder_quantity", required - F.col("current_stock"))
         .where(F.col("reorder_quantity") > 0)
-        .select(
-            "product_id",
-            "current_stock",
-            "predicted_demand",
-            "reorder_quantity",
-            F.lit(as_of).cast("date").alias("recommendation_date"),
-        )
+        .withColumn("recommendation_date", F.lit(as_of).cast("date"))
+        .select(*RECOMMENDATION_COLUMNS)
     )
 
 
@@ -226,11 +215,11 @@ def draft_order_lines(
 
 
 _FORECAST_CTE = (
-    _SUMS_CTE
+    SUMS_CTE
     + f""",
 forecast AS (
     SELECT product_id,
-           CAST({_sql_half_even("6 * sxy - 2 * (n - 1) * sy", "n * (n - 1)")} AS BIGINT)
+           CAST({sql_round_half_even("6 * sxy - 2 * (n - 1) * sy", "n * (n - 1)")} AS BIGINT)
                AS predicted_demand
     FROM sums
 )"""
@@ -244,7 +233,7 @@ paired AS (
     FROM inventory i JOIN forecast f ON i.product_id = f.product_id
 ),
 targets AS (
-    SELECT *, CAST({_sql_half_even("predicted_demand", "5")} AS BIGINT) AS safety_stock
+    SELECT *, CAST({sql_round_half_even("predicted_demand", "5")} AS BIGINT) AS safety_stock
     FROM paired
 ),
 quantities AS (
@@ -291,7 +280,7 @@ pooled AS (
 ),
 q AS (
     SELECT p.product_id, p.current_stock, f.predicted_demand,
-           f.predicted_demand + CAST({_sql_half_even("f.predicted_demand", "5")} AS BIGINT)
+           f.predicted_demand + CAST({sql_round_half_even("f.predicted_demand", "5")} AS BIGINT)
                - p.current_stock AS reorder_quantity
     FROM pooled p JOIN forecast f ON p.product_id = f.product_id
 )

@@ -63,14 +63,14 @@ def products_with_sales(monthly: DataFrame) -> DataFrame:
     return monthly.select("product_id").distinct()
 
 
-_HISTORY_CTE = """
+HISTORY_CTE = """
 history AS (
     SELECT DISTINCT i.item_id, i.order_id, i.product_id, o.order_date, i.quantity
     FROM sales_order_items i JOIN sales_orders o ON i.order_id = o.order_id
 )"""
 
-_MONTHLY_CTE = (
-    _HISTORY_CTE
+MONTHLY_CTE = (
+    HISTORY_CTE
     + """,
 monthly AS (
     SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS year_month,
@@ -81,8 +81,8 @@ monthly AS (
 )"""
 )
 
-_INDEXED_CTE = (
-    _MONTHLY_CTE
+INDEXED_CTE = (
+    MONTHLY_CTE
     + """,
 indexed AS (
     SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY year_month) - 1 AS INT)
@@ -92,14 +92,14 @@ indexed AS (
 )
 
 SALES_HISTORY_SQL = (
-    "WITH" + _HISTORY_CTE + "\nSELECT item_id, product_id, order_date, quantity FROM history"
+    "WITH" + HISTORY_CTE + "\nSELECT item_id, product_id, order_date, quantity FROM history"
 )
-MONTHLY_DEMAND_SQL = "WITH" + _MONTHLY_CTE + "\nSELECT * FROM monthly"
-MONTH_INDEX_SQL = "WITH" + _INDEXED_CTE + "\nSELECT * FROM indexed"
+MONTHLY_DEMAND_SQL = "WITH" + MONTHLY_CTE + "\nSELECT * FROM monthly"
+MONTH_INDEX_SQL = "WITH" + INDEXED_CTE + "\nSELECT * FROM indexed"
 FORECASTABLE_PRODUCTS_SQL = (
     "WITH"
-    + _MONTHLY_CTE
+    + MONTHLY_CTE
     + """
 SELECT product_id, count(*) AS months FROM monthly GROUP BY product_id HAVING count(*) >= 3"""
 )
-PRODUCTS_WITH_SALES_SQL = "WITH" + _MONTHLY_CTE + "\nSELECT DISTINCT product_id FROM monthly"
+PRODUCTS_WITH_SALES_SQL = "WITH" + MONTHLY_CTE + "\nSELECT DISTINCT product_id FROM monthly"
