@@ -48,6 +48,8 @@ def test_old_forecasts_fan_out_from_log(spark):
     inv = inventory(spark, [(1, 50)])
     log = forecast(spark, [(1, 100), (1, 110)])
     assert sorted(r[3] for r in rows(rp.recommend_reorders_from_log(inv, log, AS_OF))) == [70, 82]
+    latest = rp.recommend_reorders_from_log(inv, log, AS_OF, latest_only=True)
+    assert [r[3] for r in rows(latest)] == [82]
 
 
 def test_stock_plus_reorder_covers_requirement(spark):

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.functions.ids import assign_ids
-from threadline.functions.numeric import div_round_half_even
+from threadline.functions.numeric import div_round_half_even, sql_round_half_even
 from threadline.functions.scalars import attach_row
-from threadline.functions.numeric import sql_round_half_even
-from threadline.operators.forecast import SUMS_CTE
+from threadline.operators.forecast import SUMS_CTE, latest_forecast
 
 RECOMMENDATION_COLUMNS = [
     "product_id",
@@ -103,13 +102,21 @@ def recommend_reorders_pooled(
 
 
 def recommend_reorders_from_log(
-    inventory: DataFrame, forecast_log: DataFrame, as_of: dt.date, safety_ratio: float = 0.2
+    inventory: DataFrame,
+    forecast_log: DataFrame,
+    as_of: dt.date,
+    safety_ratio: float = 0.2,
+    latest_only: bool = False,
 ) -> DataFrame:
-    """Recommendations against every logged forecast of a product, with no date filter.
+    """Recommendations against a forecast log, with no date filter.
 
-    This reproduces comparing stock with an accumulated forecast log: each old
-    forecast of a product fans out into its own recommendation.
+    By default every logged forecast of a product fans out into its own
+    recommendation, as comparing stock with an accumulated log does.  With
+    ``latest_only`` each product keeps only its newest forecast (larger value
+    on ties) first.
     """
+    if latest_only:
+        forecast_log = latest_forecast(forecast_log)
     stock = inventory.where(
         F.col("product_id").isNotNull() & F.col("current_stock").isNotNull()
     ).select("product_id", "current_stock")
