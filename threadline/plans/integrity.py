@@ -102,7 +102,7 @@ def audit_erp_integrity(
 
 
 def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
-    """Distinct raw rows with their copy count, typed values and rejection reasons.
+    """Distinct raw rows with their copy count and rejection reasons ('' when none).
 
     Copies collapse in a map-side partial aggregate over the whole row, and
     versions per key are counted by a second partial aggregate joined back on
@@ -117,13 +117,12 @@ def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_versions"))
     )
-    annotated = distinct.join(versions, key, "left").select(*columns, "_copies", "_versions")
+    annotated = distinct.join(versions, key, "left")
     reasons = [
         F.when(F.col(key).isNull(), F.lit("null_key")),
         F.when(F.col(key).isNotNull() & (F.col("_versions") > 1), F.lit("duplicate_key")),
     ]
-    overrides = TYPED_OVERRIDES.get(table, {})
-    for column, dtype in overrides.items():
+    for column, dtype in TYPED_OVERRIDES.get(table, {}).items():
         reasons.append(
             F.when(
                 F.col(column).isNotNull() & F.col(column).try_cast(dtype).isNull(),
@@ -133,26 +132,31 @@ def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
     for (name, column), limit in LENGTH_LIMITS.items():
         if name == table:
             reasons.append(F.when(F.length(column) > limit, F.lit(f"too_long:{column}")))
-    typed = [
-        F.col(c).try_cast(overrides[c]).alias(c) if c in overrides else F.col(c) for c in columns
-    ]
     return annotated.select(
-        *typed,
-        F.to_json(F.struct(*[F.col(c) for c in columns])).alias("_raw"),
+        *columns,
         "_copies",
         F.concat_ws(",", F.array_compact(F.array(*reasons))).alias("_reason"),
     )
 
 
+def typed_columns(table: str) -> list:
+    """Raw columns cast to the stored types (unrounded numbers rounded half up)."""
+    overrides = TYPED_OVERRIDES.get(table, {})
+    return [
+        F.col(c).try_cast(overrides[c]).alias(c) if c in overrides else F.col(c)
+        for c in column_names(table)
+    ]
+
+
 def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
     annotated = materialize(annotate_raw(src.table(table), table))
     schema = typed_schema(table)
     rejected = F.col("_reason") != ""
-    overwrite_table(annotated.where(~rejected).select(*schema.fieldNames()), folder, table, schema)
+    overwrite_table(annotated.where(~rejected).select(*typed_columns(table)), folder, table, schema)
     quarantined = annotated.where(rejected).select(
         F.lit(table).alias("table_name"),
         F.col("_reason").alias("reason"),
-        F.col("_raw").alias("row"),
+        F.to_json(F.struct(*column_names(table))).alias("row"),
         F.col("_copies").alias("copies"),
     )
     summary = annotated.agg(
