@@ -31,29 +31,41 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def _reader(spark: SparkSession, schema: StructType, null_value: str):
+def _reader(spark: SparkSession, schema: StructType, null_value: str, escape: str = '"'):
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("quote", '"')
-        .option("escape", '"')
+        .option("escape", escape)
         .option("nullValue", null_value)
         .option("encoding", "UTF-8")
     )
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: StructType | str, null_value: str = "\\N"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    null_value: str = "\\N",
+    escape: str = '"',
 ) -> DataFrame:
-    """Loads CSV files by position with an explicit schema; malformed lines fail the read."""
+    """Loads CSV files by position with an explicit schema; malformed lines fail the read.
+
+    ``escape`` is the character that escapes a quote inside a quoted field:
+    ``"`` for doubled quotes (the default) or ``\\`` for backslash escapes.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return _reader(spark, schema, null_value).option("mode", "FAILFAST").csv(path)
+    return _reader(spark, schema, null_value, escape).option("mode", "FAILFAST").csv(path)
 
 
 def load_csv_with_rejects(
-    spark: SparkSession, path: str, schema: StructType | str, null_value: str = "\\N"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    null_value: str = "\\N",
+    escape: str = '"',
 ) -> tuple[DataFrame, DataFrame]:
     """Loads CSV by position and splits well-formed rows from malformed lines.
 
@@ -65,7 +77,7 @@ def load_csv_with_rejects(
         schema = StructType.fromDDL(schema)
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
     parsed = materialize(
-        _reader(spark, with_corrupt, null_value)
+        _reader(spark, with_corrupt, null_value, escape)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .csv(path)
