@@ -65,9 +65,19 @@ def reorder_quantities(targets: DataFrame) -> DataFrame:
 
 
 def recommend_reorders(
-    inventory: DataFrame, forecast: DataFrame, as_of: dt.date, safety_ratio: float = 0.2
+    inventory: DataFrame,
+    forecast: DataFrame,
+    as_of: dt.date,
+    safety_ratio: float = 0.2,
+    pool_warehouses: bool = False,
 ) -> DataFrame:
-    """Warehouse rows whose stock falls short of demand plus safety stock."""
+    """Warehouse rows whose stock falls short of demand plus safety stock.
+
+    With ``pool_warehouses`` a product's stock is summed over its warehouses
+    first and compared once (see ``recommend_reorders_pooled``).
+    """
+    if pool_warehouses:
+        return recommend_reorders_pooled(inventory, forecast, as_of, safety_ratio)
     quantities = reorder_quantities(
         stock_targets(stock_vs_forecast(inventory, forecast), safety_ratio)
     )

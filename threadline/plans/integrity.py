@@ -6,7 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,9 +149,20 @@ def typed_columns(table: str) -> list:
 
 
 def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
-    annotated = materialize(annotate_raw(src.table(table), table))
-    schema = typed_schema(table)
     rejected = F.col("_reason") != ""
+    # Counts are observed while the annotated rows are staged, so the summary
+    # needs no further pass over them.
+    counts = Observation(f"load-{table}")
+    annotated = materialize(
+        annotate_raw(src.table(table), table).observe(
+            counts,
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeats_dropped"),
+            F.count(F.when(rejected, 1)).cast("long").alias("rows_rejected"),
+            F.count(F.when(~rejected, 1)).cast("long").alias("rows_loaded"),
+        )
+    )
+    schema = typed_schema(table)
     overwrite_table(annotated.where(~rejected).select(*typed_columns(table)), folder, table, schema)
     quarantined = annotated.where(rejected).select(
         F.lit(table).alias("table_name"),
@@ -159,19 +170,13 @@ def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
         F.to_json(F.struct(*column_names(table))).alias("row"),
         F.col("_copies").alias("copies"),
     )
-    summary = annotated.agg(
-        F.sum("_copies").alias("rows_read"),
-        F.sum(F.col("_copies") - 1).alias("repeats_dropped"),
-        F.count(F.when(rejected, 1)).alias("rows_rejected"),
-        F.count(F.when(~rejected, 1)).alias("rows_loaded"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("rows_read", "repeats_dropped", "rows_rejected", "rows_loaded")
-        ],
-    )
-    return quarantined, summary
+    return quarantined, (table, counts.get)
+
+
+SUMMARY_SCHEMA = (
+    "table_name STRING, rows_read BIGINT, repeats_dropped BIGINT, rows_rejected BIGINT, "
+    "rows_loaded BIGINT"
+)
 
 
 def load_erp_tables(
@@ -185,7 +190,8 @@ def load_erp_tables(
     on every run, so a rerun after a stop leaves the same tables.  The tables
     are independent, so up to ``parallel_tables`` loads run as concurrent Spark
     jobs.  Returns one row per table with rows_read, repeats_dropped,
-    rows_rejected and rows_loaded.
+    rows_rejected and rows_loaded (four counts per table, observed while the
+    rows are staged).
     """
     folder = job_folder(spark, "erp-load", target)
     src = ErpSource(spark, root)
@@ -193,7 +199,11 @@ def load_erp_tables(
         results = list(pool.map(lambda t: _load_one(spark, src, folder, t), ERP_TABLES))
     quarantined = reduce(DataFrame.unionByName, [q for q, _ in results])
     overwrite_table(quarantined, folder, "quarantine")
-    return materialize(reduce(DataFrame.unionByName, [s for _, s in results]))
+    summary = [
+        (table, c["rows_read"], c["repeats_dropped"], c["rows_rejected"], c["rows_loaded"])
+        for table, c in [(t, counts) for _, (t, counts) in results]
+    ]
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
 def read_loaded(spark: SparkSession, folder: str, table: str) -> DataFrame:
