@@ -12,7 +12,7 @@ from conftest import data_dir
 from sql_check import ERP_TABLES
 
 from threadline.operators import replenishment, reports
-from threadline.plans import assistant, supplier_review
+from threadline.plans import assistant, forecasting, supplier_review
 
 ROOT_SCALE = "sf0.001"
 
@@ -151,3 +151,26 @@ def test_delay_quantiles_within_rank_window(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(rank - target) <= slack for rank in ranks), (r.supplier_id, q)
+
+
+def test_forecast_matches_exact_least_squares(spark):
+    from fractions import Fraction
+
+    root = data_dir("sf0.01")
+    monthly = {}
+    for r in forecasting.monthly_demand(spark, root).collect():
+        monthly.setdefault(r.product_id, []).append((r.year_month, r.quantity))
+    expected = {}
+    for product, series in monthly.items():
+        ys = [q for _, q in sorted(series)]
+        n = len(ys)
+        if n < 3:
+            continue
+        xbar = Fraction(n - 1, 2)
+        ybar = Fraction(sum(ys), n)
+        sxx = sum((Fraction(x) - xbar) ** 2 for x in range(n))
+        sxy = sum((Fraction(x) - xbar) * (y - ybar) for x, y in enumerate(ys))
+        slope = sxy / sxx
+        expected[product] = round(ybar + slope * (n - xbar))
+    got = {r.product_id: r.predicted_demand for r in forecasting.forecast_demand(spark, root).collect()}
+    assert got == expected
