@@ -14,7 +14,7 @@ from threadline.plans.assistant import reorder_status
 from threadline.plans.storage import job_folder
 from threadline.sources.sinks import read_table, table_exists
 from threadline.sources.tables import ErpSource
-from threadline.streaming.runner import append_stream
+from threadline.streaming.runner import append_stream, partitioned_static, read_parts, write_batch_parts
 
 ROUTED_SCHEMA = "question_id BIGINT, intent STRING, po_id BIGINT"
 ANSWER_SCHEMA = (
@@ -70,12 +70,26 @@ def answer_stream(
     as_of: dt.date = EXTRACT_RUN_DATE,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Answers arriving questions against the run's lookups; appends to ``target/answers``."""
+    """Answers arriving questions against the run's lookups; appends to ``target/answers``.
+
+    Each micro-batch is answered inside ``foreachBatch`` against the per-order
+    lookup, partitioned once on ``po_id`` and persisted, so only the batch's
+    questions are shuffled; the batch's answers are written as one part.
+    """
     shared, per_order = prepare_answer_lookups(spark, source, root, target, as_of)
-    routed = qa.route_questions(source.stream("questions", max_files_per_trigger))
-    answers = qa.attach_answers(routed, shared, per_order).drop("question")
-    append_stream(answers, target, "answers", f"{target}/_checkpoints/answers")
-    return read_table(spark, target, "answers")
+    per_order = partitioned_static(per_order, "po_id")
+    try:
+        routed = qa.route_questions(source.stream("questions", max_files_per_trigger))
+        write_batch_parts(
+            routed,
+            target,
+            "answers",
+            f"{target}/_checkpoints/answers",
+            lambda batch: qa.attach_answers(batch, shared, per_order).drop("question"),
+        )
+    finally:
+        per_order.unpersist()
+    return read_parts(spark, target, "answers", ANSWER_SCHEMA)
 
 
 def stream_classify_questions(spark: SparkSession, root: str, target: str | None = None):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from threadline.sources.sinks import table_path
+from threadline.sources.tables import path_exists
 
 
 def append_stream(
@@ -51,3 +53,49 @@ def replace_each_batch(
         .start()
         .awaitTermination()
     )
+
+
+def partitioned_static(df: DataFrame, key: str) -> DataFrame:
+    """A static join side hash-partitioned on ``key`` once and kept on executor disks.
+
+    Micro-batches join it inside ``foreachBatch``, where the batch planner
+    keeps the persisted partitioning: only each batch's new rows are shuffled,
+    never the static table.  Lost blocks are recomputed from the source.
+    Callers ``unpersist()`` it when the stream stops.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).persist(StorageLevel.DISK_ONLY)
+
+
+def write_batch_parts(
+    df: DataFrame,
+    target: str,
+    table: str,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Runs ``transform`` on each micro-batch and writes it as part ``batch_id=N`` of a table.
+
+    A batch replayed after a failure rewrites its own part with the same rows,
+    so no row is written twice; committed batches are never replayed.
+    """
+    path = table_path(target, table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    (
+        df.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def read_parts(spark: SparkSession, target: str, table: str, schema: str) -> DataFrame:
+    """All committed parts of a per-batch table, without the batch column."""
+    path = table_path(target, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from threadline.plans.storage import job_folder
 from threadline.schemas import raw_schema
-from threadline.sources.sinks import read_table
+from threadline.sources.sinks import overwrite_table, read_table
 from threadline.sources.tables import ErpSource
-from threadline.streaming.runner import append_stream, replace_each_batch
+from threadline.streaming.runner import (
+    append_stream,
+    partitioned_static,
+    read_parts,
+    write_batch_parts,
+)
 
 LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
 
@@ -39,25 +44,29 @@ def ingest_sales_items(
     return read_table(spark, target, "sales_order_items", raw_schema("sales_order_items"))
 
 
-def monthly_demand_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming monthly units per product: copies dropped, lines dated by a static order table.
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """Order dates by order id: the static side that dates arriving lines."""
+    return orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
 
-    No watermark: lines for any month are accepted however late, and the
-    aggregate keeps one state row per (product, month).
-    """
-    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+
+def monthly_part(lines: DataFrame, dated: DataFrame) -> DataFrame:
+    """Units per product and month for one batch of distinct lines (NULL when all NULL)."""
     return (
-        distinct_lines(lines)
-        .where(F.col("product_id").isNotNull())
+        lines.where(F.col("product_id").isNotNull())
         .join(dated, "order_id")
         .groupBy("product_id", F.trunc("order_date", "month").alias("year_month"))
         .agg(F.sum("quantity").alias("quantity"))
     )
 
 
-def _finish_monthly(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        "product_id", "year_month", F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity")
+MONTHLY_SCHEMA = "product_id BIGINT, year_month DATE, quantity BIGINT"
+
+
+def read_monthly_demand(spark: SparkSession, target: str) -> DataFrame:
+    """The monthly table as of the last committed batch: the per-batch parts summed."""
+    parts = read_parts(spark, target, "monthly_demand_parts", MONTHLY_SCHEMA)
+    return parts.groupBy("product_id", "year_month").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")
     )
 
 
@@ -67,13 +76,29 @@ def maintain_monthly_demand(
     target: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keeps ``target/monthly_demand`` up to date as lines arrive; returns the table."""
-    monthly = monthly_demand_stream(
-        source.stream("sales_order_items", max_files_per_trigger), source.sales_orders
-    )
-    replace_each_batch(
-        monthly, target, "monthly_demand", f"{target}/_checkpoints/monthly_demand", _finish_monthly
-    )
+    """Keeps monthly units per product current as lines arrive, late months included.
+
+    Copies are dropped by streaming state (one row per distinct line).  Each
+    micro-batch dates its new lines against the order table, partitioned once
+    on ``order_id`` and persisted, and writes its partial sums as one part;
+    the table is the sum of the parts, so a late line for an old month simply
+    adds to it.  After the available input is processed the summed table is
+    written to ``target/monthly_demand``.  Progress lives in
+    ``target/_checkpoints``.
+    """
+    dated = partitioned_static(dated_orders(source.sales_orders), "order_id")
+    try:
+        lines = distinct_lines(source.stream("sales_order_items", max_files_per_trigger))
+        write_batch_parts(
+            lines,
+            target,
+            "monthly_demand_parts",
+            f"{target}/_checkpoints/monthly_demand",
+            lambda batch: monthly_part(batch, dated),
+        )
+    finally:
+        dated.unpersist()
+    overwrite_table(read_monthly_demand(spark, target), target, "monthly_demand")
     return spark.read.parquet(f"{target}/monthly_demand")
 
 
