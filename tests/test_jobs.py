@@ -107,3 +107,23 @@ def test_explanation_job_sorts_replies(spark, scratch_dir):
             assert (out[qid].kind, out[qid].text) == ("transport_error", "generator error: HTTP 502: bad gateway")
         else:
             assert (out[qid].kind, out[qid].text) == ("ok", f"{len(prompt)} characters")
+
+
+def test_forecast_job_writes_nothing_without_qualifying_products(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    target = os.path.join(scratch_dir, "log")
+    rows = forecasting.run_demand_forecast(spark, root, target, min_months=1000)
+    assert rows.count() == 0
+    assert not os.path.exists(os.path.join(target, "demand_forecast"))
+
+
+def test_scoring_job_fails_before_writing_without_metrics(spark, scratch_dir):
+    from threadline.plans import supplier_review
+
+    src = os.path.join(scratch_dir, "src")
+    table(spark, "purchase_orders", []).write.parquet(f"{src}/purchase_orders.parquet")
+    table(spark, "purchase_order_items", []).write.parquet(f"{src}/purchase_order_items.parquet")
+    target = os.path.join(scratch_dir, "out")
+    with pytest.raises(ValueError):
+        supplier_review.run_supplier_scoring(spark, src, target)
+    assert not os.path.exists(os.path.join(target, "supplier_scores"))
