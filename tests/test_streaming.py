@@ -69,3 +69,25 @@ def test_question_stream_matches_batch_answers(spark, scratch_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     routed = question_stream.stream_classify_questions(spark, root, os.path.join(scratch_dir, "r"))
     assert routed.exceptAll(assistant.extract_order_ids(spark, root)).count() == 0
+
+
+def test_question_stream_resumes_across_runs(spark, scratch_dir):
+    small = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "erp")
+    for name in ["products", "inventory", "sales_order_items", "sales_orders", "suppliers",
+                 "purchase_orders", "purchase_order_items"]:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    questions = spark.read.parquet(f"{small}/questions.parquet")
+    folder = os.path.join(root, "questions")
+    parts = questions.randomSplit([1.0, 1.0, 1.0], seed=7)
+    land(parts[0], folder, "a")
+    land(parts[1], folder, "b")
+    target = os.path.join(scratch_dir, "answers")
+    source = ErpSource(spark, root)
+    question_stream.answer_stream(spark, source, root, target, max_files_per_trigger=1)
+    # A stop, then one more file of questions arrives.
+    land(parts[2], folder, "c")
+    streamed = question_stream.answer_stream(spark, source, root, target, max_files_per_trigger=1)
+    batch = assistant.answer_questions(spark, small)
+    assert streamed.count() == questions.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
