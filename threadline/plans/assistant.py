@@ -20,19 +20,23 @@ DEFAULT_MODEL = "erp-assistant"
 
 
 def classify_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Intent of every question by the keyword rules."""
     return qa.classify_questions(ErpSource(spark, root).questions)
 
 
 def classify_questions_whole_words(spark: SparkSession, root: str) -> DataFrame:
+    """Intent of every question with whole-word keyword matching."""
     classified = qa.classify_questions(ErpSource(spark, root).questions, whole_words=True)
     return classified.select("question_id", "intent")
 
 
 def extract_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Intent and order id (all digits joined) of every question."""
     return qa.extract_order_ids(classify_questions(spark, root))
 
 
 def extract_order_ids_first_number(spark: SparkSession, root: str) -> DataFrame:
+    """Intent and order id (first number only) of every question."""
     return qa.extract_order_ids(classify_questions(spark, root), first_only=True)
 
 
@@ -54,12 +58,14 @@ def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+    """Outcome, row count and up to five sample rows per question."""
     return _answers(spark, root, as_of).drop("question")
 
 
 def build_prompts(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE, model: str = DEFAULT_MODEL
 ) -> DataFrame:
+    """One generation request per answered question."""
     return qa.build_prompts(_answers(spark, root, as_of), model)
 
 

@@ -22,38 +22,46 @@ def _monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sales line whose order exists, dated by the order."""
     src = ErpSource(spark, root)
     return sales.sales_history(src.sales_order_items, src.sales_orders)
 
 
 def monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product and calendar month."""
     return _monthly(spark, root)
 
 
 def month_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand with each month numbered 0..n-1 within its product."""
     return sales.month_index(_monthly(spark, root))
 
 
 def forecastable_products(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    """Products with at least ``min_months`` observed months, with the count."""
     return sales.forecastable_products(_monthly(spark, root), min_months)
 
 
 def products_with_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Products that have at least one dated sales line."""
     return sales.products_with_sales(_monthly(spark, root))
 
 
 def fit_demand_trends(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    """Least-squares slope, intercept and unrounded next value per product."""
     return fc.fit_demand_trends(sales.month_index(_monthly(spark, root)), min_months)
 
 
 def forecast_demand(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE, min_months: int = 3
 ) -> DataFrame:
+    """Rounded one-step demand forecast per product, stamped ``as_of``."""
     src = ErpSource(spark, root)
     return fc.forecast_demand(src.sales_order_items, src.sales_orders, as_of, min_months)
 
 
 def forecast_backtest(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    """Each month re-forecast from the months before it, beside the actual demand."""
     return fc.forecast_backtest(_monthly(spark, root), min_months)
 
 

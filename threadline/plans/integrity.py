@@ -41,14 +41,17 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated keys in the keyed tables."""
     return checks.check_primary_keys(_tables(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child values without a parent row, per declared reference."""
     return checks.check_foreign_keys(_tables(spark, root))
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Values that break a declared length or decimal range."""
     return checks.check_types(_tables(spark, root))
 
 

@@ -21,23 +21,27 @@ def _forecast(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
 
 
 def stock_vs_forecast(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+    """Every stock row beside its product's forecast for the run."""
     src = ErpSource(spark, root)
     return rp.stock_vs_forecast(src.inventory, _forecast(spark, root, as_of))
 
 
 def stock_targets(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+    """Stock rows with safety stock and required stock."""
     return rp.stock_targets(stock_vs_forecast(spark, root, as_of))
 
 
 def reorder_quantities(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
+    """Stock rows with the quantity needed to reach required stock."""
     return rp.reorder_quantities(stock_targets(spark, root, as_of))
 
 
 def recommend_reorders(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
+    """Warehouse rows short of demand plus safety stock, stamped ``as_of``."""
     src = ErpSource(spark, root)
     return rp.recommend_reorders(src.inventory, _forecast(spark, root, as_of), as_of)
 
@@ -45,17 +49,20 @@ def recommend_reorders(
 def recommend_reorders_pooled(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
+    """Products short of demand plus safety stock with warehouses pooled."""
     src = ErpSource(spark, root)
     return rp.recommend_reorders_pooled(src.inventory, _forecast(spark, root, as_of), as_of)
 
 
 def default_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier automated orders go to: the lowest supplier id."""
     return rp.default_supplier(ErpSource(spark, root).suppliers)
 
 
 def draft_order_header(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
+    """The purchase-order header a run with recommendations would create."""
     src = ErpSource(spark, root)
     recs = recommend_reorders(spark, root, as_of)
     return rp.draft_order_header(recs, src.suppliers, src.purchase_orders, as_of)
@@ -64,6 +71,7 @@ def draft_order_header(
 def draft_order_lines(
     spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
+    """The purchase-order lines a run would create, one per recommendation."""
     src = ErpSource(spark, root)
     recs = materialize(recommend_reorders(spark, root, as_of))
     header = rp.draft_order_header(recs, src.suppliers, src.purchase_orders, as_of)

@@ -14,35 +14,42 @@ INVOICE_DRAFT_SCHEMA = "invoice_id BIGINT, po_id BIGINT, invoice_date DATE, invo
 
 
 def list_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """All suppliers with name, rating and promised delivery days."""
     return rep.list_suppliers(ErpSource(spark, root).suppliers)
 
 
 def named_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales lines with their product names."""
     src = ErpSource(spark, root)
     return rep.named_sales(src.sales_order_items, src.products)
 
 
 def total_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per exact product name."""
     src = ErpSource(spark, root)
     return rep.total_sold(src.sales_order_items, src.products)
 
 
 def total_sold_ci(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per name, ignoring case and accents."""
     src = ErpSource(spark, root)
     return rep.total_sold_ci(src.sales_order_items, src.products)
 
 
 def orders_with_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct purchase orders with their supplier's name."""
     src = ErpSource(spark, root)
     return rep.orders_with_supplier(src.purchase_orders, src.suppliers)
 
 
 def recent_purchase_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` newest purchase orders, ranked."""
     src = ErpSource(spark, root)
     return rep.recent_purchase_orders(src.purchase_orders, src.suppliers, n)
 
 
 def purchase_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Products and quantities on every purchase order, with its status."""
     src = ErpSource(spark, root)
     return rep.purchase_order_detail(src.purchase_orders, src.purchase_order_items, src.products)
 
@@ -60,20 +67,24 @@ def purchase_order_lookup(spark: SparkSession, root: str, po_id: int | None = No
 
 
 def priced_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales lines valued at the selling price."""
     src = ErpSource(spark, root)
     return rep.priced_lines(src.sales_order_items, src.products)
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales order's value recomputed from its lines."""
     src = ErpSource(spark, root)
     return rep.order_totals(src.sales_order_items, src.products)
 
 
 def draft_invoices(spark: SparkSession, root: str, lag_days: int = 5) -> DataFrame:
+    """One draft invoice per distinct order, dated ``lag_days`` later."""
     return rep.draft_invoices(ErpSource(spark, root).purchase_orders, lag_days)
 
 
 def sample_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` largest lines of every purchase order."""
     return rep.sample_rows(ErpSource(spark, root).purchase_order_items, n)
 
 

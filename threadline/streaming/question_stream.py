@@ -93,12 +93,14 @@ def answer_stream(
 
 
 def stream_classify_questions(spark: SparkSession, root: str, target: str | None = None):
+    """Streaming routing of the folder's questions into a job folder."""
     return classify_stream(spark, ErpSource(spark, root), job_folder(spark, "question-routing", target))
 
 
 def stream_answer_questions(
     spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = EXTRACT_RUN_DATE
 ):
+    """Streaming answers to the folder's questions against the run's lookups."""
     return answer_stream(
         spark, ErpSource(spark, root), root, job_folder(spark, "question-stream", target), as_of
     )

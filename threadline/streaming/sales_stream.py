@@ -103,10 +103,12 @@ def maintain_monthly_demand(
 
 
 def stream_ingest_sales_items(spark: SparkSession, root: str, target: str | None = None):
+    """Streaming ingest of the folder's sales lines into a job folder."""
     return ingest_sales_items(spark, ErpSource(spark, root), job_folder(spark, "sales-ingest", target))
 
 
 def stream_monthly_demand(spark: SparkSession, root: str, target: str | None = None):
+    """Streaming monthly demand over the folder's sales lines."""
     return maintain_monthly_demand(
         spark, ErpSource(spark, root), job_folder(spark, "monthly-demand", target)
     )

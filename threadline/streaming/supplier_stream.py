@@ -46,6 +46,7 @@ def maintain_supplier_delays(
 
 
 def stream_supplier_delays(spark: SparkSession, root: str, target: str | None = None):
+    """Streaming mean delivery delay per supplier over the folder's orders."""
     return maintain_supplier_delays(
         spark, ErpSource(spark, root), job_folder(spark, "supplier-delays", target)
     )
