@@ -127,3 +127,18 @@ def test_scoring_job_fails_before_writing_without_metrics(spark, scratch_dir):
     with pytest.raises(ValueError):
         supplier_review.run_supplier_scoring(spark, src, target)
     assert not os.path.exists(os.path.join(target, "supplier_scores"))
+
+
+def test_audit_rerun_replaces_its_own_findings(spark, scratch_dir):
+    from threadline.plans import integrity
+
+    root = data_dir("sf0.001")
+    first = integrity.audit_erp_integrity(spark, root, scratch_dir).collect()
+    integrity.audit_erp_integrity(spark, root, scratch_dir).collect()
+    integrity.audit_erp_integrity(spark, root, scratch_dir, as_of=D(2025, 2, 1)).collect()
+    findings = spark.read.parquet(os.path.join(scratch_dir, "integrity_findings"))
+    per_date = {r[0]: r[1] for r in findings.groupBy("audit_date").count().collect()}
+    expected = sum(r.findings for r in first if r.check != "type") + sum(
+        r.rows_affected for r in first if r.check == "type"
+    )
+    assert per_date == {D(2025, 1, 1): expected, D(2025, 2, 1): expected}

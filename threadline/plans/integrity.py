@@ -23,8 +23,8 @@ from threadline.schemas import (
     typed_schema,
 )
 from threadline.sources.sinks import (
-    append_table,
     overwrite_table,
+    pad_for_insert,
     read_table,
 )
 from threadline.sources.tables import ErpSource
@@ -58,8 +58,9 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 def audit_erp_integrity(
     spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = EXTRACT_RUN_DATE
 ) -> DataFrame:
-    """Runs all three checks once, appends the detailed findings stamped ``as_of`` to the
-    audit table, and returns one summary row per (check, table_name, column_name)."""
+    """Runs all three checks once, saves the detailed findings under the run date
+    ``as_of`` (``integrity_findings/audit_date=...``), and returns one summary row per
+    (check, table_name, column_name)."""
     folder = job_folder(spark, "integrity-audit", target)
     tables = _tables(spark, root)
     plans = [checks.check_primary_keys, checks.check_foreign_keys, checks.check_types]
@@ -100,7 +101,10 @@ def audit_erp_integrity(
             )
         )
     )
-    append_table(detail, folder, "integrity_findings", StructType.fromDDL(AUDIT_SCHEMA))
+    # One partition per run date: a rerun on the same date replaces its own
+    # findings and leaves other dates untouched.
+    dated_detail = pad_for_insert(detail, StructType.fromDDL(AUDIT_SCHEMA)).drop("audit_date")
+    overwrite_table(dated_detail, folder, f"integrity_findings/audit_date={as_of.isoformat()}")
     return checks.audit_summary(primary, foreign, types)
 
 
