@@ -44,7 +44,7 @@ def test_whole_words(spark):
 
 def test_first_number(spark):
     df = qa.extract_order_ids(
-        qa.classify_questions(questions(spark, ["PO 12 from 2024", "PO 5 and PO 9"])), first_only=True
+        qa.classify_questions(questions(spark, ["PO 12 from 2024", "PO 5 and PO 9"])), first_number=True
     )
     assert [r.po_id for r in df.orderBy("question_id").collect()] == [12, 5]
 

@@ -16,12 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadline.functions.text import (
-    all_digits_number,
-    contains_word,
-    first_number,
-    has_decimal_digit,
-)
+from threadline.functions import text
 
 REORDER_STATUS = "REORDER_STATUS"
 PURCHASE_ORDERS = "PURCHASE_ORDERS"
@@ -38,8 +33,8 @@ SAMPLE_SIZE = 5
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _any(text: Column, words: tuple[str, ...], whole_words: bool) -> Column:
-    tests = [contains_word(text, w) if whole_words else text.contains(w) for w in words]
+def _any(lowered: Column, words: tuple[str, ...], whole_words: bool) -> Column:
+    tests = [text.contains_word(lowered, w) if whole_words else lowered.contains(w) for w in words]
     out = tests[0]
     for test in tests[1:]:
         out = out | test
@@ -48,17 +43,17 @@ def _any(text: Column, words: tuple[str, ...], whole_words: bool) -> Column:
 
 def intent_of(question: Column, whole_words: bool = False) -> Column:
     """Intent of one question by the keyword rules; NULL or empty text is UNKNOWN."""
-    text = F.lower(question)
+    lowered = F.lower(question)
     return (
         F.when(question.isNull(), F.lit(UNKNOWN))
-        .when(_any(text, REORDER_KEYWORDS, whole_words), F.lit(REORDER_STATUS))
+        .when(_any(lowered, REORDER_KEYWORDS, whole_words), F.lit(REORDER_STATUS))
         .when(
-            _any(text, ORDER_KEYWORDS, whole_words),
-            F.when(has_decimal_digit(question), F.lit(PO_EXPLANATION)).otherwise(
+            _any(lowered, ORDER_KEYWORDS, whole_words),
+            F.when(text.has_decimal_digit(question), F.lit(PO_EXPLANATION)).otherwise(
                 F.lit(PURCHASE_ORDERS)
             ),
         )
-        .when(_any(text, SUPPLIER_KEYWORDS, whole_words), F.lit(SUPPLIERS))
+        .when(_any(lowered, SUPPLIER_KEYWORDS, whole_words), F.lit(SUPPLIERS))
         .otherwise(F.lit(UNKNOWN))
     )
 
@@ -70,14 +65,14 @@ def classify_questions(questions: DataFrame, whole_words: bool = False) -> DataF
     )
 
 
-def extract_order_ids(classified: DataFrame, first_only: bool = False) -> DataFrame:
+def extract_order_ids(classified: DataFrame, first_number: bool = False) -> DataFrame:
     """question_id, intent, po_id; po_id is set only for PO_EXPLANATION questions.
 
     By default every decimal digit of the question (any script) is joined into
-    one number; ``first_only`` takes the first run of digits instead.  Numbers
+    one number; ``first_number`` takes the first run of digits instead.  Numbers
     above the BIGINT range give NULL.
     """
-    return _with_ids(classified, first_only).select("question_id", "intent", "po_id")
+    return _with_ids(classified, first_number).select("question_id", "intent", "po_id")
 
 
 def _json_row(df: DataFrame) -> Column:
@@ -194,9 +189,9 @@ def attach_answers(with_ids: DataFrame, shared: DataFrame, per_order: DataFrame)
     )
 
 
-def route_questions(questions: DataFrame, whole_words: bool = False, first_only: bool = False):
+def route_questions(questions: DataFrame, whole_words: bool = False, first_number: bool = False):
     """question_id, question, intent and po_id for every question."""
-    return _with_ids(classify_questions(questions, whole_words), first_only)
+    return _with_ids(classify_questions(questions, whole_words), first_number)
 
 
 def answer_with_text(
@@ -206,18 +201,18 @@ def answer_with_text(
     order_detail: DataFrame,
     suppliers: DataFrame,
     whole_words: bool = False,
-    first_only: bool = False,
+    first_number: bool = False,
 ) -> DataFrame:
     """``answer_questions`` with the question text kept, for prompt building."""
-    with_ids = route_questions(questions, whole_words, first_only)
+    with_ids = route_questions(questions, whole_words, first_number)
     shared = shared_answers(reorder_status, recent_orders, suppliers)
     requested = with_ids.where(F.col("po_id").isNotNull())
     per_order = order_answers(order_detail, requested, order_detail_order())
     return attach_answers(with_ids, shared, per_order)
 
 
-def _with_ids(classified: DataFrame, first_only: bool) -> DataFrame:
-    number = first_number(F.col("question")) if first_only else all_digits_number(F.col("question"))
+def _with_ids(classified: DataFrame, first_number: bool) -> DataFrame:
+    number = (text.first_number if first_number else text.all_digits_number)(F.col("question"))
     return classified.withColumn(
         "po_id", F.when(F.col("intent") == PO_EXPLANATION, number).cast("long")
     )
@@ -335,9 +330,7 @@ def _sql_intent(whole_words: bool) -> str:
 
 
 def _sql_digits() -> str:
-    from threadline.functions.text import decimal_digit_table
-
-    src, dst = decimal_digit_table()
+    src, dst = text.decimal_digit_table()
     return f"translate(question, '{src}', '{dst}')"
 
 

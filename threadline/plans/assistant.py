@@ -37,7 +37,7 @@ def extract_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_order_ids_first_number(spark: SparkSession, root: str) -> DataFrame:
     """Intent and order id (first number only) of every question."""
-    return qa.extract_order_ids(classify_questions(spark, root), first_only=True)
+    return qa.extract_order_ids(classify_questions(spark, root), first_number=True)
 
 
 def reorder_status(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
