@@ -8,6 +8,7 @@ from sql_check import assert_same
 
 from threadline.operators import checks, questions, replenishment, reports, sales, scoring
 from threadline.operators import forecast as fc
+from threadline.streaming import question_stream, sales_stream, supplier_stream
 from threadline.plans import (
     assistant,
     forecasting,
@@ -81,6 +82,22 @@ CASES = {
     "run_replenishment": (replenishing.run_replenishment, replenishment.DRAFT_ORDER_LINES_SQL),
     "run_supplier_scoring": (supplier_review.run_supplier_scoring, scoring.SCORE_SUPPLIERS_SQL),
     "run_invoice_drafting": (reporting.run_invoice_drafting, reports.DRAFT_INVOICES_SQL),
+    "stream_ingest_sales_items": (
+        sales_stream.stream_ingest_sales_items,
+        sales_stream.INGEST_SALES_ITEMS_SQL,
+    ),
+    "stream_monthly_demand": (
+        sales_stream.stream_monthly_demand,
+        sales_stream.STREAM_MONTHLY_DEMAND_SQL,
+    ),
+    "stream_classify_questions": (
+        question_stream.stream_classify_questions,
+        question_stream.STREAM_CLASSIFY_QUESTIONS_SQL,
+    ),
+    "stream_supplier_delays": (
+        supplier_stream.stream_supplier_delays,
+        supplier_stream.STREAM_SUPPLIER_DELAYS_SQL,
+    ),
 }
 
 SCALES = ["sf0.01"]

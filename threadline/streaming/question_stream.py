@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from threadline.operators import questions as qa
+from threadline.operators.questions import EXTRACT_ORDER_IDS_SQL
 from threadline.operators import reports as rep
 from threadline.plans import EXTRACT_RUN_DATE
 from threadline.plans.assistant import reorder_status
@@ -106,3 +107,5 @@ def stream_answer_questions(
     )
 
 
+# What the routing stream converges to once every question has arrived.
+STREAM_CLASSIFY_QUESTIONS_SQL = EXTRACT_ORDER_IDS_SQL

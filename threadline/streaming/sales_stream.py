@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.operators.sales import MONTHLY_DEMAND_SQL
 from threadline.plans.storage import job_folder
 from threadline.schemas import raw_schema
 from threadline.sources.sinks import overwrite_table, read_table
@@ -112,3 +113,8 @@ def stream_monthly_demand(spark: SparkSession, root: str, target: str | None = N
     return maintain_monthly_demand(
         spark, ErpSource(spark, root), job_folder(spark, "monthly-demand", target)
     )
+
+
+# What the streams converge to once every line has arrived.
+INGEST_SALES_ITEMS_SQL = "SELECT DISTINCT item_id, order_id, product_id, quantity FROM sales_order_items"
+STREAM_MONTHLY_DEMAND_SQL = MONTHLY_DEMAND_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.operators.scoring import AVG_DELIVERY_DELAY_SQL
 from threadline.plans.storage import job_folder
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import replace_each_batch
@@ -50,3 +51,7 @@ def stream_supplier_delays(spark: SparkSession, root: str, target: str | None =
     return maintain_supplier_delays(
         spark, ErpSource(spark, root), job_folder(spark, "supplier-delays", target)
     )
+
+
+# What the stream converges to once every order row has arrived.
+STREAM_SUPPLIER_DELAYS_SQL = AVG_DELIVERY_DELAY_SQL
