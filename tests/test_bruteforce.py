@@ -7,7 +7,6 @@ import math
 import unicodedata
 
 import duckdb
-import pytest
 from conftest import data_dir
 from sql_check import ERP_TABLES
 

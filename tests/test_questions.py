@@ -1,7 +1,6 @@
 import json
 
 import pandas as pd
-import pytest
 from helpers import D, rows, table
 
 from threadline.operators import questions as qa
