@@ -86,6 +86,26 @@ def _with_written(spark: SparkSession, base: DataFrame, folder: str, name: str)
     return base.unionByName(written)
 
 
+def _draft_matches(recs: DataFrame, header: DataFrame, lines: DataFrame) -> bool:
+    """One header, and lines that carry every recommendation and its quantity (one job)."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def tagged(df: DataFrame, rec, qty, line, head) -> DataFrame:
+        return df.select(
+            rec.alias("rec"), qty.cast("long").alias("q"), line.alias("line"), head.alias("head")
+        )
+
+    tally = (
+        tagged(recs, one, F.col("reorder_quantity"), zero, zero)
+        .unionByName(tagged(lines, zero, -F.col("order_quantity"), one, zero))
+        .unionByName(tagged(header, zero, zero, zero, one))
+        .agg(F.sum("rec"), F.sum("q"), F.sum("line"), F.sum("head"))
+        .first()
+    )
+    recs_n, q_diff, lines_n, heads = tally
+    return heads == 1 and recs_n == lines_n and q_diff == 0
+
+
 def run_replenishment(
     spark: SparkSession,
     root: str,
@@ -113,9 +133,7 @@ def run_replenishment(
     header = materialize(rp.draft_order_header(recs, src.suppliers, orders, as_of))
     lines = materialize(rp.draft_order_lines(recs, header, order_items))
 
-    check = recs.agg(F.count(F.lit(1)).alias("n"), F.sum("reorder_quantity").alias("q")).first()
-    got = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("order_quantity").alias("q")).first()
-    if header.count() != 1 or (check["n"], check["q"]) != (got["n"], got["q"]):
+    if not _draft_matches(recs, header, lines):
         raise RuntimeError("drafted purchase order does not match the recommendations")
 
     append_table(recs, folder, "reorder_recommendations", result_schema("reorder_recommendations"))

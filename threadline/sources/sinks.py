@@ -45,12 +45,11 @@ def pad_for_insert(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def append_table(df: DataFrame, root: str, name: str, schema: StructType) -> None:
-    """Appends ``df`` by column name to the typed table ``root/name``, creating it if missing.
+    """Appends ``df`` by column name to the typed table ``root/name``.
 
-    Rows are appended as they are, with no de-duplication, like an INSERT.
+    The first append creates the table; rows are appended as they are, with no
+    de-duplication, like an INSERT.  Readers pass the declared schema.
     """
-    spark = df.sparkSession
-    create_table_if_missing(spark, root, name, schema)
     pad_for_insert(df, schema).write.mode("append").parquet(table_path(root, name))
 
 
