@@ -71,3 +71,25 @@ def create_erp_tables(spark: SparkSession, root: str) -> list[str]:
         create_table_if_missing(spark, root, name, result_schema(name))
         names.append(name)
     return names
+
+
+def register_erp_tables(spark: SparkSession, root: str, database: str = "erp") -> list[str]:
+    """Declares ``database`` and a catalog table over every typed table folder under ``root``.
+
+    Tables are created with ``CREATE TABLE IF NOT EXISTS ... USING parquet
+    LOCATION``, so existing declarations and data are left as they are and
+    SQL users can query ``database.name`` directly.
+    """
+    from threadline.schemas import ERP_TABLES, RESULT_DDL, typed_ddl
+
+    create_erp_tables(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    declared = []
+    for name in list(ERP_TABLES) + list(RESULT_DDL):
+        ddl = typed_ddl(name) if name in ERP_TABLES else RESULT_DDL[name]
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
+            f"LOCATION '{table_path(root, name)}'"
+        )
+        declared.append(f"{database}.{name}")
+    return declared

@@ -24,9 +24,15 @@ class ErpSource:
     the scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "ErpSource":
+        """Reads the tables declared in a catalog database instead of a folder."""
+        return cls(spark, "", database)
 
     def path(self, name: str) -> str:
         candidate = f"{self.root}/{name}.parquet"
@@ -35,6 +41,8 @@ class ErpSource:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        if self.database:
+            return self.spark.table(f"{self.database}.{name}")
         reader = self.spark.read
         if name in RAW_DDL:
             reader = reader.schema(raw_schema(name))
@@ -46,6 +54,11 @@ class ErpSource:
         A table stored as one file is matched by a one-file glob, since a file
         stream source watches a folder or a pattern.
         """
+        if self.database:
+            reader = self.spark.readStream
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            return reader.table(f"{self.database}.{name}")
         path = self.path(name)
         if path.endswith(".parquet"):
             path = path[:-1] + "[t]"
