@@ -1,37 +1,60 @@
-"""Bulk load of purchase-order lines from CSV in the source system's layout.
+"""Bulk CSV loads into the typed ERP tables.
 
-The source exports lines with four columns (no purchase price), NULL as
-``\\N`` and a header row.  The load binds fields by position, pads the price
-column with NULL, appends the rows to the typed line table and sets malformed
-lines aside with their text.
+Files carry a header row and bind to columns by position.  A source layout
+may hold fewer columns than the table (the purchase-order line export has no
+purchase price): missing columns are padded with NULL.  Rows are appended to
+the table; malformed lines are set aside with their text instead of failing
+the load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from threadline.schemas import raw_schema
+from threadline.schemas import RAW_DDL, raw_schema
 from threadline.sources.csv_io import load_csv_with_rejects
 from threadline.sources.sinks import append_table, pad_for_insert
 
+# The source system's purchase-order line export: four columns, no unit_price.
 FOUR_COLUMN_LINE_LAYOUT = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
 
-
-def load_four_column_lines(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Loads four-column line files from ``path`` into ``target/purchase_order_items``.
-
-    Malformed lines go to ``target/rejected_lines`` (table_name, line).
-    Returns the well-formed rows, padded to the five-column line schema.
+REJECTED_SCHEMA = StructType(
+    [StructField("table_name", StringType()), StructField("line", StringType())]
+)
+
+
+def load_table_csv(
+    spark: SparkSession,
+    path: str,
+    target: str,
+    table: str,
+    layout: str | None = None,
+    null_value: str = "\\N",
+    escape: str = '"',
+) -> DataFrame:
+    """Appends the CSV files at ``path`` to ``target/table``; returns the loaded rows.
+
+    ``layout`` is the files' column layout (default: the table's own); columns
+    the layout lacks are padded with NULL.  Malformed lines are appended to
+    ``target/rejected_lines`` as (table_name, line).
     """
-    rows, rejected = load_csv_with_rejects(spark, path, FOUR_COLUMN_LINE_LAYOUT, null_value="\\N")
-    schema = raw_schema("purchase_order_items")
+    rows, rejected = load_csv_with_rejects(
+        spark, path, layout or RAW_DDL[table], null_value=null_value, escape=escape
+    )
+    schema = raw_schema(table)
     padded = pad_for_insert(rows, schema)
-    append_table(padded, target, "purchase_order_items", schema)
+    append_table(padded, target, table, schema)
     append_table(
-        rejected.select(F.lit("purchase_order_items").alias("table_name"), "line"),
+        rejected.select(F.lit(table).alias("table_name"), "line"),
         target,
         "rejected_lines",
-        rejected.select(F.lit("x").alias("table_name"), "line").schema,
+        REJECTED_SCHEMA,
     )
     return padded
+
+
+def load_four_column_lines(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Loads purchase-order lines exported in the four-column layout."""
+    return load_table_csv(spark, path, target, "purchase_order_items", FOUR_COLUMN_LINE_LAYOUT)
