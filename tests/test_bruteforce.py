@@ -13,7 +13,7 @@ from sql_check import ERP_TABLES
 from threadline.operators import replenishment, reports
 from threadline.plans import assistant, forecasting, supplier_review
 
-ROOT_SCALE = "sf0.001"
+ROOT_SCALE = "sf0.01"
 
 
 def _con(root):
