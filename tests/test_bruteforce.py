@@ -6,7 +6,10 @@ import json
 import math
 import unicodedata
 
+import os
+
 import duckdb
+import pytest
 from conftest import data_dir
 from sql_check import ERP_TABLES
 
@@ -68,8 +71,20 @@ def _sorted(rows, spec):
     return out
 
 
-def test_answer_questions_brute_force(spark):
-    root = data_dir(ROOT_SCALE)
+def _scale_root(scale):
+    if scale == "odd":
+        return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_dir(scale)
+
+
+SCALES = [ROOT_SCALE] + (
+    ["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else []
+)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_answer_questions_brute_force(spark, scale):
+    root = _scale_root(scale)
     con = _con(root)
     recs = con.sql(replenishment.REORDER_STATUS_SQL)
     reorder_cols, reorder = recs.columns, recs.fetchall()
