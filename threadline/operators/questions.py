@@ -273,6 +273,8 @@ def explain_answers(prompts: DataFrame, generate: Generator) -> DataFrame:
     ``generate`` receives a pandas Series of request bodies and returns a
     DataFrame with integer ``status_code`` and string ``body`` per request, in
     order.  It runs on executors inside ``mapInPandas`` over Arrow batches.
+    Requests are de-duplicated and joined back on a SHA-256 key, so the long
+    request texts travel through one shuffle only.
     """
 
     def call(batches):
@@ -280,15 +282,16 @@ def explain_answers(prompts: DataFrame, generate: Generator) -> DataFrame:
             reply = generate(batch["request"])
             yield pd.DataFrame(
                 {
-                    "request": batch["request"].to_numpy(),
+                    "request_key": batch["request_key"].to_numpy(),
                     "status_code": reply["status_code"].astype("int32").to_numpy(),
                     "body": reply["body"].to_numpy(),
                 }
             )
 
-    requests = prompts.select("request").distinct()
-    replies = requests.mapInPandas(call, "request string, status_code int, body string")
-    return prompts.select("question_id", "request").join(replies, "request").select(
+    keyed = prompts.select("question_id", "request", F.sha2("request", 256).alias("request_key"))
+    requests = keyed.select("request_key", "request").dropDuplicates(["request_key"])
+    replies = requests.mapInPandas(call, "request_key string, status_code int, body string")
+    return keyed.select("question_id", "request_key").join(replies, "request_key").select(
         "question_id", "status_code", "body"
     )
 
