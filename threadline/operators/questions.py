@@ -155,9 +155,11 @@ def shared_answers(
 def attach_answers(with_ids: DataFrame, shared: DataFrame, per_order: DataFrame) -> DataFrame:
     """Joins routed questions with the reduced results and derives outcome and sample.
 
-    ``with_ids`` needs question_id, question, intent and po_id; ``shared`` is
-    the three-row output of ``shared_answers`` and ``per_order`` the output of
-    ``order_answers``.  Works on a streaming ``with_ids`` as well.
+    ``with_ids`` needs question_id, intent and po_id, and may carry the
+    question text (kept in the output when present; drop it beforehand when
+    it is not needed, so it does not travel through the joins).  ``shared``
+    is the three-row output of ``shared_answers`` and ``per_order`` the
+    output of ``order_answers``.  Works on a streaming ``with_ids`` as well.
     """
     g = shared.withColumnsRenamed({"result_rows": "g_rows", "sample": "g_sample"})
     p = per_order.withColumnsRenamed({"result_rows": "p_rows", "sample": "p_sample"})
@@ -178,9 +180,10 @@ def attach_answers(with_ids: DataFrame, shared: DataFrame, per_order: DataFrame)
     sample = F.when(outcome != "ok", F.array().cast("array<string>")).otherwise(
         F.when(intent == PO_EXPLANATION, F.col("p_sample")).otherwise(F.col("g_sample"))
     )
+    text = ["question"] if "question" in with_ids.columns else []
     return joined.select(
         "question_id",
-        "question",
+        *text,
         "intent",
         "po_id",
         outcome.alias("outcome"),
@@ -204,7 +207,31 @@ def answer_with_text(
     first_number: bool = False,
 ) -> DataFrame:
     """``answer_questions`` with the question text kept, for prompt building."""
+    return _answer(
+        questions,
+        reorder_status,
+        recent_orders,
+        order_detail,
+        suppliers,
+        whole_words,
+        first_number,
+        keep_text=True,
+    )
+
+
+def _answer(
+    questions: DataFrame,
+    reorder_status: DataFrame,
+    recent_orders: DataFrame,
+    order_detail: DataFrame,
+    suppliers: DataFrame,
+    whole_words: bool,
+    first_number: bool,
+    keep_text: bool,
+) -> DataFrame:
     with_ids = route_questions(questions, whole_words, first_number)
+    if not keep_text:
+        with_ids = with_ids.drop("question")
     shared = shared_answers(reorder_status, recent_orders, suppliers)
     requested = with_ids.where(F.col("po_id").isNotNull())
     per_order = order_answers(order_detail, requested, order_detail_order())
@@ -226,9 +253,16 @@ def answer_questions(
     suppliers: DataFrame,
 ) -> DataFrame:
     """question_id, intent, po_id, outcome, result_rows, sample (up to five JSON rows)."""
-    return answer_with_text(
-        questions, reorder_status, recent_orders, order_detail, suppliers
-    ).drop("question")
+    return _answer(
+        questions,
+        reorder_status,
+        recent_orders,
+        order_detail,
+        suppliers,
+        whole_words=False,
+        first_number=False,
+        keep_text=False,
+    )
 
 
 PROMPT_HEAD = "You are an assistant for the ERP system of a fabric-trading business.\n\nQuestion:\n"

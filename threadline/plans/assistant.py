@@ -46,10 +46,10 @@ def reorder_status(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_
     return rp.reorder_status(recs, ErpSource(spark, root).products)
 
 
-def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def _results(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, ...]:
+    """The four results questions can ask for, each computed once per run."""
     src = ErpSource(spark, root)
-    return qa.answer_with_text(
-        src.questions,
+    return (
         reorder_status(spark, root, as_of),
         rep.recent_purchase_orders(src.purchase_orders, src.suppliers),
         rep.purchase_order_detail(src.purchase_orders, src.purchase_order_items, src.products),
@@ -57,9 +57,15 @@ def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     )
 
 
+def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    questions = ErpSource(spark, root).questions
+    return qa.answer_with_text(questions, *_results(spark, root, as_of))
+
+
 def answer_questions(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
     """Outcome, row count and up to five sample rows per question."""
-    return _answers(spark, root, as_of).drop("question")
+    questions = ErpSource(spark, root).questions
+    return qa.answer_questions(questions, *_results(spark, root, as_of))
 
 
 def build_prompts(

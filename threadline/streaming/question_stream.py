@@ -86,7 +86,7 @@ def answer_stream(
             target,
             "answers",
             f"{target}/_checkpoints/answers",
-            lambda batch: qa.attach_answers(batch, shared, per_order).drop("question"),
+            lambda batch: qa.attach_answers(batch.drop("question"), shared, per_order),
         )
     finally:
         per_order.unpersist()
