@@ -27,6 +27,7 @@ def monthly_sales(spark, series, product_id=1, months=None):
     return table(spark, "sales_order_items", items), table(spark, "sales_orders", orders)
 
 
-def rows(df, order=None):
+def rows(df):
+    """The rows of ``df`` as tuples, sorted with NULLs last, for order-free comparison."""
     out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda r: tuple((v is None, v) for v in r)) if order is None else out
+    return sorted(out, key=lambda r: tuple((v is None, v) for v in r))
