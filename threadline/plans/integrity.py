@@ -108,17 +108,24 @@ def audit_erp_integrity(
     return checks.audit_summary(primary, foreign, types)
 
 
-def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
-    """Distinct raw rows with their copy count and rejection reasons ('' when none).
+def distinct_with_copies(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with ``_copies``, their number of exact repeats.
+
+    Copies collapse in a map-side partial aggregate over the whole row, so
+    even a row repeated a huge number of times never lands whole in one task.
+    """
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def annotate_distinct(distinct: DataFrame, table: str) -> DataFrame:
+    """Adds ``_reason`` ('' when none) to distinct rows of ``table``.
 
-    Copies collapse in a map-side partial aggregate over the whole row, and
-    versions per key are counted by a second partial aggregate joined back on
-    the key, so a key holding a large share of the rows never lands whole in
-    one task.
+    Versions per key are counted by a partial aggregate joined back on the
+    key; a key holding many versions is a skewed join partition that adaptive
+    execution can split, never a single task holding all of them.
     """
     key = key_column(table)
-    columns = raw.columns
-    distinct = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    columns = [c for c in distinct.columns if c != "_copies"]
     versions = (
         distinct.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -146,6 +153,11 @@ def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
+    """Distinct raw rows with their copy count and rejection reasons ('' when none)."""
+    return annotate_distinct(distinct_with_copies(raw), table)
+
+
 def typed_columns(table: str) -> list:
     """Raw columns cast to the stored types (unrounded numbers rounded half up)."""
     overrides = TYPED_OVERRIDES.get(table, {})
@@ -157,21 +169,21 @@ def typed_columns(table: str) -> list:
 
 def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
     rejected = F.col("_reason") != ""
-    # Counts are observed while the annotated rows are staged, so the summary
-    # needs no further pass over them.
+    # The raw table is shuffled once, into staged distinct rows; versions and
+    # reasons are derived from the staged rows.  Counts are observed while the
+    # typed table is written, so the summary needs no further pass.
+    distinct = materialize(distinct_with_copies(src.table(table)))
     counts = Observation(f"load-{table}")
-    annotated = materialize(
-        annotate_raw(src.table(table), table).observe(
-            counts,
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeats_dropped"),
-            F.count(F.when(rejected, 1)).cast("long").alias("rows_rejected"),
-            F.count(F.when(~rejected, 1)).cast("long").alias("rows_loaded"),
-        )
+    annotated = annotate_distinct(distinct, table).observe(
+        counts,
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeats_dropped"),
+        F.count(F.when(rejected, 1)).cast("long").alias("rows_rejected"),
+        F.count(F.when(~rejected, 1)).cast("long").alias("rows_loaded"),
     )
     schema = typed_schema(table)
     overwrite_table(annotated.where(~rejected).select(*typed_columns(table)), folder, table, schema)
-    quarantined = annotated.where(rejected).select(
+    quarantined = annotate_distinct(distinct, table).where(rejected).select(
         F.lit(table).alias("table_name"),
         F.col("_reason").alias("reason"),
         F.to_json(F.struct(*column_names(table))).alias("row"),
