@@ -12,7 +12,7 @@ from threadline.operators import replenishment as rp
 from threadline.operators import reports as rep
 from threadline.plans import EXTRACT_RUN_DATE
 from threadline.plans.replenishing import recommend_reorders
-from threadline.plans.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize
 from threadline.sources.sinks import overwrite_table, read_table
 from threadline.sources.tables import ErpSource
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadline.operators import forecast as fc
 from threadline.operators import sales
 from threadline.plans import EXTRACT_RUN_DATE
-from threadline.plans.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize
 from threadline.schemas import result_schema
 from threadline.sources.sinks import append_table, read_table
 from threadline.sources.tables import ErpSource

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from threadline.operators import checks
 from threadline.plans import EXTRACT_RUN_DATE
-from threadline.plans.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize
 from threadline.schemas import (
     ERP_TABLES,
     KEYED_TABLES,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadline.operators import replenishment as rp
 from threadline.plans import EXTRACT_RUN_DATE
 from threadline.plans.forecasting import forecast_demand
-from threadline.plans.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize
 from threadline.schemas import raw_schema, result_schema
 from threadline.sources.sinks import append_table, read_table, table_exists
 from threadline.sources.tables import ErpSource

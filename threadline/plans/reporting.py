@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators import reports as rep
-from threadline.plans.storage import job_folder
+from threadline.storage import job_folder
 from threadline.sources.csv_io import export_csv, load_csv
 from threadline.sources.tables import ErpSource
 

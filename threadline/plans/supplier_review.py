@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadline.operators import scoring as sc
 from threadline.plans import EXTRACT_RUN_DATE
-from threadline.plans.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize
 from threadline.schemas import result_schema
 from threadline.sources.sinks import append_table
 from threadline.sources.tables import ErpSource

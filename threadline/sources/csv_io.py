@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadline.plans.storage import materialize
+from threadline.storage import materialize
 
 CORRUPT_COLUMN = "_corrupt_record"
 

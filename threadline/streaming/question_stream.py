@@ -12,7 +12,7 @@ from threadline.operators.questions import EXTRACT_ORDER_IDS_SQL
 from threadline.operators import reports as rep
 from threadline.plans import EXTRACT_RUN_DATE
 from threadline.plans.assistant import reorder_status
-from threadline.plans.storage import job_folder
+from threadline.storage import job_folder
 from threadline.sources.sinks import read_table, table_exists
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import append_stream, partitioned_static, read_parts, write_batch_parts

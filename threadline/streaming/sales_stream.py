@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators.sales import MONTHLY_DEMAND_SQL
-from threadline.plans.storage import job_folder
+from threadline.storage import job_folder
 from threadline.schemas import raw_schema
 from threadline.sources.sinks import overwrite_table, read_table
 from threadline.sources.tables import ErpSource

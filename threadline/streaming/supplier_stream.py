@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators.scoring import AVG_DELIVERY_DELAY_SQL
-from threadline.plans.storage import job_folder
+from threadline.storage import job_folder
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import replace_each_batch
 
