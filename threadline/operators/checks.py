@@ -81,24 +81,36 @@ def type_problems(table: str) -> list[tuple[str, Column, str]]:
 
 
 def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Values that break a declared length or decimal range, once per distinct offending row."""
+    """Values that break a declared length or decimal range, once per distinct offending row.
+
+    Each table is scanned once: rows failing any check are de-duplicated, and
+    their failed checks are exploded into one finding per column.
+    """
     frames = []
     for name in KEYED_TABLES:
         problems = type_problems(name)
         if not problems:
             continue
-        df = tables[name]
         key = key_column(name)
-        flagged = df.where(reduce(lambda a, b: a | b, [p for _, p, _ in problems])).distinct()
-        for column, predicate, problem in problems:
-            frames.append(
-                flagged.where(predicate).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.col(key).alias("row_id"),
-                    F.lit(problem).alias("problem"),
-                )
+        findings = [
+            F.when(
+                predicate,
+                F.struct(F.lit(column).alias("column"), F.lit(problem).alias("problem")),
+            )
+            for column, predicate, problem in problems
+        ]
+        failed = F.array_compact(F.array(*findings))
+        flagged = tables[name].where(reduce(lambda a, b: a | b, [p for _, p, _ in problems]))
+        frames.append(
+            flagged.distinct()
+            .select(F.col(key).alias("row_id"), F.explode(failed).alias("finding"))
+            .select(
+                F.lit(name).alias("table_name"),
+                F.col("finding.column").alias("column_name"),
+                "row_id",
+                F.col("finding.problem").alias("problem"),
             )
+        )
     return _union(frames)
 
 
