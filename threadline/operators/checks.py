@@ -44,25 +44,59 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child values with no parent row, per declared reference; NULL children pass."""
-    frames = []
-    for child, column, parent, key in FOREIGN_KEYS:
-        values = (
+    """Child values with no parent row, per declared reference; NULL children pass.
+
+    Every child table is scanned once: its reference columns are unpivoted
+    into (reference, value) pairs, all pairs are counted in one partial
+    aggregate (a busy parent id collapses map-side), and the counted values
+    are anti-joined once against the parents' distinct keys tagged the same way.
+    """
+    by_child: dict[str, list[tuple[int, str]]] = {}
+    for ref, (child, column, _, _) in enumerate(FOREIGN_KEYS):
+        by_child.setdefault(child, []).append((ref, column))
+    values = _union(
+        [
             tables[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        parents = tables[parent].select(F.col(key).alias("missing_id")).distinct()
-        frames.append(
-            values.join(parents, "missing_id", "left_anti").select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                "missing_id",
-                "row_count",
+            .select(
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(F.lit(ref).alias("ref"), F.col(column).alias("missing_id"))
+                            for ref, column in refs
+                        ]
+                    )
+                ).alias("pair")
             )
-        )
-    return _union(frames)
+            .select("pair.ref", "pair.missing_id")
+            .where(F.col("missing_id").isNotNull())
+            for child, refs in by_child.items()
+        ]
+    )
+    counted = values.groupBy("ref", "missing_id").agg(F.count(F.lit(1)).alias("row_count"))
+    by_parent: dict[tuple[str, str], list[int]] = {}
+    for ref, (_, _, parent, key) in enumerate(FOREIGN_KEYS):
+        by_parent.setdefault((parent, key), []).append(ref)
+    parents = _union(
+        [
+            tables[parent].select(
+                F.explode(F.array(*[F.lit(ref) for ref in refs])).alias("ref"),
+                F.col(key).alias("missing_id"),
+            )
+            for (parent, key), refs in by_parent.items()
+        ]
+    ).distinct()
+    child_table = F.create_map(
+        *[x for ref, (c, _, _, _) in enumerate(FOREIGN_KEYS) for x in (F.lit(ref), F.lit(c))]
+    )
+    child_column = F.create_map(
+        *[x for ref, (_, col, _, _) in enumerate(FOREIGN_KEYS) for x in (F.lit(ref), F.lit(col))]
+    )
+    return counted.join(parents, ["ref", "missing_id"], "left_anti").select(
+        child_table[F.col("ref")].alias("child_table"),
+        child_column[F.col("ref")].alias("child_column"),
+        "missing_id",
+        "row_count",
+    )
 
 
 def type_problems(table: str) -> list[tuple[str, Column, str]]:
