@@ -28,19 +28,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """NULL or repeated first-column values per table: table_name, key_value, row_count."""
-    frames = []
-    for name in KEYED_TABLES:
-        key = key_column(name)
-        counts = tables[name].groupBy(F.col(key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        )
-        frames.append(
-            counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1)).select(
-                F.lit(name).alias("table_name"), "key_value", "row_count"
+    """NULL or repeated first-column values per table: table_name, key_value, row_count.
+
+    The keys of all tables are tagged with their table and counted in one
+    partial aggregate, so the check is a single exchange however many tables
+    it covers.
+    """
+    keys = _union(
+        [
+            tables[name].select(
+                F.lit(name).alias("table_name"), F.col(key_column(name)).alias("key_value")
             )
-        )
-    return _union(frames)
+            for name in KEYED_TABLES
+        ]
+    )
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
