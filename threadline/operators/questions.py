@@ -105,16 +105,22 @@ def global_answer(intent: str, result: DataFrame, order: list[Column]) -> DataFr
     )
 
 
-def order_answers(detail: DataFrame, requested: DataFrame, order: list[Column]) -> DataFrame:
+def order_answers(
+    detail: DataFrame, requested: DataFrame | None, order: list[Column]
+) -> DataFrame:
     """One row (po_id, result_rows, sample) per requested order id that has detail rows.
 
     ``detail`` is semi-joined to the requested ids first, so only asked-about
-    orders are read.  The row count is a partial aggregate and the sample a
+    orders are read; ``requested=None`` answers every order.  The row count is a partial aggregate and the sample a
     ranking filter that Spark cuts to five rows per order before the exchange
     (``WindowGroupLimit``), so even an order with a huge share of the lines is
     never gathered in one task.
     """
-    asked = detail.join(requested.select("po_id").distinct(), "po_id", "left_semi")
+    asked = (
+        detail
+        if requested is None
+        else detail.join(requested.select("po_id").distinct(), "po_id", "left_semi")
+    )
     counts = asked.groupBy("po_id").agg(F.count(F.lit(1)).alias("result_rows"))
     rank = F.row_number().over(Window.partitionBy("po_id").orderBy(*order))
     top = (

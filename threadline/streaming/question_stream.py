@@ -54,7 +54,7 @@ def prepare_answer_lookups(
         detail = rep.purchase_order_detail(
             source.purchase_orders, source.purchase_order_items, source.products
         )
-        per_order = qa.order_answers(detail, detail.select("po_id"), qa.order_detail_order())
+        per_order = qa.order_answers(detail, None, qa.order_detail_order())
         shared.write.mode("overwrite").parquet(f"{target}/{shared_name}")
         per_order.write.mode("overwrite").parquet(f"{target}/{orders_name}")
     return (
