@@ -120,15 +120,15 @@ def type_problems(table: str) -> list[tuple[str, Column, str]]:
 def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values that break a declared length or decimal range, once per distinct offending row.
 
-    Each table is scanned once: rows failing any check are de-duplicated, and
-    their failed checks are exploded into one finding per column.
+    Each table is scanned once and only rows failing a check go further: they
+    are tagged with their table, serialized, de-duplicated together in one
+    aggregate, and their failed checks are exploded into one finding per column.
     """
     frames = []
     for name in KEYED_TABLES:
         problems = type_problems(name)
         if not problems:
             continue
-        key = key_column(name)
         findings = [
             F.when(
                 predicate,
@@ -136,19 +136,26 @@ def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
             for column, predicate, problem in problems
         ]
-        failed = F.array_compact(F.array(*findings))
         flagged = tables[name].where(reduce(lambda a, b: a | b, [p for _, p, _ in problems]))
         frames.append(
-            flagged.distinct()
-            .select(F.col(key).alias("row_id"), F.explode(failed).alias("finding"))
-            .select(
+            flagged.select(
                 F.lit(name).alias("table_name"),
-                F.col("finding.column").alias("column_name"),
-                "row_id",
-                F.col("finding.problem").alias("problem"),
+                F.col(key_column(name)).alias("row_id"),
+                F.to_json(F.struct(*tables[name].columns)).alias("row"),
+                F.array_compact(F.array(*findings)).alias("failed"),
             )
         )
-    return _union(frames)
+    return (
+        _union(frames)
+        .distinct()
+        .select("table_name", "row_id", F.explode("failed").alias("finding"))
+        .select(
+            "table_name",
+            F.col("finding.column").alias("column_name"),
+            "row_id",
+            F.col("finding.problem").alias("problem"),
+        )
+    )
 
 
 def audit_summary(
