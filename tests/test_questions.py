@@ -122,3 +122,13 @@ def test_collect_explanations(spark):
         (3, 200, "ok", "ok"),
         (4, 200, "missing_response", None),
     ]
+
+
+def test_collect_explanations_value_kinds(spark):
+    # Made-up replies: null answer, numeric answer, non-ASCII answer.
+    responses = spark.createDataFrame(
+        [(1, 200, '{"response": null}'), (2, 200, '{"response": 42}'), (3, 200, '{"response": "Größe ✓"}')],
+        "question_id BIGINT, status_code INT, body STRING",
+    )
+    got = rows(qa.collect_explanations(responses))
+    assert got == [(1, 200, "ok", None), (2, 200, "ok", "42"), (3, 200, "ok", "Größe ✓")]
