@@ -10,15 +10,29 @@ def empty_tables(spark):
 
 def test_primary_keys(spark):
     tables = empty_tables(spark)
-    tables["customers"] = table(spark, "customers", [(1, "a", None), (1, "a", None), (2, "b", None), (None, "c", None)])
-    assert rows(checks.check_primary_keys(tables)) == [("customers", 1, 2), ("customers", None, 1)]
+    tables["customers"] = table(
+        spark,
+        "customers",
+        [(1, "a", None), (1, "a", None), (2, "b", None), (None, "c", None)],
+    )
+    assert rows(checks.check_primary_keys(tables)) == [
+        ("customers", 1, 2),
+        ("customers", None, 1),
+    ]
 
 
 def test_foreign_keys(spark):
     tables = empty_tables(spark)
     tables["products"] = table(spark, "products", [(1, "p", None, None, None, None)])
     tables["inventory"] = table(
-        spark, "inventory", [(1, 1, 0, None, None), (2, 99, 0, None, None), (3, None, 0, None, None), (4, 99, 1, None, None)]
+        spark,
+        "inventory",
+        [
+            (1, 1, 0, None, None),
+            (2, 99, 0, None, None),
+            (3, None, 0, None, None),
+            (4, 99, 1, None, None),
+        ],
     )
     assert rows(checks.check_foreign_keys(tables)) == [("inventory", "product_id", 99, 2)]
 
@@ -26,10 +40,19 @@ def test_foreign_keys(spark):
 def test_types(spark):
     tables = empty_tables(spark)
     tables["quality_reports"] = table(
-        spark, "quality_reports", [(1, 1, D(2024, 1, 1), 100.0, "OK"), (2, 1, None, 99.994, "OK"), (3, 1, None, 99.995, None)]
+        spark,
+        "quality_reports",
+        [
+            (1, 1, D(2024, 1, 1), 100.0, "OK"),
+            (2, 1, None, 99.994, "OK"),
+            (3, 1, None, 99.995, None),
+        ],
     )
+    long_status = "x" * 21
     tables["purchase_orders"] = table(
-        spark, "purchase_orders", [(5, 1, None, None, None, "x" * 21, None), (5, 1, None, None, None, "x" * 21, None)]
+        spark,
+        "purchase_orders",
+        [(5, 1, None, None, None, long_status, None), (5, 1, None, None, None, long_status, None)],
     )
     got = rows(checks.check_types(tables))
     assert got == [
@@ -37,6 +60,12 @@ def test_types(spark):
         ("quality_reports", "quality_score", 1, "out_of_range"),
         ("quality_reports", "quality_score", 3, "out_of_range"),
     ]
-    summary = rows(checks.audit_summary(checks.check_primary_keys(tables), checks.check_foreign_keys(tables), checks.check_types(tables)))
+    summary = rows(
+        checks.audit_summary(
+            checks.check_primary_keys(tables),
+            checks.check_foreign_keys(tables),
+            checks.check_types(tables),
+        )
+    )
     assert ("primary_key", "purchase_orders", "po_id", 1, 2) in summary
     assert ("type", "quality_reports", "quality_score", 2, 2) in summary
