@@ -88,7 +88,8 @@ def test_answer_questions_brute_force(spark, scale):
     con = _con(root)
     recs = con.sql(replenishment.REORDER_STATUS_SQL)
     reorder_cols, reorder = recs.columns, recs.fetchall()
-    reorder = _sorted(reorder, [(5, True), (0, False), (1, False), (2, False), (3, False), (4, False)])
+    newest_first = [(5, True)] + [(i, False) for i in range(5)]
+    reorder = _sorted(reorder, newest_first)
     recent = con.sql(reports.RECENT_PURCHASE_ORDERS_SQL)
     recent_cols, recent_rows = recent.columns, sorted(recent.fetchall(), key=lambda r: r[0])
     sup = con.sql(reports.LIST_SUPPLIERS_SQL)
@@ -186,5 +187,6 @@ def test_forecast_matches_exact_least_squares(spark):
         sxy = sum((Fraction(x) - xbar) * (y - ybar) for x, y in enumerate(ys))
         slope = sxy / sxx
         expected[product] = round(ybar + slope * (n - xbar))
-    got = {r.product_id: r.predicted_demand for r in forecasting.forecast_demand(spark, root).collect()}
+    forecast = forecasting.forecast_demand(spark, root).collect()
+    got = {r.product_id: r.predicted_demand for r in forecast}
     assert got == expected

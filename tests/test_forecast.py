@@ -118,5 +118,6 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 def test_no_python_evaluation_in_forecast_plan(spark):
     items, orders = monthly_sales(spark, [1, 2, 3])
-    plan = fc.forecast_demand(items, orders, dt.date(2025, 1, 1))._jdf.queryExecution().executedPlan().toString()
+    df = fc.forecast_demand(items, orders, dt.date(2025, 1, 1))
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
