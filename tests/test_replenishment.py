@@ -33,7 +33,8 @@ def inventory(spark, stocks):
     ],
 )
 def test_reorder_golden_cases(spark, demand, stock, expected):
-    recs = rp.recommend_reorders(inventory(spark, [(1, stock)]), forecast(spark, [(1, demand)]), AS_OF)
+    inv, fc = inventory(spark, [(1, stock)]), forecast(spark, [(1, demand)])
+    recs = rp.recommend_reorders(inv, fc, AS_OF)
     assert [r[3] for r in rows(recs)] == expected
 
 
@@ -96,7 +97,8 @@ def test_line_ids_are_consecutive_across_buckets(spark):
     n = 500
     recs = spark.createDataFrame(
         [(p * 1000, 0, 10, (p % 7) + 1, AS_OF) for p in range(n)] + [(5000, 0, 10, 3, AS_OF)],
-        "product_id BIGINT, current_stock INT, predicted_demand BIGINT, reorder_quantity BIGINT, recommendation_date DATE",
+        "product_id BIGINT, current_stock INT, predicted_demand BIGINT, reorder_quantity BIGINT, "
+        "recommendation_date DATE",
     )
     header = spark.createDataFrame([(77,)], "po_id BIGINT")
     items = table(spark, "purchase_order_items", [(41, 1, 1, 1, None)])

@@ -55,9 +55,11 @@ def test_scores_from_orders(spark):
         "purchase_order_items",
         [(1, 1, 5, 10, Dec(100)), (2, 1, 6, 99, Dec(300)), (3, 2, 5, 1, Dec(100)), (4, 3, 5, 1, Dec(50))],
     )
-    got = {r.supplier_id: r.supplier_score for r in sc.score_suppliers(orders, items, AS_OF).collect()}
+    scored = sc.score_suppliers(orders, items, AS_OF).collect()
+    got = {r.supplier_id: r.supplier_score for r in scored}
     assert got == pytest.approx({10: 0.6 * 1 + 0.4 * 0.0, 20: 0.0 + 0.4 * 1.0})
-    delays = {r.supplier_id: r.avg_delivery_delay_days for r in sc.avg_delivery_delay(sc.delivery_delays(orders)).collect()}
+    mean_delays = sc.avg_delivery_delay(sc.delivery_delays(orders)).collect()
+    delays = {r.supplier_id: r.avg_delivery_delay_days for r in mean_delays}
     assert delays == {10: 0.0, 20: 10.0}
 
 
