@@ -24,7 +24,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    return zstandard.compress(values.tobytes(), 3)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
