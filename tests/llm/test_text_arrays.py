@@ -23,7 +23,7 @@ def test_equal_words_have_equal_hashes_wherever_they_stand(monkeypatch):
     whole = word_hashes(found)
     plain = [w for text in texts for w in words(text)]
     assert len(set(whole.tolist())) == len(set(plain)) == len(set(zip(plain, whole.tolist())))
-    monkeypatch.setattr(text_arrays, "SLICE_BYTES", 64)
+    monkeypatch.setattr(text_arrays, "HASH_BYTES", 64)
     assert np.array_equal(word_hashes(found), whole)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadline.llm.staging import stage
-from threadline.llm.text_arrays import slices
+from threadline.llm.text_arrays import SLICE_BYTES, slices
 from threadline.llm.tokens import encoder
 
 #: Sequences that one packing task keeps open.
@@ -67,7 +67,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(vocabulary)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 * SLICE_BYTES):
             ids, offsets = tokens.documents(batch.column("text"), END_ID)
             total = np.diff(offsets)
             count = -(-total // capacity)

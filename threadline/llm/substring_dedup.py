@@ -17,7 +17,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadline.llm.text_arrays import mixed, slices, window_hashes, word_hashes, words_of
+from threadline.llm.text_arrays import (
+    SLICE_BYTES,
+    mixed,
+    slices,
+    window_hashes,
+    word_hashes,
+    words_of,
+)
 
 WINDOW, RUN = 13, 3
 _NO_ID = np.iinfo(np.int64).max
@@ -64,7 +71,7 @@ def _send(documents: DataFrame, buckets: int) -> DataFrame:
     schema = "bucket int, ids binary, places binary, sizes binary, codes binary, spans binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 * SLICE_BYTES):
             words = words_of(batch.column("text"))
             hashes = word_hashes(words)
             at, count, least, content = super_windows(hashes, words.first)

@@ -14,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Bytes that are hashed at a time.
+HASH_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -110,17 +112,17 @@ def _byte_values() -> np.ndarray:
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word that depends on its bytes alone.
 
-    Bytes are worked on in runs of ``SLICE_BYTES``, so a very long text costs little more memory
+    Bytes are worked on in runs of ``HASH_BYTES``, so a very long text costs little more memory
     than its words' hashes.
     """
     out = np.empty(len(words.starts), np.uint64)
     low = 0
     while low < len(out):
         origin = int(words.starts[low])
-        high = int(np.searchsorted(words.ends, origin + SLICE_BYTES, "right"))
+        high = int(np.searchsorted(words.ends, origin + HASH_BYTES, "right"))
         high = min(max(low + 1, high), len(out))
         size = int(words.ends[high - 1]) - origin
-        room = 1 << max(SLICE_BYTES.bit_length() - 1, (size - 1).bit_length())
+        room = 1 << max(HASH_BYTES.bit_length() - 1, (size - 1).bit_length())
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(
             _byte_values()[words.data[origin : origin + size]] * _powers(_BASE, room)[:size],

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadline.llm.text_arrays import slices
+from threadline.llm.text_arrays import SLICE_BYTES, slices
 from threadline.llm.tokens import encoder
 
 #: Ids after which a block ends with its last document.
@@ -81,7 +81,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(vocabulary)
         number, held, docs, parts = 0, 0, [], []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 * SLICE_BYTES):
             ids, offsets = tokens.documents(batch.column("text"), END_ID)
             docs.append(batch.column("doc_id"))
             parts.append((ids, np.diff(offsets)))

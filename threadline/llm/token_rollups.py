@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.llm.staging import stage
-from threadline.llm.text_arrays import slices
+from threadline.llm.text_arrays import SLICE_BYTES, slices
 from threadline.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -36,7 +36,7 @@ def change_totals(changes: DataFrame, vocabulary: str, tokenizer: str) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(vocabulary)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 * SLICE_BYTES):
             _, offsets = tokens.encode(batch.column("text"))
             sign = batch.column("sign").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             yield from (

@@ -21,6 +21,8 @@ from threadline.llm.text_arrays import _SPACE, text_bytes
 
 #: Distinct parts that a worker remembers before it starts a new table.
 KNOWN_PARTS = 1_500_000
+#: Parts encoded in one call, whose results take far more memory than their ids.
+PARTS_AT_ONCE = 20_000
 _LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
 _POINT = np.array([chr(i) in string.punctuation for i in range(256)])
 
@@ -47,11 +49,15 @@ class Encoder:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, parts: pa.Array) -> None:
+        for low in range(0, len(parts), PARTS_AT_ONCE):
+            self._learn_some(parts.slice(low, PARTS_AT_ONCE))
+        self.known = pa.concat_arrays([self.known, parts])
+
+    def _learn_some(self, parts: pa.Array) -> None:
         texts = parts.cast(pa.binary()).cast(pa.string(), safe=False).to_pylist()
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [x.ids for x in encoded]
         ends = self.ends[-1] + np.cumsum([len(x) for x in lists])
-        self.known = pa.concat_arrays([self.known, parts])
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(lists), np.uint32))
         self.ends = np.append(self.ends, ends)
 
