@@ -7,6 +7,7 @@ worked on at a time, so a text longer than the bound makes a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -63,6 +64,14 @@ def slices(
         edges = [0, *cuts.tolist(), batch.num_rows]
         for low, high in zip(edges, edges[1:]):
             yield batch.slice(low, high - low)
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system: idle workers share an executor's limit with busy ones."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def words_of(column: pa.Array) -> Words:
