@@ -10,7 +10,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import data_dir
+from data_folder import data_dir
 from sql_check import ERP_TABLES
 
 from threadline.operators import replenishment, reports

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from data_folder import data_dir
 from helpers import D, table
 
 from threadline.plans import assistant, forecasting, replenishing, reporting

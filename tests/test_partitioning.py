@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import data_dir
+from data_folder import data_dir
 
 from threadline.plans import assistant, forecasting, integrity, replenishing, reporting, supplier_review
 

@@ -107,3 +107,12 @@ def test_line_ids_are_consecutive_across_buckets(spark):
     keys = [(r.product_id, r.order_quantity) for r in lines]
     assert keys == sorted(keys)
     assert sum(r.order_quantity for r in lines) == sum(r.reorder_quantity for r in recs.collect())
+
+
+def test_safety_ratio_is_exact_or_rejected():
+    import pytest
+
+    from threadline.operators.replenishment import safety_stock
+
+    with pytest.raises(ValueError):
+        safety_stock(None, 0.33333333)

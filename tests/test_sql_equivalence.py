@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from data_folder import data_dir
 from sql_check import assert_same
 
 from threadline.operators import checks, questions, replenishment, reports, sales, scoring

@@ -1,6 +1,6 @@
 import os
 
-from conftest import data_dir
+from data_folder import data_dir
 from helpers import D, rows, table
 
 from threadline.plans import assistant
@@ -91,3 +91,15 @@ def test_question_stream_resumes_across_runs(spark, scratch_dir):
     batch = assistant.answer_questions(spark, small)
     assert streamed.count() == questions.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_lookups_follow_the_run_date(spark, scratch_dir):
+    import datetime as dt
+
+    from threadline.sources.tables import ErpSource
+    from threadline.streaming.question_stream import prepare_answer_lookups
+
+    source = ErpSource(spark, data_dir("sf0.001"))
+    for day in (dt.date(2025, 1, 1), dt.date(2025, 2, 1)):
+        shared, _ = prepare_answer_lookups(spark, source, data_dir("sf0.001"), scratch_dir, day)
+        assert any(str(day) in str(row) for row in shared.collect())

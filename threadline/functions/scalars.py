@@ -13,4 +13,4 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     row: it is broadcast, so its size is fixed however large ``df`` grows, and
     each row of ``df`` meets exactly one partner.
     """
-    return df.join(F.broadcast(one_row.limit(1)), how="inner")
+    return df.join(F.broadcast(one_row), how="inner")

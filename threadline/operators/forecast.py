@@ -53,7 +53,9 @@ def fit_demand_trends(indexed: DataFrame, min_months: int = 3) -> DataFrame:
     Returns product_id, months, slope, intercept (value at index 0) and the
     unrounded next_value at index n.
     """
-    sums = _trend_sums(indexed, max(min_months, 2))
+    if min_months < 2:
+        raise ValueError("a line needs at least two months")
+    sums = _trend_sums(indexed, min_months)
     n, sy, sxy = F.col("n"), F.col("sy"), F.col("sxy")
     num, den = _next_value_parts(n, sy, sxy)
     slope = (F.lit(12) * sxy - F.lit(6) * (n - 1) * sy).cast("double") / (

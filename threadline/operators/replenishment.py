@@ -30,8 +30,13 @@ RECOMMENDATION_COLUMNS = [
 
 
 def safety_stock(demand: Column, safety_ratio: float = 0.2) -> Column:
-    """``demand * safety_ratio`` rounded half to even, computed exactly."""
-    ratio = Fraction(str(safety_ratio)).limit_denominator(1_000_000)
+    """``demand * safety_ratio`` rounded half to even, computed exactly.
+
+    The ratio may have six decimals; one with more is rejected, since its product could overflow.
+    """
+    ratio = Fraction(str(safety_ratio))
+    if ratio.denominator > 1_000_000:
+        raise ValueError(f"safety_ratio has more than six decimals: {safety_ratio}")
     return div_round_half_even(
         demand.cast("long") * F.lit(ratio.numerator), F.lit(ratio.denominator).cast("long")
     )

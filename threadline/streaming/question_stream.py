@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from threadline.operators import reports as rep
 from threadline.plans import EXTRACT_RUN_DATE
 from threadline.plans.assistant import reorder_status
 from threadline.storage import job_folder
-from threadline.sources.sinks import read_table, table_exists
+from threadline.sources.sinks import read_table
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import append_stream, partitioned_static, read_parts, write_batch_parts
 
@@ -42,25 +43,20 @@ def prepare_answer_lookups(
 
     The lookups are computed in batch from the tables as they stand on the
     run date and read back as static tables, so micro-batches join a Parquet
-    scan instead of recomputing the forecast.  A rerun reuses them.
+    scan instead of recomputing the forecast.  Every run writes its own.
     """
-    shared_name, orders_name = "answer_lookup/shared", "answer_lookup/orders"
-    if not table_exists(spark, target, orders_name + "/_SUCCESS"):
-        shared = qa.shared_answers(
-            reorder_status(spark, root, as_of),
-            rep.recent_purchase_orders(source.purchase_orders, source.suppliers),
-            rep.list_suppliers(source.suppliers),
-        )
-        detail = rep.purchase_order_detail(
-            source.purchase_orders, source.purchase_order_items, source.products
-        )
-        per_order = qa.order_answers(detail, None, qa.order_detail_order())
-        shared.write.mode("overwrite").parquet(f"{target}/{shared_name}")
-        per_order.write.mode("overwrite").parquet(f"{target}/{orders_name}")
-    return (
-        spark.read.parquet(f"{target}/{shared_name}"),
-        spark.read.parquet(f"{target}/{orders_name}"),
+    folder = f"{target}/answer_lookup/{as_of}-{uuid.uuid4().hex[:12]}"
+    shared = qa.shared_answers(
+        reorder_status(spark, root, as_of),
+        rep.recent_purchase_orders(source.purchase_orders, source.suppliers),
+        rep.list_suppliers(source.suppliers),
+    )
+    detail = rep.purchase_order_detail(
+        source.purchase_orders, source.purchase_order_items, source.products
     )
+    shared.write.parquet(f"{folder}/shared")
+    qa.order_answers(detail, None, qa.order_detail_order()).write.parquet(f"{folder}/orders")
+    return spark.read.parquet(f"{folder}/shared"), spark.read.parquet(f"{folder}/orders")
 
 
 def answer_stream(
