@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from threadline.llm.text_arrays import _SPACE, text_bytes
 
 #: Distinct parts that a worker remembers before it starts a new table.
-KNOWN_PARTS = 1_500_000
+KNOWN_PARTS = 700_000
 #: Parts encoded in one call, whose results take far more memory than their ids.
 PARTS_AT_ONCE = 20_000
 _LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
