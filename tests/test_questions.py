@@ -2,6 +2,8 @@ import json
 
 import pandas as pd
 from helpers import D, rows, table
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from threadline.operators import questions as qa
 
@@ -109,6 +111,34 @@ def test_prompts_and_one_call_per_distinct_request(spark):
     assert calls.value == 2
 
 
+def test_generator_calls_spread_over_tasks(spark):
+    prompts = spark.range(300).select(
+        F.col("id").alias("question_id"), F.format_string("request %d", F.col("id") % 200).alias("request")
+    )
+
+    def generate(batch: pd.Series) -> pd.DataFrame:
+        task = str(TaskContext.get().partitionId())
+        return pd.DataFrame({"status_code": [200] * len(batch), "body": [task] * len(batch)})
+
+    replies = qa.explain_answers(prompts, generate, n_tasks=6).collect()
+    assert len(replies) == 300
+    assert len({r.body for r in replies}) == 6
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_answering_plan_joins_and_formats_only_what_is_asked(spark):
+    plan = _optimized(qa.answer_questions(questions(spark, ["explain PO 7"]), *_results(spark)))
+    order_join = plan[plan.index("LeftOuter, (po_id") :]
+    assert "isnotnull(" in order_join.split("Filter", 1)[1].split("\n")[0]
+    detail = spark.createDataFrame([(7, "a", 1, "x")], "po_id LONG, product_name STRING, order_quantity LONG, po_status STRING")
+    plan = _optimized(qa.order_answers(detail, None, qa.order_detail_order()))
+    assert " AS json#" in plan
+    assert " AS json#" not in plan[plan.index("Window [row_number") :]
+
+
 def test_collect_explanations(spark):
     # Made-up generator replies, one per kind.
     responses = spark.createDataFrame(

@@ -111,10 +111,11 @@ def order_answers(
     """One row (po_id, result_rows, sample) per requested order id that has detail rows.
 
     ``detail`` is semi-joined to the requested ids first, so only asked-about
-    orders are read; ``requested=None`` answers every order.  The row count is a partial aggregate and the sample a
-    ranking filter that Spark cuts to five rows per order before the exchange
-    (``WindowGroupLimit``), so even an order with a huge share of the lines is
-    never gathered in one task.
+    orders are read; ``requested=None`` answers every order.  The row count is a
+    partial aggregate and the sample a ranking filter that Spark cuts to five
+    rows per order before the exchange (``WindowGroupLimit``), so even an order
+    with a huge share of the lines is never gathered in one task.  Only the rows
+    that are left become JSON.
     """
     asked = (
         detail
@@ -124,8 +125,9 @@ def order_answers(
     counts = asked.groupBy("po_id").agg(F.count(F.lit(1)).alias("result_rows"))
     rank = F.row_number().over(Window.partitionBy("po_id").orderBy(*order))
     top = (
-        asked.select("po_id", rank.alias("rank"), _json_row(detail).alias("json"))
+        asked.withColumn("rank", rank)
         .where(F.col("rank") <= SAMPLE_SIZE)
+        .select("po_id", "rank", _json_row(detail).alias("json"))
         .groupBy("po_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "json"))).alias("entries"))
     )
@@ -165,12 +167,19 @@ def attach_answers(with_ids: DataFrame, shared: DataFrame, per_order: DataFrame)
     question text (kept in the output when present; drop it beforehand when
     it is not needed, so it does not travel through the joins).  ``shared``
     is the three-row output of ``shared_answers`` and ``per_order`` the
-    output of ``order_answers``.  Works on a streaming ``with_ids`` as well.
+    output of ``order_answers``.  Questions without an order id, often most of
+    them, stay out of the join with ``per_order``, where they would all meet in
+    one task.
     """
     g = shared.withColumnsRenamed({"result_rows": "g_rows", "sample": "g_sample"})
     p = per_order.withColumnsRenamed({"result_rows": "p_rows", "sample": "p_sample"})
     # ``shared`` has exactly one row per shared intent (three rows).
-    joined = with_ids.join(F.broadcast(g), "intent", "left").join(p, "po_id", "left")
+    joined = (
+        with_ids.where(F.col("po_id").isNotNull())
+        .join(p, "po_id", "left")
+        .unionByName(with_ids.where(F.col("po_id").isNull()), allowMissingColumns=True)
+        .join(F.broadcast(g), "intent", "left")
+    )
     intent = F.col("intent")
     rows = (
         F.when(intent == UNKNOWN, F.lit(0))
@@ -307,15 +316,19 @@ def build_prompts(answers: DataFrame, model: str) -> DataFrame:
 Generator = Callable[[pd.Series], pd.DataFrame]
 
 
-def explain_answers(prompts: DataFrame, generate: Generator) -> DataFrame:
+def explain_answers(
+    prompts: DataFrame, generate: Generator, n_tasks: int | None = None
+) -> DataFrame:
     """Calls ``generate`` once per distinct request and attaches the reply to each question.
 
     ``generate`` receives a pandas Series of request bodies and returns a
     DataFrame with integer ``status_code`` and string ``body`` per request, in
     order.  It runs on executors inside ``mapInPandas`` over Arrow batches.
-    Requests are de-duplicated and joined back on a SHA-256 key, so the long
-    request texts travel through one shuffle only.
+    Requests are de-duplicated and joined back on a SHA-256 key.  The distinct
+    ones are spread over ``n_tasks`` tasks (by default one per core), however
+    little data they are: the calls take the time, not the bytes.
     """
+    n_tasks = n_tasks or prompts.sparkSession.sparkContext.defaultParallelism
 
     def call(batches):
         for batch in batches:
@@ -329,7 +342,11 @@ def explain_answers(prompts: DataFrame, generate: Generator) -> DataFrame:
             )
 
     keyed = prompts.select("question_id", "request", F.sha2("request", 256).alias("request_key"))
-    requests = keyed.select("request_key", "request").dropDuplicates(["request_key"])
+    requests = (
+        keyed.select("request_key", "request")
+        .dropDuplicates(["request_key"])
+        .repartition(n_tasks, "request_key")
+    )
     replies = requests.mapInPandas(call, "request_key string, status_code int, body string")
     return keyed.select("question_id", "request_key").join(replies, "request_key").select(
         "question_id", "status_code", "body"
