@@ -4,6 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# The day after the test tables' last order.
+os.environ["THREADLINE_RUN_DATE"] = "2025-01-01"
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,7 +6,7 @@ import pytest
 from data_folder import data_dir
 from helpers import D, table
 
-from threadline.plans import assistant, forecasting, replenishing, reporting
+from threadline.plans import assistant, forecasting, replenishing, reporting, supplier_review
 from threadline.sources.sinks import read_table
 
 
@@ -142,3 +142,31 @@ def test_audit_rerun_replaces_its_own_findings(spark, scratch_dir):
         r.rows_affected for r in first if r.check == "type"
     )
     assert per_date == {D(2025, 1, 1): expected, D(2025, 2, 1): expected}
+
+
+def test_replenishment_from_saved_forecasts(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    log, out = f"{scratch_dir}/forecasts", f"{scratch_dir}/orders"
+    for day in (D(2024, 12, 1), D(2025, 1, 1)):
+        forecasting.run_demand_forecast(spark, root, log, as_of=day)
+    saved = replenishing.run_replenishment(spark, root, out, D(2025, 1, 1), forecast_folder=log)
+    anew = replenishing.draft_order_lines(spark, root, D(2025, 1, 1))
+    columns = ["po_item_id", "po_id", "product_id", "order_quantity"]
+    assert sorted(map(tuple, saved.select(columns).collect())) == sorted(
+        map(tuple, anew.select(columns).collect())
+    )
+    replenishing.run_replenishment(spark, root, out, D(2025, 2, 1), forecast_folder=log)
+    status = replenishing.saved_reorder_status(spark, root, out)
+    assert {r.recommendation_date for r in status.collect()} == {D(2025, 1, 1), D(2025, 2, 1)}
+
+
+def test_score_history_counts_a_rerun_once(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    for day in (D(2025, 1, 1), D(2025, 2, 1), D(2025, 2, 1)):
+        supplier_review.run_supplier_scoring(spark, root, scratch_dir, day)
+    history = supplier_review.supplier_score_history(spark, scratch_dir).collect()
+    suppliers = {r.supplier_id for r in history}
+    assert len(history) == 2 * len(suppliers)
+    for r in history:
+        first = r.score_date == D(2025, 1, 1)
+        assert (r.previous_score, r.score_change) == ((None, None) if first else (r.supplier_score, 0.0))

@@ -1,5 +1,6 @@
 import pytest
 from helpers import D, rows, table
+from pyspark.sql import DataFrame
 
 from threadline.operators import replenishment as rp
 
@@ -89,8 +90,13 @@ def test_missing_supplier_fails(spark):
     suppliers = table(spark, "suppliers", [])
     orders = table(spark, "purchase_orders", [])
     recs = rp.recommend_reorders(inventory(spark, [(1, 0)]), forecast(spark, [(1, 10)]), AS_OF)
-    with pytest.raises(Exception, match="no supplier"):
-        rp.draft_order_header(recs, suppliers, orders, AS_OF).collect()
+    header = rp.draft_order_header(recs, suppliers, orders, AS_OF)
+    items = table(spark, "purchase_order_items", [])
+    for action in (DataFrame.count, DataFrame.collect):
+        with pytest.raises(Exception, match="no supplier"):
+            action(header)
+        with pytest.raises(Exception, match="no supplier"):
+            action(rp.draft_order_lines(recs, header, items))
 
 
 def test_line_ids_are_consecutive_across_buckets(spark):

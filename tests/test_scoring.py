@@ -69,7 +69,7 @@ def test_empty_metrics_fail(spark):
     orders = table(spark, "purchase_orders", [])
     items = table(spark, "purchase_order_items", [])
     with pytest.raises(Exception, match="no supplier has both"):
-        sc.score_suppliers(orders, items, AS_OF).collect()
+        sc.score_suppliers(orders, items, AS_OF).count()
 
 
 def test_quantiles_within_rank_window(spark):

@@ -59,6 +59,7 @@ CASES = {
     "recent_purchase_orders": (reporting.recent_purchase_orders, reports.RECENT_PURCHASE_ORDERS_SQL),
     "purchase_order_detail": (reporting.purchase_order_detail, reports.PURCHASE_ORDER_DETAIL_SQL),
     "purchase_order_lookup": (reporting.purchase_order_lookup, reports.PURCHASE_ORDER_LOOKUP_SQL),
+    "open_purchase_orders": (reporting.open_purchase_orders, reports.OPEN_PURCHASE_ORDERS_SQL),
     "priced_lines": (reporting.priced_lines, reports.PRICED_LINES_SQL),
     "order_totals": (reporting.order_totals, reports.ORDER_TOTALS_SQL),
     "draft_invoices": (reporting.draft_invoices, reports.DRAFT_INVOICES_SQL),

@@ -193,13 +193,13 @@ def draft_order_header(
             F.min("sup").alias("min_sup"),
         )
     )
-    supplier = F.when(
-        F.col("min_sup").isNull(),
-        F.raise_error(F.lit("no supplier to draft the purchase order for")),
-    ).otherwise(F.col("min_sup"))
-    return facts.where(F.col("has_rec") == 1).select(
+    # The check is part of the row filter, so it runs whichever columns are read.
+    failure = F.raise_error(F.lit("no supplier to draft the purchase order for")).cast("boolean")
+    has_supplier = F.when(F.col("min_sup").isNull(), failure).otherwise(F.lit(True))
+    drafted = F.when(F.col("has_rec") == 1, has_supplier).otherwise(F.lit(False))
+    return facts.where(drafted).select(
         (F.coalesce(F.col("max_po"), F.lit(0)) + 1).cast("long").alias("po_id"),
-        supplier.cast("long").alias("supplier_id"),
+        F.col("min_sup").cast("long").alias("supplier_id"),
         F.lit(as_of).cast("date").alias("order_date"),
         F.lit(None).cast("date").alias("expected_delivery"),
         F.lit(None).cast("decimal(12,2)").alias("total_amount"),
@@ -214,7 +214,7 @@ def draft_order_lines(
     """One purchase-order line per recommendation, on the drafted header.
 
     Line ids continue from the highest existing ``po_item_id`` in order of
-    (product_id, order_quantity), numbered per product-id range bucket so no
+    (product_id, order_quantity), numbered in ranges of about equal size so no
     single task sorts all lines.  ``header`` has at most one row.
     """
     null_long = F.lit(None).cast("long")

@@ -8,6 +8,8 @@ aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,10 +99,22 @@ def recent_purchase_orders(
 ) -> DataFrame:
     """The ``n`` newest purchase orders with supplier names, ranked 1..n.
 
-    ``orderBy().limit()`` plans as a per-partition top-k merged once
-    (``TakeOrderedAndProject``); the rank is numbered over those ``n`` rows only.
+    The ``n`` newest pairs of order date and id are found first, on two columns;
+    only the orders with those pairs are de-duplicated, named and ranked.
     """
-    top = orders_with_supplier(purchase_orders, suppliers).orderBy(*recent_order()).limit(n)
+    newest = (
+        purchase_orders.select(F.col("order_date").alias("_date"), F.col("po_id").alias("_id"))
+        .distinct()
+        .orderBy(F.col("_date").desc_nulls_last(), F.col("_id").desc_nulls_last())
+        .limit(n)
+    )
+    # ``newest`` holds at most ``n`` rows.
+    orders = purchase_orders.join(
+        F.broadcast(newest),
+        F.col("order_date").eqNullSafe(F.col("_date")) & F.col("po_id").eqNullSafe(F.col("_id")),
+        "left_semi",
+    )
+    top = orders_with_supplier(orders, suppliers).orderBy(*recent_order()).limit(n)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(*recent_order())).cast("int")
     )
@@ -115,6 +129,47 @@ def recent_purchase_orders(
     )
 
 
+def open_purchase_orders(
+    purchase_orders: DataFrame, suppliers: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Undelivered orders with their days overdue, beside their supplier's open and overdue orders.
+
+    A delivery date on any row of an order closes it.  Orders not yet due have
+    negative days, orders without an expected date none.  An order exported
+    twice with different values gives two rows but counts once.
+    """
+    delivered = purchase_orders.where(F.col("actual_delivery_date").isNotNull()).select("po_id")
+    overdue = F.datediff(F.lit(as_of), F.col("expected_delivery"))
+    undelivered = (
+        purchase_orders.where(F.col("actual_delivery_date").isNull())
+        .join(delivered.distinct(), "po_id", "left_anti")
+        .withColumn("days_overdue", overdue)
+    )
+    counts = undelivered.groupBy(F.col("supplier_id").alias("_supplier")).agg(
+        F.count_distinct("po_id").alias("supplier_open_orders"),
+        F.count_distinct(F.when(F.col("days_overdue") > 0, F.col("po_id"))).alias(
+            "supplier_overdue_orders"
+        ),
+    )
+    names = suppliers.select("supplier_id", "supplier_name")
+    return (
+        undelivered.distinct()
+        .join(counts, F.col("supplier_id").eqNullSafe(F.col("_supplier")))
+        .join(names, "supplier_id", "left")
+        .select(
+            "po_id",
+            "supplier_id",
+            "supplier_name",
+            "order_date",
+            "expected_delivery",
+            F.col("status").alias("po_status"),
+            "days_overdue",
+            "supplier_open_orders",
+            "supplier_overdue_orders",
+        )
+    )
+
+
 def purchase_order_detail(
     purchase_orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -300,3 +355,23 @@ SELECT po_id, rank, po_item_id, product_id, order_quantity FROM (
     FROM (SELECT DISTINCT po_item_id, po_id, product_id, order_quantity
           FROM purchase_order_items WHERE po_id IS NOT NULL)
 ) WHERE rank <= 5"""
+OPEN_PURCHASE_ORDERS_SQL = """
+WITH undelivered AS (
+    SELECT DISTINCT *, datediff('day', expected_delivery, DATE '2025-01-01') AS days_overdue
+    FROM purchase_orders o
+    WHERE NOT EXISTS (
+        SELECT 1 FROM purchase_orders d
+        WHERE d.po_id = o.po_id AND d.actual_delivery_date IS NOT NULL
+    )
+),
+counts AS (
+    SELECT supplier_id, count(DISTINCT po_id) AS open_orders,
+           count(DISTINCT CASE WHEN days_overdue > 0 THEN po_id END) AS overdue_orders
+    FROM undelivered GROUP BY supplier_id
+)
+SELECT u.po_id, u.supplier_id, s.supplier_name, u.order_date, u.expected_delivery,
+       u.status AS po_status, CAST(u.days_overdue AS INT) AS days_overdue,
+       c.open_orders AS supplier_open_orders, c.overdue_orders AS supplier_overdue_orders
+FROM undelivered u
+JOIN counts c ON u.supplier_id IS NOT DISTINCT FROM c.supplier_id
+LEFT JOIN suppliers s ON u.supplier_id = s.supplier_id"""

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.scalars import attach_row
+from threadline.storage import materialize
 
 _PO_COLUMNS = [
     "po_id",
@@ -130,27 +131,33 @@ def score_suppliers(
 ) -> DataFrame:
     """Weighted supplier score in [0, 1], higher is better, relative to this run's suppliers.
 
-    Evaluation fails when no supplier has both a delivered order and a line:
-    a one-row count of the metrics feeds a branch that raises only when the
-    count is zero, so the check costs no separate pass over the inputs.
+    The metrics (one row per supplier) are computed once and checkpointed, since
+    both the bounds and the scores read them.  Raises ``ValueError`` when no
+    supplier has both a delivered order and a line.
     """
-    metrics = supplier_metrics(
-        avg_delivery_delay(delivery_delays(purchase_orders)),
-        avg_unit_cost(supplier_line_costs(order_items, purchase_orders)),
-    )
-    scores = weighted_score(scaled_supplier_metrics(metrics), as_of, weights)
-    failure = (
-        metrics.agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") == 0)
-        .select(
-            F.lit(None).cast("long").alias("supplier_id"),
-            F.raise_error(F.lit("no supplier has both delivery and cost metrics"))
-            .cast("double")
-            .alias("supplier_score"),
-            F.lit(as_of).cast("date").alias("score_date"),
+    metrics = materialize(
+        supplier_metrics(
+            avg_delivery_delay(delivery_delays(purchase_orders)),
+            avg_unit_cost(supplier_line_costs(order_items, purchase_orders)),
         )
     )
-    return scores.unionByName(failure)
+    if metrics.isEmpty():
+        raise ValueError("no supplier has both delivery and cost metrics")
+    return weighted_score(scaled_supplier_metrics(metrics), as_of, weights)
+
+
+def score_history(scores: DataFrame) -> DataFrame:
+    """Each supplier's score per run date, with the score before it and the change.
+
+    A date that was scored again counts once, with its largest score.
+    """
+    per_date = scores.groupBy("supplier_id", "score_date").agg(
+        F.max("supplier_score").alias("supplier_score")
+    )
+    runs = Window.partitionBy("supplier_id").orderBy("score_date")
+    return per_date.withColumn("previous_score", F.lag("supplier_score").over(runs)).withColumn(
+        "score_change", F.round(F.col("supplier_score") - F.col("previous_score"), 6)
+    )
 
 
 def supplier_delay_quantiles_approx(delays: DataFrame, accuracy: int = 10000) -> DataFrame:

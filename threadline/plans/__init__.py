@@ -7,7 +7,16 @@ one under the session's checkpoint directory.
 """
 
 import datetime as dt
+import os
 
-# Run date of the ERP extract: orders run through 2024, questions are asked in
-# January 2025, so jobs over it are dated the first day of 2025.
-EXTRACT_RUN_DATE = dt.date(2025, 1, 1)
+RUN_DATE_VARIABLE = "THREADLINE_RUN_DATE"
+
+
+def run_date() -> dt.date:
+    """The date of jobs called without one: today.
+
+    To replay a past day, set the environment variable ``THREADLINE_RUN_DATE``
+    (``YYYY-MM-DD``) where the job is started, or pass ``as_of``.
+    """
+    day = os.environ.get(RUN_DATE_VARIABLE)
+    return dt.date.fromisoformat(day) if day else dt.date.today()

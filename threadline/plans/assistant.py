@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadline.operators import questions as qa
 from threadline.operators import replenishment as rp
 from threadline.operators import reports as rep
-from threadline.plans import EXTRACT_RUN_DATE
+from threadline.plans import run_date
 from threadline.plans.replenishing import recommend_reorders
 from threadline.storage import job_folder, materialize
 from threadline.sources.sinks import overwrite_table, read_table
@@ -40,8 +40,9 @@ def extract_order_ids_first_number(spark: SparkSession, root: str) -> DataFrame:
     return qa.extract_order_ids(classify_questions(spark, root), first_number=True)
 
 
-def reorder_status(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+def reorder_status(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Recommendations of the run with product names (recommendations of unknown products drop)."""
+    as_of = as_of or run_date()
     recs = recommend_reorders(spark, root, as_of)
     return rp.reorder_status(recs, ErpSource(spark, root).products)
 
@@ -62,27 +63,30 @@ def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return qa.answer_with_text(questions, *_results(spark, root, as_of))
 
 
-def answer_questions(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+def answer_questions(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Outcome, row count and up to five sample rows per question."""
+    as_of = as_of or run_date()
     questions = ErpSource(spark, root).questions
     return qa.answer_questions(questions, *_results(spark, root, as_of))
 
 
 def build_prompts(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE, model: str = DEFAULT_MODEL
+    spark: SparkSession, root: str, as_of: dt.date | None = None, model: str = DEFAULT_MODEL
 ) -> DataFrame:
     """One generation request per answered question."""
+    as_of = as_of or run_date()
     return qa.build_prompts(_answers(spark, root, as_of), model)
 
 
 def run_question_answering(
-    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
     """Answers the whole question table and saves the answers stamped ``as_of``.
 
     Each intent's result is computed once however many questions ask for it.
     Returns the answers as written.
     """
+    as_of = as_of or run_date()
     folder = job_folder(spark, "question-answering", target)
     answers = answer_questions(spark, root, as_of).withColumn(
         "answer_date", F.lit(as_of).cast("date")
@@ -98,18 +102,20 @@ def run_question_explanations(
     root: str,
     generate: qa.Generator,
     target: str | None = None,
-    as_of: dt.date = EXTRACT_RUN_DATE,
+    as_of: dt.date | None = None,
     model: str = DEFAULT_MODEL,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Builds prompts for answered questions, calls ``generate`` once per distinct request,
-    and saves each question's explanation or error message.
+    and saves each question's explanation or error message.  Calls run in ``n_tasks`` tasks.
 
     Returns question_id, kind ('ok', 'transport_error' or 'missing_response')
     and text: the explanation, or a message describing the failure.
     """
+    as_of = as_of or run_date()
     folder = job_folder(spark, "question-explanations", target)
     prompts = materialize(build_prompts(spark, root, as_of, model))
-    replies = materialize(qa.explain_answers(prompts, generate))
+    replies = materialize(qa.explain_answers(prompts, generate, n_tasks))
     sorted_replies = qa.collect_explanations(replies).join(
         replies.select("question_id", "body"), "question_id"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadline.operators import forecast as fc
 from threadline.operators import sales
-from threadline.plans import EXTRACT_RUN_DATE
+from threadline.plans import run_date
 from threadline.storage import job_folder, materialize
 from threadline.schemas import result_schema
 from threadline.sources.sinks import append_table, read_table
@@ -53,9 +53,10 @@ def fit_demand_trends(spark: SparkSession, root: str, min_months: int = 3) -> Da
 
 
 def forecast_demand(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE, min_months: int = 3
+    spark: SparkSession, root: str, as_of: dt.date | None = None, min_months: int = 3
 ) -> DataFrame:
     """Rounded one-step demand forecast per product, stamped ``as_of``."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     return fc.forecast_demand(src.sales_order_items, src.sales_orders, as_of, min_months)
 
@@ -83,7 +84,7 @@ def run_demand_forecast(
     spark: SparkSession,
     root: str,
     target: str | None = None,
-    as_of: dt.date = EXTRACT_RUN_DATE,
+    as_of: dt.date | None = None,
     min_months: int = 3,
 ) -> DataFrame:
     """Nightly job: appends this run's forecasts, stamped ``as_of``, to ``demand_forecast``.
@@ -91,6 +92,7 @@ def run_demand_forecast(
     Earlier runs' rows are never rewritten.  When no product qualifies nothing
     is written.  Returns the rows of this run.
     """
+    as_of = as_of or run_date()
     folder = job_folder(spark, "demand-forecast", target)
     rows = materialize(forecast_demand(spark, root, as_of, min_months))
     if not rows.isEmpty():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadline.operators import checks
-from threadline.plans import EXTRACT_RUN_DATE
+from threadline.plans import run_date
 from threadline.storage import job_folder, materialize
 from threadline.schemas import (
     ERP_TABLES,
@@ -56,11 +56,12 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_erp_integrity(
-    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
     """Runs all three checks once, saves the detailed findings under the run date
     ``as_of`` (``integrity_findings/audit_date=...``), and returns one summary row per
     (check, table_name, column_name)."""
+    as_of = as_of or run_date()
     folder = job_folder(spark, "integrity-audit", target)
     tables = _tables(spark, root)
     plans = [checks.check_primary_keys, checks.check_foreign_keys, checks.check_types]

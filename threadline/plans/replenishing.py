@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators import replenishment as rp
-from threadline.plans import EXTRACT_RUN_DATE
-from threadline.plans.forecasting import forecast_demand
+from threadline.plans import run_date
+from threadline.plans.forecasting import forecast_demand, read_forecast_log
 from threadline.storage import job_folder, materialize
 from threadline.schemas import raw_schema, result_schema
 from threadline.sources.sinks import append_table, read_table, table_exists
@@ -20,36 +20,41 @@ def _forecast(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return forecast_demand(spark, root, as_of)
 
 
-def stock_vs_forecast(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+def stock_vs_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Every stock row beside its product's forecast for the run."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     return rp.stock_vs_forecast(src.inventory, _forecast(spark, root, as_of))
 
 
-def stock_targets(spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE) -> DataFrame:
+def stock_targets(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Stock rows with safety stock and required stock."""
+    as_of = as_of or run_date()
     return rp.stock_targets(stock_vs_forecast(spark, root, as_of))
 
 
 def reorder_quantities(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Stock rows with the quantity needed to reach required stock."""
+    as_of = as_of or run_date()
     return rp.reorder_quantities(stock_targets(spark, root, as_of))
 
 
 def recommend_reorders(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Warehouse rows short of demand plus safety stock, stamped ``as_of``."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     return rp.recommend_reorders(src.inventory, _forecast(spark, root, as_of), as_of)
 
 
 def recommend_reorders_pooled(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Products short of demand plus safety stock with warehouses pooled."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     return rp.recommend_reorders_pooled(src.inventory, _forecast(spark, root, as_of), as_of)
 
@@ -60,18 +65,20 @@ def default_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def draft_order_header(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """The purchase-order header a run with recommendations would create."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     recs = recommend_reorders(spark, root, as_of)
     return rp.draft_order_header(recs, src.suppliers, src.purchase_orders, as_of)
 
 
 def draft_order_lines(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """The purchase-order lines a run would create, one per recommendation."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     recs = materialize(recommend_reorders(spark, root, as_of))
     header = rp.draft_order_header(recs, src.suppliers, src.purchase_orders, as_of)
@@ -110,9 +117,13 @@ def run_replenishment(
     spark: SparkSession,
     root: str,
     target: str | None = None,
-    as_of: dt.date = EXTRACT_RUN_DATE,
+    as_of: dt.date | None = None,
+    forecast_folder: str | None = None,
 ) -> DataFrame:
-    """Forecast, recommend, draft one purchase order, then save all three.
+    """Recommend reorders, draft one purchase order for them, then save both.
+
+    With ``forecast_folder`` the newest saved forecast of each product is used,
+    as ``run_demand_forecast`` left it there, instead of a new one.
 
     All three outputs are computed and validated before the first write; with
     no supplier the job fails before writing; with no shortfall it writes
@@ -120,9 +131,15 @@ def run_replenishment(
     earlier runs into ``target``, so a rerun drafts a further order.  Returns
     the written order lines.
     """
+    as_of = as_of or run_date()
     folder = job_folder(spark, "replenishment", target)
     src = ErpSource(spark, root)
-    recs = materialize(recommend_reorders(spark, root, as_of))
+    if forecast_folder:
+        log = read_forecast_log(spark, forecast_folder)
+        found = rp.recommend_reorders_from_log(src.inventory, log, as_of, latest_only=True)
+    else:
+        found = recommend_reorders(spark, root, as_of)
+    recs = materialize(found)
     lines_schema = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
     if recs.isEmpty():
         return spark.createDataFrame([], lines_schema)
@@ -140,3 +157,10 @@ def run_replenishment(
     append_table(header, folder, "purchase_orders", raw_schema("purchase_orders"))
     append_table(lines, folder, "purchase_order_items", raw_schema("purchase_order_items"))
     return lines
+
+
+def saved_reorder_status(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Every recommendation that ``run_replenishment`` saved in ``folder``, with product names."""
+    schema = result_schema("reorder_recommendations")
+    saved = read_table(spark, folder, "reorder_recommendations", schema)
+    return rp.reorder_status(saved, ErpSource(spark, root).products)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators import reports as rep
+from threadline.plans import run_date
 from threadline.storage import job_folder
 from threadline.sources.csv_io import export_csv, load_csv
 from threadline.sources.tables import ErpSource
@@ -99,3 +102,11 @@ def run_invoice_drafting(
     path = f"{folder}/invoice_drafts"
     export_csv(draft_invoices(spark, root, lag_days), path)
     return load_csv(spark, path, INVOICE_DRAFT_SCHEMA)
+
+
+def open_purchase_orders(
+    spark: SparkSession, root: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """Orders still to be delivered on the run date, for chasing their suppliers."""
+    src = ErpSource(spark, root)
+    return rep.open_purchase_orders(src.purchase_orders, src.suppliers, as_of or run_date())

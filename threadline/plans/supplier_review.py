@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from threadline.operators import scoring as sc
-from threadline.plans import EXTRACT_RUN_DATE
+from threadline.plans import run_date
 from threadline.storage import job_folder, materialize
 from threadline.schemas import result_schema
-from threadline.sources.sinks import append_table
+from threadline.sources.sinks import append_table, read_table
 from threadline.sources.tables import ErpSource
 
 
@@ -46,9 +46,10 @@ def scaled_supplier_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_suppliers(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Weighted supplier score in [0, 1], stamped ``as_of``."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     return sc.score_suppliers(src.purchase_orders, src.purchase_order_items, as_of)
 
@@ -59,9 +60,10 @@ def supplier_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
 
 
 def supplier_scorecard(
-    spark: SparkSession, root: str, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Every supplier's master data beside its metrics and score."""
+    as_of = as_of or run_date()
     src = ErpSource(spark, root)
     delay = materialize(avg_delivery_delay(spark, root))
     cost = materialize(avg_unit_cost(spark, root))
@@ -74,16 +76,20 @@ def run_supplier_scoring(
     spark: SparkSession,
     root: str,
     target: str | None = None,
-    as_of: dt.date = EXTRACT_RUN_DATE,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Scores suppliers and appends the scores, stamped ``as_of``, to ``supplier_scores``.
 
     Fails without writing when no supplier has both metrics.
     """
+    as_of = as_of or run_date()
     folder = job_folder(spark, "supplier-scoring", target)
-    metrics = materialize(supplier_metrics(spark, root))
-    if metrics.isEmpty():
-        raise ValueError("no supplier has both delivery and cost metrics")
-    scores = materialize(sc.weighted_score(sc.scaled_supplier_metrics(metrics), as_of))
+    scores = materialize(score_suppliers(spark, root, as_of))
     append_table(scores, folder, "supplier_scores", result_schema("supplier_scores"))
     return scores
+
+
+def supplier_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all runs that ``run_supplier_scoring`` saved in ``folder``, with their changes."""
+    scores = read_table(spark, folder, "supplier_scores", result_schema("supplier_scores"))
+    return sc.score_history(scores)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadline.operators import questions as qa
 from threadline.operators.questions import EXTRACT_ORDER_IDS_SQL
 from threadline.operators import reports as rep
-from threadline.plans import EXTRACT_RUN_DATE
+from threadline.plans import run_date
 from threadline.plans.assistant import reorder_status
 from threadline.storage import job_folder
 from threadline.sources.sinks import read_table
@@ -64,7 +64,7 @@ def answer_stream(
     source: ErpSource,
     root: str,
     target: str,
-    as_of: dt.date = EXTRACT_RUN_DATE,
+    as_of: dt.date | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answers arriving questions against the run's lookups; appends to ``target/answers``.
@@ -73,6 +73,7 @@ def answer_stream(
     lookup, partitioned once on ``po_id`` and persisted, so only the batch's
     questions are shuffled; the batch's answers are written as one part.
     """
+    as_of = as_of or run_date()
     shared, per_order = prepare_answer_lookups(spark, source, root, target, as_of)
     per_order = partitioned_static(per_order, "po_id")
     try:
@@ -95,9 +96,10 @@ def stream_classify_questions(spark: SparkSession, root: str, target: str | None
 
 
 def stream_answer_questions(
-    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = EXTRACT_RUN_DATE
+    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date | None = None
 ):
     """Streaming answers to the folder's questions against the run's lookups."""
+    as_of = as_of or run_date()
     return answer_stream(
         spark, ErpSource(spark, root), root, job_folder(spark, "question-stream", target), as_of
     )
