@@ -169,4 +169,5 @@ def test_score_history_counts_a_rerun_once(spark, scratch_dir):
     assert len(history) == 2 * len(suppliers)
     for r in history:
         first = r.score_date == D(2025, 1, 1)
-        assert (r.previous_score, r.score_change) == ((None, None) if first else (r.supplier_score, 0.0))
+        assert r.previous_score == (None if first else r.supplier_score)
+        assert r.score_change == (None if r.previous_score is None else 0.0)
