@@ -101,9 +101,23 @@ def test_passages_of_odd_tables(spark):
 def test_boilerplate_is_judged_by_site(spark):
     rows = [(i, f"Menu \nown {i}\n\nMenu", None, "a", 0) for i in range(6)]
     rows += [(i, f"own {i}\n menu", None, "a", 0) for i in range(6, 30)]
-    rows += [(i, "Menu\nx", None, None, 0) for i in range(30, 36)] + [(40, None, None, "a", 0), (41, "Menu", None, "b", 0)]
+    rows += [(i, f"Menu\nx{i}", None, None, 0) for i in range(30, 36)] + [(40, None, None, "a", 0), (41, "Menu", None, "b", 0)]
     pages = frame(spark, rows)
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in drop_boilerplate(pages, "source", 0.5, 5).collect()}
     assert found[0] == ("Menu \nown 0\n\nMenu", 4, 0) and found[7] == ("own 7", 2, 1)
-    assert found[30] == ("", 2, 2) and found[40] == (None, 0, 0) and found[41] == ("Menu", 1, 0)
+    assert found[30] == ("x30", 2, 1) and found[40] == (None, 0, 0) and found[41] == ("Menu", 1, 0)
     assert drop_boilerplate(frame(spark, [])).count() == 0
+
+
+def test_copied_pages_are_not_boilerplate(spark):
+    text = "\n".join(" ".join(f"w{i}x{k}" for k in range(12)) for i in range(20))
+    rows = [(i, f"Menu\nown {i}", None, "a", 0) for i in range(30)]
+    rows += [(i, text, None, source, 0) for i, source in zip(range(100, 140), "ab" * 20)]
+    near = [text.replace("w", "v").replace(f"v{i % 20}x5", f"new{i}") for i in range(40)]
+    rows += [(200 + i, x, None, "a", 0) for i, x in enumerate(near)]
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate(frame(spark, rows)).collect()}
+    assert all(found[i] == f"own {i}" for i in range(30))
+    assert all(found[i] == text for i in range(100, 140))
+    left = [found[200 + i] for i in range(40)]
+    assert {x for t in near for x in t.split("\n")} == {x for t in left for x in t.split("\n")}
+    assert sum(len(x) > 0.8 * len(near[0]) for x in left) == 1
