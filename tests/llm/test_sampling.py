@@ -112,6 +112,22 @@ def test_prose_is_kept_and_noise_is_not(spark):
     assert judge_quality(empty, language_references(empty)).count() == 0
 
 
+def test_each_language_is_compared_with_itself(spark):
+    import random
+
+    rng = random.Random(1)
+    prose = lambda letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(200)) + "."
+    latin, cyrillic = "aeiolnrtsc", "аеиолнртск"
+    rows = [(i, prose(latin), "it", "a", 0) for i in range(40)]
+    rows += [(i, prose(cyrillic), "ru", "a", 0) for i in range(100, 140)]
+    rows += [(200, prose(cyrillic), None, "a", 0), (201, prose(cyrillic), "bg", "a", 0)]
+    rows += [(300, prose("#%&123"), "it", "a", 0)]  # made-up noise
+    df = frame(spark, rows)
+    found = {r["doc_id"]: r for r in judge_quality(df, language_references(df)).collect()}
+    assert [i for i, r in found.items() if not r["kept"]] == [300]
+    assert {i for i, r in found.items() if r["class_distance"] is None} == {200, 201}
+
+
 def test_divergence_runs_from_0_to_1():
     one, other = np.array([[1, 1, 0], [1, 0, 0], [0, 0, 0]]), np.array([[2, 2, 0], [0, 5, 5], [1, 0, 0]])
     assert divergence(one, other) == pytest.approx([0, 1, 0])

@@ -2,8 +2,9 @@
 
 Two histograms describe a text: its characters by class, and its words by the commonest words of
 its language.  Both are compared with the language's own, taken over the whole corpus, by
-Jensen-Shannon distance.  Short texts have ragged histograms, so each comparison asks for a
-least length.  A few plain rules on length and repetition come first.
+Jensen-Shannon distance.  Every language named in the corpus has a reference of its own, since
+scripts differ too much to share one.  Short texts have ragged histograms, so each comparison asks
+for a least length.  A few plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql.types import StructType
 
 from threadline.llm.text_arrays import slices, text_bytes, window_hashes, word_hashes, words_of
 
-#: The commonest words of each language that has a reference of its own.
+#: The commonest words of some languages; texts in others are searched for all of them.
 COMMON_WORDS = {
     "en": "the of and to a in is that it for was on are as with be at by this from or not",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se",
     "es": "de la que el en y a los del se las por un para con no una su al lo como más",
 }
-LANGUAGES = [*COMMON_WORDS, "other"]
 #: Classes of bytes: white space, lower-case and upper-case letters, digits, the usual punctuation
 #: of prose, other ASCII marks, and bytes of characters beyond ASCII.
 CLASSES, MARKS = 7, 5
@@ -33,6 +33,8 @@ PROSE_SPAN = 50
 SYMBOLS = b"#*$%&|<>"
 #: Words and bytes from which the two comparisons are made.
 LEAST_WORDS, LEAST_BYTES = 100, 600
+#: Bytes of prose from which a language's histograms serve as a reference: fifty short texts.
+LEAST_REFERENCE_BYTES = 50 * LEAST_BYTES
 #: Distances (0 for equal histograms, 1 for disjoint ones) above which a text is rejected.
 MOST_WORD_DISTANCE, MOST_CLASS_DISTANCE = 0.27, 0.18
 SPAN = 5
@@ -51,7 +53,7 @@ _BINS = CLASSES + 1 + max(map(len, _COMMON))
 
 
 def _language(column: pa.Array) -> np.ndarray:
-    """The number of each row's language in ``LANGUAGES``; null and unknown ones are the last."""
+    """The number of each row's list of common words; null and other languages have the last."""
     number = {name: i for i, name in enumerate(COMMON_WORDS)}
     return np.array([number.get(x, len(number)) for x in column.to_pylist()], np.int64)
 
@@ -82,28 +84,31 @@ def divergence(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((parts[0] + parts[1]) / 2, 0, 1))
 
 
-def language_references(documents: DataFrame) -> np.ndarray:
-    """The histogram of each of ``LANGUAGES`` over the prose in ``documents``: a handful of rows.
+def language_references(documents: DataFrame) -> dict[str, np.ndarray]:
+    """The histogram of each value of ``lang`` over the prose in ``documents``.
 
-    Texts with more than one mark unusual in prose in ``PROSE_SPAN`` bytes don't count.
+    Texts with more than one mark unusual in prose in ``PROSE_SPAN`` bytes don't count.  Languages
+    with less than ``LEAST_REFERENCE_BYTES`` of prose are left out.
     """
+    bins = [f"n{i}" for i in range(_BINS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(LANGUAGES), _BINS), np.int64)
         for batch in slices(batches, "text"):
-            languages = _language(batch.column("lang"))
-            found = histograms(batch.column("text"), languages)
+            found = histograms(batch.column("text"), _language(batch.column("lang")))
             prose = found[:, MARKS] * PROSE_SPAN <= found[:, :CLASSES].sum(axis=1)
-            np.add.at(total, languages[prose], found[prose])
-        language, place = np.indices(total.shape)
-        columns = [pa.array(x.reshape(-1)) for x in (language, place, total)]
-        yield pa.RecordBatch.from_arrays(columns, ["language", "place", "n"])
-
-    counts = documents.select("lang", "text").mapInArrow(count, "language long, place long, n long")
-    out = np.zeros((len(LANGUAGES), _BINS), np.int64)
-    for language, place, n in counts.groupBy("language", "place").agg(F.sum("n")).collect():
-        out[language, place] = n
-    return out
+            names, row = np.unique(
+                np.array([x or "" for x in batch.column("lang").to_pylist()], object), return_inverse=True
+            )
+            total = np.zeros((len(names), _BINS), np.int64)
+            np.add.at(total, row[prose], found[prose])
+            columns = [pa.array(names, pa.string()), *map(pa.array, total.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", *bins])
+
+    named = documents.select("lang", "text").where("lang != ''")
+    counts = named.mapInArrow(count, ", ".join(["lang string", *(f"{x} long" for x in bins)]))
+    sums = counts.groupBy("lang").agg(*(F.sum(x).alias(x) for x in bins))
+    enough = sums.where(f"{' + '.join(bins[:CLASSES])} >= {LEAST_REFERENCE_BYTES}")
+    return {row[0]: np.array(row[1:], np.int64) for row in enough.collect()}
 
 
 def base_counts(text: pa.Array) -> dict[str, np.ndarray]:
@@ -153,13 +158,13 @@ def _repeats(hashes: np.ndarray, owner: np.ndarray, first_too: bool) -> np.ndarr
     return np.flatnonzero(found)
 
 
-def judge_quality(documents: DataFrame, references: np.ndarray) -> DataFrame:
+def judge_quality(documents: DataFrame, references: dict[str, np.ndarray]) -> DataFrame:
     """Adds counts, distances and ``kept`` to ``documents`` (``text``, ``lang`` and any others).
 
     ``base_failed`` marks texts of fewer than ten words or with more than a fifth of their words in
     repeated runs of five.  ``class_distance`` and ``word_distance`` compare with the language's
-    reference and are null for texts that are too short for it.  A null text has no words and
-    fails; a null or unknown language is compared with all such documents.
+    reference and are null for texts that are too short for it, and where the language is null or
+    has no reference.  A null text has no words and fails.
     """
     added = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -168,16 +173,21 @@ def judge_quality(documents: DataFrame, references: np.ndarray) -> DataFrame:
     names = [x.split()[0] for x in added.split(",")]
     documents = documents.drop(*names)
 
+    nothing = np.zeros(_BINS, np.int64)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             languages = _language(batch.column("lang"))
             counts = base_counts(batch.column("text"))
-            found, usual = histograms(batch.column("text"), languages), references[languages]
+            found = histograms(batch.column("text"), languages)
+            own = [references.get(x) for x in batch.column("lang").to_pylist()]
+            alone = np.array([x is None for x in own], bool)
+            usual = np.array([nothing if x is None else x for x in own]).reshape(-1, _BINS)
             failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
             classes = divergence(found[:, :CLASSES], usual[:, :CLASSES])
             words = divergence(found[:, CLASSES:], usual[:, CLASSES:])
-            classes[found[:, :CLASSES].sum(axis=1) < LEAST_BYTES] = np.nan
-            words[counts["n_words"] < LEAST_WORDS] = np.nan
+            classes[(found[:, :CLASSES].sum(axis=1) < LEAST_BYTES) | alone] = np.nan
+            words[(counts["n_words"] < LEAST_WORDS) | alone] = np.nan
             kept = ~failed & ~(classes > MOST_CLASS_DISTANCE) & ~(words > MOST_WORD_DISTANCE)
             columns = [*(pa.array(x, pa.int64()) for x in counts.values()), pa.array(failed)]
             columns += [pa.array(x, from_pandas=True) for x in (classes, words)]
