@@ -122,9 +122,10 @@ def test_each_language_is_compared_with_itself(spark):
     rows += [(i, prose(cyrillic), "ru", "a", 0) for i in range(100, 140)]
     rows += [(200, prose(cyrillic), None, "a", 0), (201, prose(cyrillic), "bg", "a", 0)]
     rows += [(300, prose("#%&123"), "it", "a", 0)]  # made-up noise
+    rows += [(301, prose("#%&123")[:400], "it", "a", 0), (302, prose(latin)[:400], "it", "a", 0)]
     df = frame(spark, rows)
     found = {r["doc_id"]: r for r in judge_quality(df, language_references(df)).collect()}
-    assert [i for i, r in found.items() if not r["kept"]] == [300]
+    assert {i for i, r in found.items() if not r["kept"]} == {300, 301}
     assert {i for i, r in found.items() if r["class_distance"] is None} == {200, 201}
 
 

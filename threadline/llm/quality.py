@@ -4,7 +4,7 @@ Two histograms describe a text: its characters by class, and its words by the co
 its language.  Both are compared with the language's own, taken over the whole corpus, by
 Jensen-Shannon distance.  Every language named in the corpus has a reference of its own, since
 scripts differ too much to share one.  Short texts have ragged histograms, so each comparison asks
-for a least length.  A few plain rules on length and repetition come first.
+for a least length, and that of characters allows short texts a larger distance.  A few plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ CLASSES, MARKS = 7, 5
 PROSE_SPAN = 50
 SYMBOLS = b"#*$%&|<>"
 #: Words and bytes from which the two comparisons are made.
-LEAST_WORDS, LEAST_BYTES = 100, 600
+LEAST_WORDS, LEAST_BYTES = 100, 200
+#: Bytes below which the limit on the distance by class widens.
+FULL_BYTES = 600
 #: Bytes of prose from which a language's histograms serve as a reference: fifty short texts.
-LEAST_REFERENCE_BYTES = 50 * LEAST_BYTES
+LEAST_REFERENCE_BYTES = 50 * FULL_BYTES
 #: Distances (0 for equal histograms, 1 for disjoint ones) above which a text is rejected.
 MOST_WORD_DISTANCE, MOST_CLASS_DISTANCE = 0.27, 0.18
 SPAN = 5
@@ -84,6 +86,11 @@ def divergence(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((parts[0] + parts[1]) / 2, 0, 1))
 
 
+def most_class_distance(size: np.ndarray) -> np.ndarray:
+    """The distance by class above which texts of ``size`` bytes are rejected."""
+    return MOST_CLASS_DISTANCE * (FULL_BYTES / np.clip(size, LEAST_BYTES, FULL_BYTES)) ** 0.25
+
+
 def language_references(documents: DataFrame) -> dict[str, np.ndarray]:
     """The histogram of each value of ``lang`` over the prose in ``documents``.
 
@@ -186,9 +193,10 @@ def judge_quality(documents: DataFrame, references: dict[str, np.ndarray]) -> Da
             failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
             classes = divergence(found[:, :CLASSES], usual[:, :CLASSES])
             words = divergence(found[:, CLASSES:], usual[:, CLASSES:])
-            classes[(found[:, :CLASSES].sum(axis=1) < LEAST_BYTES) | alone] = np.nan
+            size = found[:, :CLASSES].sum(axis=1)
+            classes[(size < LEAST_BYTES) | alone] = np.nan
             words[(counts["n_words"] < LEAST_WORDS) | alone] = np.nan
-            kept = ~failed & ~(classes > MOST_CLASS_DISTANCE) & ~(words > MOST_WORD_DISTANCE)
+            kept = ~failed & ~(classes > most_class_distance(size)) & ~(words > MOST_WORD_DISTANCE)
             columns = [*(pa.array(x, pa.int64()) for x in counts.values()), pa.array(failed)]
             columns += [pa.array(x, from_pandas=True) for x in (classes, words)]
             yield pa.RecordBatch.from_arrays(
