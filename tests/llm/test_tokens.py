@@ -18,7 +18,6 @@ from threadline.llm.tokens import Encoder, tokenizer_file
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -34,9 +33,12 @@ def test_parts_give_the_ids_of_whole_texts(encoder, plain, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain(t) for t in texts]
 
 
-def test_special_strings_are_ordinary_text(encoder, plain):
-    ids, _ = encoder.encode(pa.array(["a <|endoftext|> b"]))
-    assert ids.tolist() == plain("a <|endoftext|> b") and 50256 not in ids
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", "a", " ", "\n", ".", "<"]), max_size=6).map("".join), max_size=4))
+def test_special_strings_get_their_own_ids(encoder, plain, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain(t) for t in texts]
+    assert encoder.encode(pa.array(["a <|endoftext|> b"]))[0].tolist().count(50256) == 1
 
 
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=50))

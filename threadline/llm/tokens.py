@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -33,14 +34,15 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 class Encoder:
-    """Encodes columns of text; strings of special tokens count as ordinary text."""
+    """Encodes columns of text; a special token's string gets that token's id."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [x.content.encode() for x in added]
         self._forget()
 
     def _forget(self) -> None:
@@ -64,7 +66,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it; null is empty."""
         data, offsets = text_bytes(column)
-        edges = part_edges(data, offsets)
+        edges = part_edges(data, offsets, self.whole)
         if len(edges) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         parts = pa.LargeBinaryArray.from_buffers(
@@ -101,9 +103,11 @@ class Encoder:
         return out, offsets
 
 
-def part_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def part_edges(data: np.ndarray, offsets: np.ndarray, whole: Iterable[bytes] = ()) -> np.ndarray:
     """Where texts may be cut: at their ends, and before white space or a mark after a character.
 
+    No cut is made inside the strings in ``whole``.
+
     White space outside ASCII joins the white space after it, so no cut is made after characters
     that could be such (those of two bytes from C2, and those of three bytes from E1 to E3).
     """
@@ -114,6 +118,12 @@ def part_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[1:-1] = space[1:] & ~space[:-1] | _POINT[data[1:]] & _LETTER[data[:-1]]
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3) | (data[2:-1] < 0x80)
+    text = data.tobytes()
+    for token in whole:
+        at = text.find(token)
+        while at >= 0:
+            cut[at + 1 : at + len(token)] = False
+            at = text.find(token, at + 1)
     cut[offsets] = True
     return np.flatnonzero(cut)
 
