@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from texts import corpus, frame
+from threadline.llm import queries
 from threadline.llm.packing import best_fit, pack_documents
 from threadline.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
 from threadline.llm.token_rollups import change_totals, commit_batch, token_totals
@@ -115,6 +116,24 @@ def test_rollups_follow_inserts_deletes_revisions_and_replays(spark, scratch_dir
     assert found == {("a", "en", "v1", 2, tokens), (None, None, "v1", 1, 0)}
 
 
+def test_totals_after_a_history_are_those_of_the_table(spark, scratch_dir, plain, monkeypatch):
+    rows, batches = corpus(12), []
+    frame(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+
+    def commit(store, batch, totals):
+        batches.append((batch, totals.where("documents < 0 or tokens < 0").count()))
+        commit_batch(store, batch, totals)
+
+    monkeypatch.setattr(queries, "commit_batch", commit)
+    expected = {}
+    for _, text, lang, source, _ in rows:
+        n, tokens = expected.get((source, lang), (0, 0))
+        expected[source, lang] = (n + 1, tokens + len(plain(text)))
+    found = queries.count_tokens(spark, scratch_dir).collect()
+    assert {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in found} == expected
+    assert len(batches) > len({b for b, _ in batches}) > 1 and any(n for _, n in batches)
+
+
 def test_an_attempt_cut_short_does_not_count(spark, scratch_dir):
     store = f"{scratch_dir}/deltas"
     totals = spark.createDataFrame([("a", "en", "v1", 1, 5)], "source string, lang string, tokenizer string, documents long, tokens long")

@@ -66,10 +66,26 @@ def write_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals by source, language and tokenizer once all documents have joined the corpus."""
-    joined = _table(spark, root, "documents").withColumn("sign", F.lit(1))
+    """Token totals by source, language and tokenizer after a history of changes.
+
+    All documents join the corpus, a tenth of them as drafts of half the length.  Then the drafts are
+    revised and another tenth leaves, in a batch that is committed twice; at last those that left
+    join again.
+    """
+    documents = _table(spark, root, "documents").withColumn("part", F.expr("pmod(xxhash64(doc_id), 10)"))
+    drafts = documents.where("part = 0").withColumn("text", F.expr("left(text, length(text) div 2)"))
+    leaving = documents.where("part = 1")
+    joins, leaves = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
+    revised = drafts.union(leaving).select("*", leaves).union(documents.where("part = 0").select("*", joins))
+    batches = [
+        ("arrivals", documents.where("part != 0").union(drafts).select("*", joins)),
+        ("revisions", revised),
+        ("revisions", revised),
+        ("returns", leaving.select("*", joins)),
+    ]
     store = f"{job_folder(spark, 'token-rollups')}/deltas"
-    commit_batch(store, "documents", change_totals(joined, tokenizer_file(), "byte_bpe_50k"))
+    for batch, changes in batches:
+        commit_batch(store, batch, change_totals(changes, tokenizer_file(), "byte_bpe_50k"))
     return token_totals(spark, store)
 
 
