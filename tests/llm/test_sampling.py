@@ -154,3 +154,15 @@ def test_nearest_vectors_are_those_of_all_pairs(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<float>")
     assert nearest_vectors(few, "vec_id % 50 = 0").count() == 2
     assert nearest_vectors(df.limit(0), "vec_id % 50 = 0").count() == 0
+
+
+def test_a_source_without_words_has_no_part_in_the_mix(spark):
+    rows = [(i, "a b c d", "en", "full", 7) for i in range(9)]
+    rows += [(20, "", "en", "empty", 0), (21, None, "en", "empty", None), (22, " \n", None, None, 0)]
+    mixed = mix_sources(frame(spark, rows).withColumn("size", count_words("text")))
+    found = {r["doc_id"]: (r["source_size"], r["target"], r["taken"]) for r in mixed.collect()}
+    assert {found[i] for i in (20, 21, 22)} == {(0, 0.0, 0)}
+    assert sum(taken for _, _, taken in found.values()) == 54
+    assert {r["source"] for r in take_mixed(mixed).collect()} == {"full"}
+    silent = mix_sources(frame(spark, rows[9:]).withColumn("size", count_words("text")))
+    assert {tuple(r)[-3:] for r in silent.collect()} == {(0, 0.0, 0)}

@@ -67,7 +67,7 @@ def mix_sources(
     ``df`` has ``doc_id``, ``source`` and ``size`` (words, not null).  Adds ``source_size``,
     ``target`` and ``taken``.  Each source's taken words add up to its target, rounded: the
     document at the cut gives only its first words.  A null source is a source of its own; a
-    document without words gives none; rows that share a ``doc_id`` in one source share what
+    source without words has the target 0; a document without words gives none; rows that share a ``doc_id`` in one source share what
     falls to them.  Reruns agree, since only ids decide.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
@@ -79,7 +79,7 @@ def mix_sources(
     budget = F.round("target").cast("long")
     plans = stage(
         source_targets(sizes, weights, share, most)
-        .withColumn("epochs", F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0)))
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide(budget, "source_size")), F.lit(0)))
         .withColumn("rest", budget - F.col("epochs") * F.col("source_size")),
         "mix-targets",
     )
