@@ -86,6 +86,24 @@ def words_of(column: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def places_from(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places from each start on, as many as its size says."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's words that ``kept`` marks, joined by one space."""
+    kept = np.flatnonzero(kept)
+    size = words.ends[kept] - words.starts[kept] + 1
+    data = np.append(words.data, np.uint8(32))[places_from(words.starts[kept], size)]
+    ends = np.cumsum(size)
+    data[ends - 1] = 32
+    edges = np.concatenate([[0], ends])[np.searchsorted(kept, words.first)]
+    texts = [bytes(data[a : max(a, b - 1)]) for a, b in zip(edges, edges[1:])]
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def lower_ascii(column: pa.Array) -> pa.Array:
     """``column`` with A-Z lower-cased and every other character kept."""
     data, offsets = text_bytes(column)
