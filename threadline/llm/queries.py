@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.llm.license_scan import scan_licenses
 from threadline.llm.line_dedup import drop_boilerplate
 from threadline.llm.mixing import count_words, mix_sources
 from threadline.llm.near_dedup import near_duplicates
@@ -119,3 +120,22 @@ def remove_site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     return nearest_vectors(_table(spark, root, "embeddings"), "vec_id % 50 = 0")
+
+
+def scan_for_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document names a licence, and which licences its text shows."""
+    labels = "array_join(array_sort(array_distinct(transform({}, s -> s.label))), ',')"
+    return (
+        scan_licenses(_table(spark, root, "documents"))
+        .withColumn("phrases", F.filter("spans", lambda span: span["phrase"]))
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "CAST(size(phrases) AS BIGINT) AS n_base",
+            "array_min(phrases.low) AS first_word",
+            "array_max(phrases.low) AS last_word",
+            f"{labels.format('phrases')} AS base_labels",
+            f"{labels.format('spans')} AS labels",
+            "coalesce(array_max(spans.share), 0D) AS score",
+        )
+    )

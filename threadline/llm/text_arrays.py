@@ -1,7 +1,7 @@
 """Columns of text as NumPy arrays: whole batches of words without a Python loop per word.
 
-A word is a maximal run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return.  Every function takes whole texts; ``slices`` only bounds how many rows are
+Unless said otherwise, a word is a maximal run of bytes other than space, tab, line feed, vertical
+tab, form feed and carriage return.  Every function takes whole texts; ``slices`` only bounds how many rows are
 worked on at a time, so a text longer than the bound makes a slice of its own.
 """
 
@@ -18,8 +18,11 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 #: Bytes that are hashed at a time.
 HASH_BYTES = 1 << 19
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that stand between words: blanks, or everything in ASCII but small letters and digits.
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
+MARKS = np.arange(256) < 128
+MARKS[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1)]] = False
 _BASE = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
 
@@ -74,10 +77,10 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def words_of(column: pa.Array) -> Words:
-    """The words of each text of ``column``."""
+def words_of(column: pa.Array, between: np.ndarray = SPACES) -> Words:
+    """The words of each text of ``column``, with the bytes that ``between`` marks between them."""
     data, offsets = text_bytes(column)
-    filled = ~_SPACE[data]
+    filled = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     gap = np.concatenate([[True], ~filled, [True]])

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadline.llm.text_arrays import _SPACE, text_bytes
+from threadline.llm.text_arrays import SPACES, text_bytes
 
 #: Distinct parts that a worker remembers before it starts a new table.
 KNOWN_PARTS = 700_000
@@ -113,7 +113,7 @@ def part_edges(data: np.ndarray, offsets: np.ndarray, whole: Iterable[bytes] = (
     """
     if not len(data):
         return np.zeros(1, np.int64)
-    space = _SPACE[data]
+    space = SPACES[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1] | _POINT[data[1:]] & _LETTER[data[:-1]]
     cut[2:-1] &= data[:-2] != 0xC2
