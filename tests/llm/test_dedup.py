@@ -1,12 +1,16 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from texts import corpus, frame, words
-from threadline.llm import near_dedup
+from threadline.llm import near_dedup, substring_dedup
 from threadline.llm.components import connected_components
 from threadline.llm.line_dedup import drop_boilerplate
 from threadline.llm.near_dedup import near_duplicates
 from threadline.llm.substring_dedup import drop_repeated_passages
+from threadline.llm.text_arrays import word_hashes, words_of
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -90,6 +94,26 @@ def test_passages_are_removed_as_by_looking_at_every_window(spark, buckets):
     assert sum(n for _, n, _ in expected.values()) > 1000
 
 
+def test_words_that_share_half_a_hash_are_different(spark):
+    one, other = (word_hashes(words_of(pa.array([x])))[0] for x in ("n216579", "n257316"))
+    assert one != other and one >> np.uint64(32) == other >> np.uint64(32)
+    rows = [(i, f"a b c d e f {w} g h i j k l", None, None, 0) for i, w in enumerate(["n216579", "n257316", "n216579"])]
+    assert [r["n_removed"] for r in drop_repeated_passages(frame(spark, rows)).orderBy("doc_id").collect()] == [0, 0, 13]
+
+
+def test_windows_around_a_frequent_phrase_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_BUCKET", 400)
+    monkeypatch.setattr(substring_dedup, "SAMPLE", 1.0)
+    rng = random.Random(3)
+    texts = [" ".join([*rng.choices("abcdefgh", k=11), "one of the", *rng.choices("abcdefgh", k=11)]) for _ in range(500)]
+    texts += [texts[i] + " more" for i in range(0, 500, 50)]
+    rows = [(i, text, None, None, 0) for i, text in enumerate(texts)]
+    buckets, frequent = substring_dedup.plan_buckets(frame(spark, rows))
+    assert buckets > 8 and 0 < len(frequent) < 4 * buckets
+    found = drop_repeated_passages(frame(spark, rows)).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == expected_left(rows)
+
+
 def test_passages_of_odd_tables(spark):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
     text = " ".join(map(str, range(20)))

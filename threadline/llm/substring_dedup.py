@@ -1,9 +1,9 @@
 """Removing passages that an earlier document has already.
 
 A window is a run of 13 words.  Consecutive windows that share a minimiser (the least hash among
-their runs of three words) travel to the minimiser's bucket as one packed string of word codes, so
-equal windows always meet and each word is sent about three times instead of thirteen.  A bucket
-sorts its windows and reports all but those of the smallest document that has them.
+their runs of three words) travel to the minimiser's bucket as one packed string of text, so equal
+windows always meet and each word is sent about three times instead of thirteen.  A bucket sorts
+its windows and reports all but those of the smallest document that has them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from threadline.llm.text_arrays import (
     SLICE_BYTES,
+    joined_words,
     mixed,
+    places_from,
     slices,
     window_hashes,
     word_hashes,
@@ -27,6 +29,8 @@ from threadline.llm.text_arrays import (
 )
 
 WINDOW, RUN = 13, 3
+#: Windows that one bucket should hold, and the part of all rows from which their number is estimated.
+WINDOWS_PER_BUCKET, SAMPLE = 2_000_000, 0.01
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -38,22 +42,27 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places from each start on, as many as its size says."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
-def super_windows(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one minimiser: first window, number of windows, minimiser, content hash."""
+def _minimisers(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and minimiser of every window."""
     windows, at = window_hashes(hashes, first, WINDOW)
     if not len(at):
-        return at, at, windows, windows
+        return windows, at, windows
     runs = window_hashes(hashes, np.array([0, len(hashes)]), RUN)[0]
     least = runs[: len(hashes) - WINDOW + 1].copy()
     for i in range(1, WINDOW - RUN + 1):
         np.minimum(least, runs[i : i + len(least)], out=least)
-    least = least[at]
+    return windows, at, least[at]
+
+
+def super_windows(hashes: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one minimiser: first window, number of windows, minimiser, content hash.
+
+    A window whose minimiser is ``frequent`` goes by its own hash instead.
+    """
+    windows, at, least = _minimisers(hashes, first)
+    if not len(at):
+        return at, at, windows, windows
+    least = np.where(np.isin(least, frequent), windows, least)
     new = np.ones(len(at), bool)
     new[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)
     head = np.flatnonzero(new)
@@ -62,19 +71,40 @@ def super_windows(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ..
     return at[head], count, least[head], content
 
 
-def _send(documents: DataFrame, buckets: int) -> DataFrame:
-    """Packed strings of word codes by bucket, and the passages already known to repeat.
+def plan_buckets(documents: DataFrame) -> tuple[int, np.ndarray]:
+    """How many buckets the windows need, and the minimisers that would fill one by themselves.
+
+    Both are estimated from a sample of the rows and decide only where windows meet, never which
+    ones are equal.  There are at least as many buckets as shuffle partitions, and fewer than four
+    frequent minimisers for each bucket.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = words_of(batch.column("text"))
+            least, n = np.unique(_minimisers(word_hashes(words), words.first)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(n)], ["minimiser", "n"])
+
+    sampled = documents.select("text").sample(SAMPLE, seed=0).mapInArrow(count, "minimiser long, n long")
+    counts = sampled.groupBy("minimiser").agg(F.sum("n").alias("n"))
+    room = WINDOWS_PER_BUCKET * SAMPLE
+    found = counts.agg(F.sum("n"), F.collect_list(F.when(F.col("n") > room / 4, F.col("minimiser")))).first()
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, int((found[0] or 0) / room) + 1), np.array(found[1], np.int64).view(np.uint64)
+
+
+def _send(documents: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
+    """Packed strings of text by bucket, and the passages already known to repeat.
 
     Of equal strings in one slice of a partition only the smallest document's travels; the others
     have an earlier document by that alone.
     """
-    schema = "bucket int, ids binary, places binary, sizes binary, codes binary, spans binary"
+    schema = "bucket int, ids binary, places binary, sizes binary, words binary, spans binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 * SLICE_BYTES):
             words = words_of(batch.column("text"))
-            hashes = word_hashes(words)
-            at, count, least, content = super_windows(hashes, words.first)
+            at, count, least, content = super_windows(word_hashes(words), words.first, frequent)
             if not len(at):
                 continue
             owner = np.searchsorted(words.first, at, "right") - 1
@@ -92,31 +122,35 @@ def _send(documents: DataFrame, buckets: int) -> DataFrame:
                 mine = order[edges[number] : edges[number + 1]]
                 new, old = mine[~known[mine]], mine[known[mine]]
                 sizes = count[new] + WINDOW - 1
-                codes = (hashes[_spread(at[new], sizes)] >> np.uint64(32)).astype(np.uint32)
+                start = words.starts[at[new]]
+                length = words.ends[at[new] + sizes - 1] - start + 1
+                text = words.data[np.minimum(places_from(start, length), len(words.data) - 1)]
+                text[np.cumsum(length) - 1] = 32
                 spans = np.stack([ids[old], place[old], place[old] + count[old] + WINDOW - 1])
-                parts = (ids[new], place[new].astype(np.int32), sizes.astype(np.int32), codes, spans)
+                parts = (ids[new], place[new].astype(np.int32), sizes.astype(np.int32), text, spans)
                 rows.append((int(number), *map(_packed, parts)))
             columns = [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)]
             yield pa.RecordBatch.from_arrays(
-                columns, ["bucket", "ids", "places", "sizes", "codes", "spans"]
+                columns, ["bucket", "ids", "places", "sizes", "words", "spans"]
             )
 
     return documents.select("doc_id", "text").mapInArrow(send, schema)
 
 
-def repeated_in(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def repeated_in(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Passages (id, first word, end) whose windows also start in a smaller document.
 
-    Windows are sorted by their hash, and equal neighbours are compared code by code.
+    ``words`` are full hashes.  Windows are sorted by their own hash, and equal neighbours are
+    compared word by word.
     """
     first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    windows, at = window_hashes(mixed(codes), first, WINDOW)
+    windows, at = window_hashes(words, first, WINDOW)
     owner = np.searchsorted(first, at, "right") - 1
     own, place = ids[owner], places[owner] + at - first[owner]
     order = np.lexsort((own, windows))
     same = windows[order[1:]] == windows[order[:-1]]
     for i in range(WINDOW):
-        same &= codes[at[order[1:]] + i] == codes[at[order[:-1]] + i]
+        same &= words[at[order[1:]] + i] == words[at[order[:-1]] + i]
     head = np.concatenate([[0], np.where(same, 0, np.arange(1, len(order)))])
     later = order[own[order] > own[order[np.maximum.accumulate(head)]]]
     later = later[np.lexsort((place[later], own[later]))]
@@ -130,19 +164,22 @@ def repeated_in(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray, codes: n
 def repeated_passages(documents: DataFrame, buckets: int | None = None) -> DataFrame:
     """``doc_id``, ``low`` and ``high``: words low to high - 1 (from 0) that an earlier document has.
 
-    Each of ``buckets`` is sorted in one task; by default there are as many as the session's
-    shuffle partitions.  A null ``doc_id`` counts as later than every other and is returned as null.
+    Each of ``buckets`` is sorted in one task; their number grows with the texts by default.  A
+    null ``doc_id`` counts as later than every other and is returned as null.
     """
-    if buckets is None:
-        buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    planned, frequent = plan_buckets(documents)
+    buckets = buckets or planned
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"ids": np.int64, "places": np.int32, "sizes": np.int32, "codes": np.uint32}
-        parts: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
+        kinds = {"ids": np.int64, "places": np.int32, "sizes": np.int32}
+        parts: dict[str, list[np.ndarray]] = {name: [] for name in [*kinds, "words"]}
         found = []
         for batch in batches:
             for name, kind in kinds.items():
                 parts[name] += [_unpacked(x, kind) for x in batch.column(name).to_pylist()]
+            for text in batch.column("words").to_pylist():
+                text = pa.array([zstandard.decompress(text)], pa.large_binary())
+                parts["words"].append(word_hashes(words_of(text)))
             found += [_unpacked(x, np.int64).reshape(3, -1) for x in batch.column("spans").to_pylist()]
         if parts["ids"]:
             found.append(repeated_in(*(np.concatenate(x) for x in parts.values())))
@@ -150,7 +187,7 @@ def repeated_passages(documents: DataFrame, buckets: int | None = None) -> DataF
             ids = pa.array(spans[0], mask=spans[0] == _NO_ID)
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, spans[1:])], ["doc_id", "low", "high"])
 
-    sent = _send(documents, buckets).repartitionById(buckets, F.col("bucket"))
+    sent = _send(documents, buckets, frequent).repartitionById(buckets, F.col("bucket"))
     return sent.mapInArrow(sort, "doc_id long, low long, high long")
 
 
@@ -176,23 +213,15 @@ def drop_repeated_passages(documents: DataFrame, buckets: int | None = None) ->
                 row = words.first[pc.list_parent_indices(lists).to_numpy()]
                 limit = words.first[1:][pc.list_parent_indices(lists).to_numpy()]
                 np.add.at(change, np.minimum(row + pc.list_flatten(lists).to_numpy(), limit), step)
-            kept = np.flatnonzero(np.cumsum(change)[:-1] == 0)
-            first = np.searchsorted(kept, words.first)
-            size = words.ends[kept] - words.starts[kept] + 1
-            text = np.append(words.data, np.uint8(32))[
-                np.minimum(_spread(words.starts[kept], size), len(words.data))
-            ]
-            ends = np.cumsum(size)
-            text[ends - 1] = 32
-            edges = np.concatenate([[0], ends])[first]
-            texts = [bytes(text[a : max(a, b - 1)]) for a, b in zip(edges, edges[1:])]
+            kept = np.cumsum(change)[:-1] == 0
+            left = np.concatenate([[0], np.cumsum(kept)])[words.first]
             n_words = np.diff(words.first)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(n_words),
-                    pa.array(n_words - np.diff(first)),
-                    pa.array(texts, pa.binary()).cast(pa.string()),
+                    pa.array(n_words - np.diff(left)),
+                    joined_words(words, kept),
                 ],
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
