@@ -7,6 +7,7 @@ from data_folder import data_dir
 from helpers import D, table
 
 from threadline.plans import assistant, forecasting, replenishing, reporting, supplier_review
+from threadline.sources import sinks
 from threadline.sources.sinks import read_table
 
 
@@ -24,6 +25,54 @@ def test_replenishment_rerun_drafts_further_order(spark, scratch_dir):
     assert read_table(spark, scratch_dir, "reorder_recommendations").count() == 2 * len(first)
 
 
+@pytest.mark.parametrize("stop", ["reorder_recommendations", "purchase_orders", "purchase_order_items", "mark"])
+def test_stopped_replenishment_leaves_no_part_of_an_order(spark, scratch_dir, monkeypatch, stop):
+    root, target = data_dir("sf0.001"), os.path.join(scratch_dir, "out")
+    names = ["reorder_recommendations", "purchase_orders", "purchase_order_items"]
+    first = sorted(replenishing.run_replenishment(spark, root, target).collect())
+    before = [read_table(spark, target, name).count() for name in names]
+
+    pad, marks, begun = sinks.pad_for_insert, sinks._marks, []
+
+    def stopping_pad(df, schema):
+        begun.append(names[len(begun)])
+        if begun[-1] == stop:
+            raise KeyboardInterrupt
+        return pad(df, schema)
+
+    def stopping_marks(spark, root, *name):
+        if name:
+            raise KeyboardInterrupt
+        return marks(spark, root, *name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "pad_for_insert", stopping_pad)
+        patch.setattr(sinks, "_marks", stopping_marks)
+        with pytest.raises(KeyboardInterrupt):
+            replenishing.run_replenishment(spark, root, target)
+    assert [read_table(spark, target, name).count() for name in names] == before
+
+    again = sorted(replenishing.run_replenishment(spark, root, target).collect())
+    assert {r.po_id for r in again} == {first[0].po_id + 1}
+    assert [r.po_item_id for r in again] == [r.po_item_id + len(first) for r in first]
+    assert [read_table(spark, target, name).count() for name in names] == [2 * n for n in before]
+
+
+def test_replenishment_from_the_whole_log_orders_for_every_forecast(spark, scratch_dir):
+    root, log, out = data_dir("sf0.001"), os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "out")
+    as_of = D(2025, 1, 1)
+    forecasting.run_demand_forecast(spark, root, log, as_of=as_of)
+    once = replenishing.run_replenishment_from_log(spark, root, log, f"{out}/once", as_of)
+    anew = replenishing.draft_order_lines(spark, root, as_of)
+    assert sorted(once.collect()) == sorted(anew.collect())
+    forecasting.run_demand_forecast(spark, root, log, as_of=as_of)
+    twice = replenishing.run_replenishment_from_log(spark, root, log, f"{out}/twice", as_of).collect()
+    assert sorted((r.product_id, r.order_quantity) for r in twice) == sorted(
+        2 * [(r.product_id, r.order_quantity) for r in anew.collect()]
+    )
+    assert len({r.po_id for r in twice}) == 1
+
+
 def test_replenishment_without_supplier_writes_nothing(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     root = data_dir("sf0.001")

@@ -12,7 +12,7 @@ from threadline.plans import run_date
 from threadline.plans.forecasting import forecast_demand, read_forecast_log
 from threadline.storage import job_folder, materialize
 from threadline.schemas import raw_schema, result_schema
-from threadline.sources.sinks import append_table, read_table, table_exists
+from threadline.sources.sinks import read_table, save_run, table_exists
 from threadline.sources.tables import ErpSource
 
 
@@ -85,6 +85,9 @@ def draft_order_lines(
     return rp.draft_order_lines(recs, header, src.purchase_order_items)
 
 
+LINES_SCHEMA = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
+
+
 def _with_written(spark: SparkSession, base: DataFrame, folder: str, name: str) -> DataFrame:
     """``base`` plus rows earlier runs appended to ``folder/name``, for id allocation."""
     if not table_exists(spark, folder, name):
@@ -113,6 +116,37 @@ def _draft_matches(recs: DataFrame, header: DataFrame, lines: DataFrame) -> bool
     return heads == 1 and recs_n == lines_n and q_diff == 0
 
 
+def _save_order(
+    spark: SparkSession, src: ErpSource, found: DataFrame, folder: str, as_of: dt.date
+) -> DataFrame:
+    """Drafts one purchase order for the recommendations ``found`` and saves all of it in one step.
+
+    All three outputs are computed and validated first.  With no supplier the job fails before
+    writing; with no shortfall it writes nothing.  Ids continue above both the source tables and
+    the orders that finished runs saved in ``folder``.  Returns the saved order lines.
+    """
+    recs = materialize(found)
+    if recs.isEmpty():
+        return spark.createDataFrame([], LINES_SCHEMA)
+    if rp.default_supplier(src.suppliers).isEmpty():
+        raise ValueError("recommendations exist but there is no supplier to order from")
+    orders = _with_written(spark, src.purchase_orders, folder, "purchase_orders")
+    order_items = _with_written(spark, src.purchase_order_items, folder, "purchase_order_items")
+    header = materialize(rp.draft_order_header(recs, src.suppliers, orders, as_of))
+    lines = materialize(rp.draft_order_lines(recs, header, order_items))
+    if not _draft_matches(recs, header, lines):
+        raise RuntimeError("drafted purchase order does not match the recommendations")
+    save_run(
+        folder,
+        {
+            "reorder_recommendations": (recs, result_schema("reorder_recommendations")),
+            "purchase_orders": (header, raw_schema("purchase_orders")),
+            "purchase_order_items": (lines, raw_schema("purchase_order_items")),
+        },
+    )
+    return lines
+
+
 def run_replenishment(
     spark: SparkSession,
     root: str,
@@ -120,47 +154,46 @@ def run_replenishment(
     as_of: dt.date | None = None,
     forecast_folder: str | None = None,
 ) -> DataFrame:
-    """Recommend reorders, draft one purchase order for them, then save both.
+    """Recommends reorders, drafts one purchase order for them and saves both as one step.
 
     With ``forecast_folder`` the newest saved forecast of each product is used,
     as ``run_demand_forecast`` left it there, instead of a new one.
 
-    All three outputs are computed and validated before the first write; with
-    no supplier the job fails before writing; with no shortfall it writes
-    nothing.  Ids continue above both the source tables and orders drafted by
-    earlier runs into ``target``, so a rerun drafts a further order.  Returns
-    the written order lines.
+    A run that stops before its end leaves nothing that ``read_table`` shows, and a rerun drafts the
+    same order; a run after a finished one drafts a further order.  Returns the saved order lines.
     """
     as_of = as_of or run_date()
-    folder = job_folder(spark, "replenishment", target)
-    src = ErpSource(spark, root)
     if forecast_folder:
-        log = read_forecast_log(spark, forecast_folder)
-        found = rp.recommend_reorders_from_log(src.inventory, log, as_of, latest_only=True)
-    else:
-        found = recommend_reorders(spark, root, as_of)
-    recs = materialize(found)
-    lines_schema = "po_item_id BIGINT, po_id BIGINT, product_id BIGINT, order_quantity BIGINT"
-    if recs.isEmpty():
-        return spark.createDataFrame([], lines_schema)
-    if rp.default_supplier(src.suppliers).isEmpty():
-        raise ValueError("recommendations exist but there is no supplier to order from")
-    orders = _with_written(spark, src.purchase_orders, folder, "purchase_orders")
-    order_items = _with_written(spark, src.purchase_order_items, folder, "purchase_order_items")
-    header = materialize(rp.draft_order_header(recs, src.suppliers, orders, as_of))
-    lines = materialize(rp.draft_order_lines(recs, header, order_items))
+        return run_replenishment_from_log(spark, root, forecast_folder, target, as_of, latest_only=True)
+    folder = job_folder(spark, "replenishment", target)
+    return _save_order(spark, ErpSource(spark, root), recommend_reorders(spark, root, as_of), folder, as_of)
 
-    if not _draft_matches(recs, header, lines):
-        raise RuntimeError("drafted purchase order does not match the recommendations")
 
-    append_table(recs, folder, "reorder_recommendations", result_schema("reorder_recommendations"))
-    append_table(header, folder, "purchase_orders", raw_schema("purchase_orders"))
-    append_table(lines, folder, "purchase_order_items", raw_schema("purchase_order_items"))
-    return lines
+def run_replenishment_from_log(
+    spark: SparkSession,
+    root: str,
+    forecast_folder: str,
+    target: str | None = None,
+    as_of: dt.date | None = None,
+    latest_only: bool = False,
+) -> DataFrame:
+    """``run_replenishment`` on the forecasts that earlier runs saved in ``forecast_folder``.
+
+    Every saved forecast of a product is compared with its stock, so a product may be ordered once
+    for each; with ``latest_only`` just its newest one is.
+    """
+    as_of = as_of or run_date()
+    src = ErpSource(spark, root)
+    log = read_forecast_log(spark, forecast_folder)
+    found = rp.recommend_reorders_from_log(src.inventory, log, as_of, latest_only=latest_only)
+    return _save_order(spark, src, found, job_folder(spark, "replenishment", target), as_of)
 
 
 def saved_reorder_status(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Every recommendation that ``run_replenishment`` saved in ``folder``, with product names."""
+    """Every recommendation that finished runs saved in ``folder``, with product names."""
     schema = result_schema("reorder_recommendations")
-    saved = read_table(spark, folder, "reorder_recommendations", schema)
+    if table_exists(spark, folder, "reorder_recommendations"):
+        saved = read_table(spark, folder, "reorder_recommendations", schema)
+    else:
+        saved = spark.createDataFrame([], schema)
     return rp.reorder_status(saved, ErpSource(spark, root).products)

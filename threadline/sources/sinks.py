@@ -1,7 +1,14 @@
-"""Writing job results: typed Parquet tables, appends and CSV drafts."""
+"""Writing job results: typed Parquet tables, appends, and several tables saved as one step.
+
+Tables that belong together are saved by run: every table gets the run's rows in a part of its own,
+and a mark in the folder ``_runs`` is set after the last one.  ``read_table`` leaves out parts
+without a mark, so readers see all of a run or nothing of it, wherever a run was stopped.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +16,10 @@ from pyspark.sql.types import StructType
 from threadline.sources.tables import path_exists
 
 
+#: Partition column of tables that are saved by run, and the folder of the marks of finished runs.
+RUN_COLUMN, RUN_MARKS = "saved_run", "_runs"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -27,10 +38,41 @@ def create_table_if_missing(spark: SparkSession, root: str, name: str, schema: S
 def read_table(
     spark: SparkSession, root: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
+    """The table ``root/name``; of a table that is saved by run, the rows of finished runs."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    found = reader.parquet(table_path(root, name))
+    if RUN_COLUMN not in found.columns:
+        return found
+    return found.where(F.col(RUN_COLUMN).isin(finished_runs(spark, root))).drop(RUN_COLUMN)
+
+
+def _marks(spark: SparkSession, root: str, *name: str):
+    """The file system of ``root``, and the path of the marks or of one of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), RUN_MARKS, *name]))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the runs that were saved under ``root`` to the end."""
+    files, path = _marks(spark, root)
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
+def save_run(root: str, tables: dict[str, tuple[DataFrame, StructType]]) -> str:
+    """Appends to all ``tables`` (rows and schema by name) under ``root`` as one step.
+
+    Returns the run's name.  A run that stops early leaves parts that no reader takes in; the job
+    can simply run again.
+    """
+    run = f"run-{uuid.uuid4().hex}"
+    for name, (rows, schema) in tables.items():
+        pad_for_insert(rows, schema).write.parquet(f"{table_path(root, name)}/{RUN_COLUMN}={run}")
+    files, mark = _marks(rows.sparkSession, root, run)
+    if not files.createNewFile(mark):
+        raise RuntimeError(f"could not mark {run} as finished in {root}")
+    return run
 
 
 def pad_for_insert(df: DataFrame, schema: StructType) -> DataFrame:
