@@ -32,7 +32,7 @@ def test_stopped_replenishment_leaves_no_part_of_an_order(spark, scratch_dir, mo
     first = sorted(replenishing.run_replenishment(spark, root, target).collect())
     before = [read_table(spark, target, name).count() for name in names]
 
-    pad, marks, begun = sinks.pad_for_insert, sinks._marks, []
+    pad, begun = sinks.pad_for_insert, []
 
     def stopping_pad(df, schema):
         begun.append(names[len(begun)])
@@ -40,14 +40,12 @@ def test_stopped_replenishment_leaves_no_part_of_an_order(spark, scratch_dir, mo
             raise KeyboardInterrupt
         return pad(df, schema)
 
-    def stopping_marks(spark, root, *name):
-        if name:
-            raise KeyboardInterrupt
-        return marks(spark, root, *name)
+    def stopping_mark(spark, root, run):
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
         patch.setattr(sinks, "pad_for_insert", stopping_pad)
-        patch.setattr(sinks, "_marks", stopping_marks)
+        patch.setattr(sinks, "_finish_run", stopping_mark)
         with pytest.raises(KeyboardInterrupt):
             replenishing.run_replenishment(spark, root, target)
     assert [read_table(spark, target, name).count() for name in names] == before

@@ -8,6 +8,7 @@ from sql_check import assert_same
 
 from threadline.operators import checks, questions, replenishment, reports, sales, scoring
 from threadline.operators import forecast as fc
+from threadline.operators import invoicing, production, purchasing, revenue
 from threadline.streaming import question_stream, sales_stream, supplier_stream
 from threadline.plans import (
     assistant,
@@ -81,6 +82,13 @@ CASES = {
     "load_erp_tables": (integrity.load_erp_tables, integrity.LOAD_ERP_TABLES_SQL),
     "run_demand_forecast": (forecasting.run_demand_forecast, fc.FORECAST_DEMAND_SQL),
     "run_replenishment": (replenishing.run_replenishment, replenishment.DRAFT_ORDER_LINES_SQL),
+    "run_invoice_reconciliation": (reporting.run_invoice_reconciliation, invoicing.RECONCILE_INVOICES_SQL),
+    "payables_ageing": (reporting.payables_ageing, invoicing.PAYABLES_AGEING_SQL),
+    "production_quality": (reporting.production_quality, production.PRODUCTION_QUALITY_SQL),
+    "regional_sales": (reporting.regional_sales, revenue.REGIONAL_SALES_SQL),
+    "product_margins": (reporting.product_margins, revenue.PRODUCT_MARGINS_SQL),
+    "stock_position": (reporting.stock_position, purchasing.STOCK_POSITION_SQL),
+    "product_supplier_prices": (reporting.product_supplier_prices, purchasing.PRODUCT_SUPPLIER_PRICES_SQL),
     "run_supplier_scoring": (supplier_review.run_supplier_scoring, scoring.SCORE_SUPPLIERS_SQL),
     "run_invoice_drafting": (reporting.run_invoice_drafting, reports.DRAFT_INVOICES_SQL),
     "stream_ingest_sales_items": (

@@ -37,3 +37,9 @@ def sql_round_half_even(num: str, den: str) -> str:
         f"({quot} + CASE WHEN 2 * {rem} > ({den}) THEN 1 WHEN 2 * {rem} < ({den}) THEN 0 "
         f"WHEN {quot} % 2 <> 0 THEN 1 ELSE 0 END)"
     )
+
+
+def div_round_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero, exactly; ``den`` must be positive."""
+    twice = F.abs(num) * 2 + den
+    return F.signum(num).cast("long") * exact_quotient(twice - F.pmod(twice, den * 2), den * 2)

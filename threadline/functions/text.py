@@ -83,3 +83,8 @@ def canonical_decomposition(text: Column) -> Column:
 def fold_name(name: Column) -> Column:
     """Case- and accent-insensitive key: canonical decomposition, marks removed, lower case."""
     return F.lower(F.regexp_replace(canonical_decomposition(name), r"\p{M}+", ""))
+
+
+def normalized(text: Column | str) -> Column:
+    """``text`` in lower case without white space around it, non-breaking blanks included."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))

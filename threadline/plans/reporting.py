@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.operators import invoicing, production, purchasing, revenue
 from threadline.operators import reports as rep
 from threadline.plans import run_date
-from threadline.storage import job_folder
+from threadline.schemas import result_schema
+from threadline.storage import job_folder, materialize
 from threadline.sources.csv_io import export_csv, load_csv
+from threadline.sources.sinks import append_table, read_table, replace_table
 from threadline.sources.tables import ErpSource
 
 INVOICE_DRAFT_SCHEMA = "invoice_id BIGINT, po_id BIGINT, invoice_date DATE, invoice_amount DECIMAL(12,2)"
@@ -110,3 +113,65 @@ def open_purchase_orders(
     """Orders still to be delivered on the run date, for chasing their suppliers."""
     src = ErpSource(spark, root)
     return rep.open_purchase_orders(src.purchase_orders, src.suppliers, as_of or run_date())
+
+
+def run_invoice_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compares invoices with orders and saves the result as the table ``invoice_reconciliation``.
+
+    A new run replaces the table without a moment in which it is missing.  Returns it as saved.
+    """
+    src = ErpSource(spark, root)
+    folder = job_folder(spark, "invoice-reconciliation", target)
+    replace_table(invoicing.reconcile_invoices(src.purchase_orders, src.invoices), folder, "invoice_reconciliation")
+    return read_table(spark, folder, "invoice_reconciliation")
+
+
+def payables_ageing(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Unpaid invoices per supplier by age on the run date, for planning payments."""
+    src = ErpSource(spark, root)
+    return invoicing.payables_ageing(src.invoices, src.purchase_orders, src.suppliers, as_of or run_date())
+
+
+def production_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Defects, inspection scores and rejected batches per product and month."""
+    src = ErpSource(spark, root)
+    return production.production_quality(src.production_batches, src.quality_reports)
+
+
+def regional_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units and revenue per month, region and fabric type."""
+    src = ErpSource(spark, root)
+    return revenue.regional_sales(src.sales_order_items, src.sales_orders, src.products, src.customers)
+
+
+def product_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, purchase cost and gross margin of every product sold."""
+    src = ErpSource(spark, root)
+    return revenue.product_margins(src.sales_order_items, src.products, src.purchase_order_items)
+
+
+def stock_position(spark: SparkSession, root: str) -> DataFrame:
+    """Stock on hand and on its way against each product's reorder level."""
+    src = ErpSource(spark, root)
+    return purchasing.stock_position(src.products, src.inventory, src.purchase_orders, src.purchase_order_items)
+
+
+def product_supplier_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase prices of every product at all of its suppliers, cheapest first."""
+    src = ErpSource(spark, root)
+    return purchasing.product_supplier_prices(src.purchase_orders, src.purchase_order_items, src.suppliers)
+
+
+def run_delivery_prediction(
+    spark: SparkSession, root: str, target: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Predicts when each undelivered order arrives and appends that to ``delivery_predictions``.
+
+    Returns this run's predictions.
+    """
+    as_of = as_of or run_date()
+    folder = job_folder(spark, "delivery-predictions", target)
+    found = materialize(purchasing.predict_deliveries(ErpSource(spark, root).purchase_orders, as_of))
+    stamped = found.withColumn("prediction_date", F.lit(as_of).cast("date"))
+    append_table(stamped, folder, "delivery_predictions", result_schema("delivery_predictions"))
+    return found

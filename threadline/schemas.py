@@ -50,6 +50,8 @@ RESULT_DDL: dict[str, str] = {
     "reorder_recommendations": "product_id BIGINT, current_stock INT, predicted_demand BIGINT, "
     "reorder_quantity BIGINT, recommendation_date DATE",
     "supplier_scores": "supplier_id BIGINT, supplier_score DOUBLE, score_date DATE",
+    "delivery_predictions": "po_id BIGINT, expected_delivery DATE, predicted_delivery DATE, "
+    "prediction_date DATE",
 }
 
 # Maximum text lengths in characters, as declared by the ERP schema.

@@ -3,10 +3,15 @@
 Tables that belong together are saved by run: every table gets the run's rows in a part of its own,
 and a mark in the folder ``_runs`` is set after the last one.  ``read_table`` leaves out parts
 without a mark, so readers see all of a run or nothing of it, wherever a run was stopped.
+
+A table that is replaced keeps each version in a folder of its own, marked in the same way, and
+``read_table`` takes the newest.  Readers therefore always find a whole table, and those that read
+an older version can finish.  Older versions stay until the folder's owner clears them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,8 @@ from threadline.sources.tables import path_exists
 
 #: Partition column of tables that are saved by run, and the folder of the marks of finished runs.
 RUN_COLUMN, RUN_MARKS = "saved_run", "_runs"
+#: Start of the name of a version's folder.
+VERSION = "version="
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,26 +45,50 @@ def create_table_if_missing(spark: SparkSession, root: str, name: str, schema: S
 def read_table(
     spark: SparkSession, root: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """The table ``root/name``; of a table that is saved by run, the rows of finished runs."""
+    """The table ``root/name``: the rows of finished runs, or the newest whole version.
+
+    Tables that were neither saved by run nor replaced are read as they are.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    found = reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if versions := [x for x in _names(spark, path) if x.startswith(VERSION)]:
+        whole = set(finished_runs(spark, root)) & {x.removeprefix(VERSION) for x in versions}
+        if whole:
+            return reader.parquet(f"{path}/{VERSION}{max(whole)}")
+        return reader.parquet(*(f"{path}/{x}" for x in versions)).limit(0)
+    found = reader.parquet(path)
     if RUN_COLUMN not in found.columns:
         return found
     return found.where(F.col(RUN_COLUMN).isin(finished_runs(spark, root))).drop(RUN_COLUMN)
 
 
-def _marks(spark: SparkSession, root: str, *name: str):
-    """The file system of ``root``, and the path of the marks or of one of them."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), RUN_MARKS, *name]))
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder ``path`` holds; none when there is no such folder."""
+    files, path = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+
+
 def finished_runs(spark: SparkSession, root: str) -> list[str]:
-    """Names of the runs that were saved under ``root`` to the end."""
-    files, path = _marks(spark, root)
-    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+    """Names of the runs that were saved under ``root`` to the end, in order of their start."""
+    return sorted(_names(spark, table_path(root, RUN_MARKS)))
+
+
+def _new_run() -> str:
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _finish_run(spark: SparkSession, root: str, run: str) -> None:
+    files, mark = _file_system(spark, f"{table_path(root, RUN_MARKS)}/{run}")
+    if not files.createNewFile(mark):
+        raise RuntimeError(f"could not mark {run} as finished in {root}")
 
 
 def save_run(root: str, tables: dict[str, tuple[DataFrame, StructType]]) -> str:
@@ -66,15 +97,20 @@ def save_run(root: str, tables: dict[str, tuple[DataFrame, StructType]]) -> str:
     Returns the run's name.  A run that stops early leaves parts that no reader takes in; the job
     can simply run again.
     """
-    run = f"run-{uuid.uuid4().hex}"
+    run = _new_run()
     for name, (rows, schema) in tables.items():
         pad_for_insert(rows, schema).write.parquet(f"{table_path(root, name)}/{RUN_COLUMN}={run}")
-    files, mark = _marks(rows.sparkSession, root, run)
-    if not files.createNewFile(mark):
-        raise RuntimeError(f"could not mark {run} as finished in {root}")
+    _finish_run(rows.sparkSession, root, run)
     return run
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> None:
+    """Makes ``df`` the newest version of the table ``root/name``; ``df`` may read the one before."""
+    run = _new_run()
+    df.write.parquet(f"{table_path(root, name)}/{VERSION}{run}")
+    _finish_run(df.sparkSession, root, run)
+
+
 def pad_for_insert(df: DataFrame, schema: StructType) -> DataFrame:
     """Projects ``df`` onto ``schema``: missing columns become typed NULLs, order follows the schema."""
     present = set(df.columns)
