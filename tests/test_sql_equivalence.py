@@ -14,6 +14,7 @@ from threadline.plans import (
     assistant,
     forecasting,
     integrity,
+    layout,
     replenishing,
     reporting,
     supplier_review,
@@ -82,6 +83,7 @@ CASES = {
     "load_erp_tables": (integrity.load_erp_tables, integrity.LOAD_ERP_TABLES_SQL),
     "run_demand_forecast": (forecasting.run_demand_forecast, fc.FORECAST_DEMAND_SQL),
     "run_replenishment": (replenishing.run_replenishment, replenishment.DRAFT_ORDER_LINES_SQL),
+    "store_sales_by_order": (layout.store_sales_by_order, layout.STORE_SALES_BY_ORDER_SQL),
     "run_invoice_reconciliation": (reporting.run_invoice_reconciliation, invoicing.RECONCILE_INVOICES_SQL),
     "payables_ageing": (reporting.payables_ageing, invoicing.PAYABLES_AGEING_SQL),
     "production_quality": (reporting.production_quality, production.PRODUCTION_QUALITY_SQL),

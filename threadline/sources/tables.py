@@ -15,9 +15,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+#: What ``root`` starts with when it names a catalog database instead of a folder.
+CATALOG = "catalog:"
+
+
 class ErpSource:
     """Reads ERP tables from ``root``, one Parquet file or folder per table.
 
+    A ``root`` such as ``catalog:erp`` stands for the tables or views of the database ``erp``.
+
     A table ``name`` is looked up as ``root/name.parquet`` first and as the
     folder ``root/name`` second.  Reads use the declared schema, so Spark never
     infers types from file footers and column pruning and filter pushdown reach
@@ -27,7 +33,7 @@ class ErpSource:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.database = database or (root.removeprefix(CATALOG) if root.startswith(CATALOG) else None)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "ErpSource":
@@ -40,6 +46,12 @@ class ErpSource:
             return candidate
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        """True when the table exists."""
+        if self.database:
+            return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return path_exists(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
         if self.database:
             return self.spark.table(f"{self.database}.{name}")
