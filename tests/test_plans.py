@@ -57,3 +57,9 @@ def test_forecast_scans_only_needed_columns(spark):
 def test_sample_rows_limit_before_exchange(spark):
     text = plan_text(reporting.sample_rows(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_answers_read_each_result_from_where_it_was_stored(spark):
+    plan = assistant.answer_questions(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # Forecast, recommendations and order details were computed before; their tables aren't read again.
+    assert set(re.findall(r"/(\w+)\.parquet", plan)) == {"questions", "suppliers"}

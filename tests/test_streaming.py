@@ -2,10 +2,12 @@ import os
 
 from data_folder import data_dir
 from helpers import D, rows, table
+from pyspark.sql import functions as F
 
 from threadline.plans import assistant
+from threadline.sources.sinks import read_table
 from threadline.sources.tables import ErpSource
-from threadline.streaming import question_stream, sales_stream, supplier_stream
+from threadline.streaming import question_stream, runner, sales_stream, supplier_stream
 
 
 def land(df, folder, name):
@@ -103,3 +105,47 @@ def test_lookups_follow_the_run_date(spark, scratch_dir):
     for day in (dt.date(2025, 1, 1), dt.date(2025, 2, 1)):
         shared, _ = prepare_answer_lookups(spark, source, data_dir("sf0.001"), scratch_dir, day)
         assert any(str(day) in str(row) for row in shared.collect())
+
+
+def test_replaced_tables_are_whole_during_a_batch(spark, scratch_dir):
+    folder, target = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    for i in range(3):
+        land(spark.range(10 * i, 10 * i + 10), folder, f"f{i}")
+    stream = spark.readStream.schema("id LONG").option("maxFilesPerTrigger", 1).parquet(f"{folder}/*.parquet")
+    seen = []
+
+    def look(batch):
+        # In the middle of a batch: the table as the batch before left it.
+        if seen:
+            seen.append(read_table(spark, target, "totals").first().n)
+        seen.append(0)
+        return batch
+
+    runner.replace_each_batch(stream.groupBy().agg(F.count("*").alias("n")), target, "totals", f"{target}/_checkpoints", look)
+    assert seen == [0, 10, 0, 20, 0]
+    assert read_table(spark, target, "totals").first().n == 30
+
+
+def test_old_parts_are_merged_without_a_change_for_readers(spark, scratch_dir):
+    path, schema = os.path.join(scratch_dir, "sums"), "k LONG, n LONG"
+    summed = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    read = lambda: runner.read_parts(spark, scratch_dir, "sums", schema)
+    assert read().count() == 0
+    for batch in range(7):
+        spark.createDataFrame([(1, 1), (batch, 2)], schema).coalesce(1).write.parquet(f"{path}/batch_id={batch}")
+        before = rows(summed(read()))
+        merged = runner.merge_parts(spark, scratch_dir, "sums", schema, summed, most=2)
+        assert merged == (batch in (2, 5))
+        assert rows(summed(read())) == before
+    assert dict(before) == {0: 2, 1: 9, 2: 2, 3: 2, 4: 2, 5: 2, 6: 2}
+    # After the second merge: six sums and the last part.
+    assert read().count() == 8
+
+
+def test_a_replayed_batch_keeps_its_part(spark, scratch_dir):
+    folder, target = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    land(spark.range(5), folder, "a")
+    stream = spark.readStream.schema("id LONG").parquet(f"{folder}/*.parquet")
+    for attempt in ("first", "second"):  # a new checkpoint stands for a batch whose end was lost
+        runner.write_batch_parts(stream, target, "ids", f"{target}/_{attempt}", lambda rows: rows)
+    assert runner.read_parts(spark, target, "ids", "id LONG").count() == 5

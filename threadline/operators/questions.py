@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions import text
+from threadline.storage import stage_together
 
 REORDER_STATUS = "REORDER_STATUS"
 PURCHASE_ORDERS = "PURCHASE_ORDERS"
@@ -247,9 +248,17 @@ def _answer(
     with_ids = route_questions(questions, whole_words, first_number)
     if not keep_text:
         with_ids = with_ids.drop("question")
+    requested = with_ids.select("po_id").where(F.col("po_id").isNotNull()).distinct()
+    # Each result is counted and sampled, so it is computed once and stored in between.
+    reorder_status, recent_orders, asked = stage_together(
+        {
+            "reorder-status": reorder_status,
+            "recent-orders": recent_orders,
+            "asked-orders": order_detail.join(requested, "po_id", "left_semi"),
+        }
+    )
     shared = shared_answers(reorder_status, recent_orders, suppliers)
-    requested = with_ids.where(F.col("po_id").isNotNull())
-    per_order = order_answers(order_detail, requested, order_detail_order())
+    per_order = order_answers(asked, None, order_detail_order())
     return attach_answers(with_ids, shared, per_order)
 
 

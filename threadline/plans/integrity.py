@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from threadline.operators import checks
 from threadline.plans import run_date
-from threadline.storage import job_folder, materialize
+from threadline.storage import job_folder, materialize, stage
 from threadline.schemas import (
     ERP_TABLES,
     KEYED_TABLES,
@@ -173,7 +173,7 @@ def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
     # The raw table is shuffled once, into staged distinct rows; versions and
     # reasons are derived from the staged rows.  Counts are observed while the
     # typed table is written, so the summary needs no further pass.
-    distinct = materialize(distinct_with_copies(src.table(table)))
+    distinct = stage(distinct_with_copies(src.table(table)), f"distinct-{table}")
     counts = Observation(f"load-{table}")
     annotated = annotate_distinct(distinct, table).observe(
         counts,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadline.storage import materialize
+from threadline.storage import stage
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -70,17 +70,18 @@ def load_csv_with_rejects(
     """Loads CSV by position and splits well-formed rows from malformed lines.
 
     Returns ``(rows, rejected)``; ``rejected`` has the raw text of each
-    malformed line in column ``line``.  The parse is checkpointed once so both
-    outputs come from the same read.
+    malformed line in column ``line``.  The files are parsed once into compressed
+    columns; what reads ``rejected`` skips the parts in which every line was well-formed.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
-    parsed = materialize(
+    parsed = stage(
         _reader(spark, with_corrupt, null_value, escape)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .csv(path)
+        .csv(path),
+        "parsed-csv",
     )
     rows = parsed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     rejected = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(

@@ -53,7 +53,7 @@ def read_table(
     if schema is not None:
         reader = reader.schema(schema)
     path = table_path(root, name)
-    if versions := [x for x in _names(spark, path) if x.startswith(VERSION)]:
+    if versions := [x for x in folder_names(spark, path) if x.startswith(VERSION)]:
         whole = set(finished_runs(spark, root)) & {x.removeprefix(VERSION) for x in versions}
         if whole:
             return reader.parquet(f"{path}/{VERSION}{max(whole)}")
@@ -70,7 +70,7 @@ def _file_system(spark: SparkSession, path: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what the folder ``path`` holds; none when there is no such folder."""
     files, path = _file_system(spark, path)
     return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
@@ -78,7 +78,7 @@ def _names(spark: SparkSession, path: str) -> list[str]:
 
 def finished_runs(spark: SparkSession, root: str) -> list[str]:
     """Names of the runs that were saved under ``root`` to the end, in order of their start."""
-    return sorted(_names(spark, table_path(root, RUN_MARKS)))
+    return sorted(folder_names(spark, table_path(root, RUN_MARKS)))
 
 
 def _new_run() -> str:

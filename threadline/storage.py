@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` once as compressed Parquet and reads it back.
+
+    Like ``materialize``, but for large results: columns are compressed, later reads take only the
+    columns and rows that they need, and the planner knows the size of what it reads.  The folder
+    stays under the checkpoint directory until its owner clears it.
+    """
+    folder = job_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stage_together(results: dict[str, DataFrame]) -> list[DataFrame]:
+    """``stage`` for several results by name, as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        return list(pool.map(stage, results.values(), results))

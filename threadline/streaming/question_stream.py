@@ -13,10 +13,16 @@ from threadline.operators.questions import EXTRACT_ORDER_IDS_SQL
 from threadline.operators import reports as rep
 from threadline.plans import run_date
 from threadline.plans.assistant import reorder_status
-from threadline.storage import job_folder
+from threadline.storage import job_folder, stage_together
 from threadline.sources.sinks import read_table
 from threadline.sources.tables import ErpSource
-from threadline.streaming.runner import append_stream, partitioned_static, read_parts, write_batch_parts
+from threadline.streaming.runner import (
+    append_stream,
+    merge_parts,
+    partitioned_static,
+    read_parts,
+    write_batch_parts,
+)
 
 ROUTED_SCHEMA = "question_id BIGINT, intent STRING, po_id BIGINT"
 ANSWER_SCHEMA = (
@@ -46,14 +52,16 @@ def prepare_answer_lookups(
     scan instead of recomputing the forecast.  Every run writes its own.
     """
     folder = f"{target}/answer_lookup/{as_of}-{uuid.uuid4().hex[:12]}"
-    shared = qa.shared_answers(
-        reorder_status(spark, root, as_of),
-        rep.recent_purchase_orders(source.purchase_orders, source.suppliers),
-        rep.list_suppliers(source.suppliers),
-    )
-    detail = rep.purchase_order_detail(
-        source.purchase_orders, source.purchase_order_items, source.products
+    status, recent, detail = stage_together(
+        {
+            "reorder-status": reorder_status(spark, root, as_of),
+            "recent-orders": rep.recent_purchase_orders(source.purchase_orders, source.suppliers),
+            "order-details": rep.purchase_order_detail(
+                source.purchase_orders, source.purchase_order_items, source.products
+            ),
+        }
     )
+    shared = qa.shared_answers(status, recent, rep.list_suppliers(source.suppliers))
     shared.write.parquet(f"{folder}/shared")
     qa.order_answers(detail, None, qa.order_detail_order()).write.parquet(f"{folder}/orders")
     return spark.read.parquet(f"{folder}/shared"), spark.read.parquet(f"{folder}/orders")
@@ -87,6 +95,7 @@ def answer_stream(
         )
     finally:
         per_order.unpersist()
+    merge_parts(spark, target, "answers", ANSWER_SCHEMA)
     return read_parts(spark, target, "answers", ANSWER_SCHEMA)
 
 

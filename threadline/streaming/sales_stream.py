@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from threadline.operators.sales import MONTHLY_DEMAND_SQL
 from threadline.storage import job_folder
 from threadline.schemas import raw_schema
-from threadline.sources.sinks import overwrite_table, read_table
+from threadline.sources.sinks import read_table, replace_table
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import (
     append_stream,
+    merge_parts,
     partitioned_static,
     read_parts,
     write_batch_parts,
@@ -21,12 +22,12 @@ LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drops lines that exactly copy a line seen in this or any earlier micro-batch.
+    """Drops lines that copy a line seen in this or any earlier micro-batch.
 
-    Equal lines share ``item_id``, so the state store is keyed by the whole row
-    and spread over partitions by its hash.
+    Lines with the same ``item_id`` are copies, so the state that grows with the stream holds ids
+    alone.
     """
-    return lines.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+    return lines.select(*LINE_COLUMNS).dropDuplicates(["item_id"])
 
 
 def ingest_sales_items(
@@ -65,7 +66,10 @@ MONTHLY_SCHEMA = "product_id BIGINT, year_month DATE, quantity BIGINT"
 
 def read_monthly_demand(spark: SparkSession, target: str) -> DataFrame:
     """The monthly table as of the last committed batch: the per-batch parts summed."""
-    parts = read_parts(spark, target, "monthly_demand_parts", MONTHLY_SCHEMA)
+    return _summed(read_parts(spark, target, "monthly_demand_parts", MONTHLY_SCHEMA))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy("product_id", "year_month").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")
     )
@@ -79,7 +83,7 @@ def maintain_monthly_demand(
 ) -> DataFrame:
     """Keeps monthly units per product current as lines arrive, late months included.
 
-    Copies are dropped by streaming state (one row per distinct line).  Each
+    Copies are dropped by streaming state (one id per line).  Each
     micro-batch dates its new lines against the order table, partitioned once
     on ``order_id`` and persisted, and writes its partial sums as one part;
     the table is the sum of the parts, so a late line for an old month simply
@@ -99,8 +103,9 @@ def maintain_monthly_demand(
         )
     finally:
         dated.unpersist()
-    overwrite_table(read_monthly_demand(spark, target), target, "monthly_demand")
-    return spark.read.parquet(f"{target}/monthly_demand")
+    merge_parts(spark, target, "monthly_demand_parts", MONTHLY_SCHEMA, _summed)
+    replace_table(read_monthly_demand(spark, target), target, "monthly_demand")
+    return read_table(spark, target, "monthly_demand")
 
 
 def stream_ingest_sales_items(spark: SparkSession, root: str, target: str | None = None):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadline.operators.scoring import AVG_DELIVERY_DELAY_SQL
 from threadline.storage import job_folder
+from threadline.sources.sinks import read_table
 from threadline.sources.tables import ErpSource
 from threadline.streaming.runner import replace_each_batch
 
@@ -43,7 +44,7 @@ def maintain_supplier_delays(
 ) -> DataFrame:
     stream = supplier_delays_stream(source.stream("purchase_orders", max_files_per_trigger))
     replace_each_batch(stream, target, "supplier_delays", f"{target}/_checkpoints/supplier_delays")
-    return spark.read.parquet(f"{target}/supplier_delays")
+    return read_table(spark, target, "supplier_delays")
 
 
 def stream_supplier_delays(spark: SparkSession, root: str, target: str | None = None):
