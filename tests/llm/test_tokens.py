@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from texts import corpus, frame
@@ -141,3 +142,21 @@ def test_an_attempt_cut_short_does_not_count(spark, scratch_dir):
     part = spark.read.parquet(store).selectExpr("batch_id", "'0' attempt", "2L parts", "source", "lang", "tokenizer", "documents", "tokens")
     part.write.mode("append").parquet(store)
     assert [r["tokens"] for r in token_totals(spark, store).collect()] == [5]
+
+
+def test_a_stored_batch_is_not_computed_again(spark, scratch_dir):
+    schema = "source string, lang string, tokenizer string, documents long, tokens long"
+    totals = spark.createDataFrame([("a", "en", "v1", 1, 5), (None, None, "v1", 1, 7)], schema)
+    store = f"{scratch_dir}/deltas"
+    assert commit_batch(store, "first", totals)
+    fails = totals.where("raise_error('computed') IS NULL")
+    assert not commit_batch(store, "first", fails)
+    assert commit_batch(store, "second", totals)
+    assert sorted(r["tokens"] for r in token_totals(spark, store).collect()) == [10, 14]
+
+
+def test_token_counts_ignore_clashing_columns(spark, scratch_dir):
+    rows = corpus(13, 30)
+    df = frame(spark, rows).withColumn("sign", F.lit("x")).withColumn("part", F.lit("y"))
+    df.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert sum(r["documents"] for r in queries.count_tokens(spark, scratch_dir).collect()) == len(rows)

@@ -101,15 +101,20 @@ def drop_boilerplate(
     known = _by_site(common).toDF(of, marks)
     spare = stage(lines_to_spare(pages, site, common), "spared-lines").toDF(at, page, spared)
 
-    def stays(line: Column) -> Column:
-        known_line = F.coalesce(F.array_contains(F.col(marks), _mark(line)), F.lit(False))
-        return ~known_line | F.coalesce(F.array_contains(F.col(spared), _mark(line)), F.lit(False))
+    none = F.array().cast("array<bigint>")
+    own = F.array_intersect(_page_marks("text"), F.coalesce(F.col(marks), none))
+    gone = F.array_except(own, F.coalesce(F.col(spared), none))
 
+    def without(gone: Column) -> Column:
+        return F.filter(_lines("text"), lambda line: ~F.coalesce(F.array_contains(gone, _mark(line)), F.lit(False)))
+
+    # As the one element of an array, what goes from a page is found once, not for every line.
+    left = F.element_at(F.transform(F.array(gone), without), 1)
     lines, text = unused(pages, "kept_lines"), F.col("text")
     joined = (
         pages.join(known, F.col(site).eqNullSafe(F.col(of)), "left")
         .join(spare, F.col(site).eqNullSafe(F.col(at)) & (F.xxhash64(_page_marks("text")) == F.col(page)), "left")
-        .withColumn(lines, F.filter(_lines("text"), stays))
+        .withColumn(lines, left)
     )
     size = F.when(text.isNull(), 0).otherwise(F.size(_lines("text")))
     return joined.select(

@@ -1,8 +1,8 @@
 """Quality rules: does a text's make-up diverge from what its language looks like?
 
 Two histograms describe a text: its characters by class, and its words by the commonest words of
-its language.  Both are compared with the language's own, taken over the whole corpus, by
-Jensen-Shannon distance.  Every language named in the corpus has a reference of its own, since
+its language, which the corpus itself shows.  Both are compared with the language's own, taken over
+the whole corpus, by Jensen-Shannon distance.  Every language named in the corpus has a reference of its own, since
 scripts differ too much to share one.  Short texts have ragged histograms, so each comparison asks
 for a least length, and that of characters allows short texts a larger distance.  A few plain rules on length and repetition come first.
 """
@@ -10,22 +10,20 @@ for a least length, and that of characters allows short texts a larger distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadline.llm.text_arrays import slices, text_bytes, window_hashes, word_hashes, words_of
 
-#: The commonest words of some languages; texts in others are searched for all of them.
-COMMON_WORDS = {
-    "en": "the of and to a in is that it for was on are as with be at by this from or not",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se",
-    "es": "de la que el en y a los del se las por un para con no una su al lo como más",
-}
+#: Words in each language's histogram: its commonest ones.
+COMMON = 30
+#: Part of a language's words in a slice of texts from which a word may be among the commonest.
+LEAST_FREQUENCY = 1 / 1000
 #: Classes of bytes: white space, lower-case and upper-case letters, digits, the usual punctuation
 #: of prose, other ASCII marks, and bytes of characters beyond ASCII.
 CLASSES, MARKS = 7, 5
@@ -38,7 +36,7 @@ FULL_BYTES = 600
 #: Bytes of prose from which a language's histograms serve as a reference: fifty short texts.
 LEAST_REFERENCE_BYTES = 50 * FULL_BYTES
 #: Distances (0 for equal histograms, 1 for disjoint ones) above which a text is rejected.
-MOST_WORD_DISTANCE, MOST_CLASS_DISTANCE = 0.27, 0.18
+MOST_WORD_DISTANCE, MOST_CLASS_DISTANCE = 0.29, 0.18
 SPAN = 5
 
 _CLASS = np.full(256, 5, np.uint8)
@@ -48,31 +46,43 @@ _CLASS[ord("A") : ord("Z") + 1] = 2
 _CLASS[ord("0") : ord("9") + 1] = 3
 _CLASS[list(b".,;:!?'\"()-")] = 4
 _CLASS[128:] = 6
-_COMMON = [
-    np.sort(word_hashes(words_of(pa.array([text])))) for text in [*COMMON_WORDS.values(), " ".join(COMMON_WORDS.values())]
-]
-_BINS = CLASSES + 1 + max(map(len, _COMMON))
+_BINS = CLASSES + 1 + COMMON
 
 
-def _language(column: pa.Array) -> np.ndarray:
-    """The number of each row's list of common words; null and other languages have the last."""
-    number = {name: i for i, name in enumerate(COMMON_WORDS)}
-    return np.array([number.get(x, len(number)) for x in column.to_pylist()], np.int64)
+class Reference(NamedTuple):
+    """A language's commonest words, as ascending hashes, and its histograms over all of its prose."""
 
+    words: np.ndarray
+    counts: np.ndarray
 
-def histograms(text: pa.Array, languages: np.ndarray) -> np.ndarray:
-    """Per text: bytes by class, words that are no common word, and uses of each common word."""
+
+def class_counts(text: pa.Array) -> np.ndarray:
+    """Per text: bytes of each class."""
     data, offsets = text_bytes(text)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return np.bincount(row * CLASSES + _CLASS[data], minlength=(len(offsets) - 1) * CLASSES).reshape(-1, CLASSES)
+
+
+def _is_prose(classes: np.ndarray) -> np.ndarray:
+    return classes[:, MARKS] * PROSE_SPAN <= classes.sum(axis=1)
+
+
+def histograms(text: pa.Array, languages: list[str | None], common: dict[str, np.ndarray]) -> np.ndarray:
+    """Per text: bytes by class, words that are no common word, and uses of each common word.
+
+    Texts in languages that ``common`` doesn't have get no count of words.
+    """
     out = np.zeros((len(languages), _BINS), np.int64)
-    row = np.repeat(np.arange(len(languages)), np.diff(offsets))
-    out[:, :CLASSES] = np.bincount(row * CLASSES + _CLASS[data], minlength=out[:, :CLASSES].size).reshape(-1, CLASSES)
+    out[:, :CLASSES] = class_counts(text)
     words = words_of(text)
     hashes = word_hashes(words)
     row = np.repeat(np.arange(len(languages)), np.diff(words.first))
-    for number, common in enumerate(_COMMON):
-        own = np.flatnonzero(languages[row] == number)
-        at = np.searchsorted(common, hashes[own])
-        found = common[np.minimum(at, len(common) - 1)] == hashes[own]
+    number = {name: i for i, name in enumerate(common)}
+    numbers = np.array([number.get(x, -1) for x in languages], np.int64)[row]
+    for i, listed in enumerate(common.values()):
+        own = np.flatnonzero(numbers == i)
+        at = np.searchsorted(listed, hashes[own])
+        found = np.append(listed, np.uint64(0))[at] == hashes[own]
         np.add.at(out, (row[own], CLASSES + np.where(found, at + 1, 0)), 1)
     return out
 
@@ -91,31 +101,68 @@ def most_class_distance(size: np.ndarray) -> np.ndarray:
     return MOST_CLASS_DISTANCE * (FULL_BYTES / np.clip(size, LEAST_BYTES, FULL_BYTES)) ** 0.25
 
 
-def language_references(documents: DataFrame) -> dict[str, np.ndarray]:
-    """The histogram of each value of ``lang`` over the prose in ``documents``.
+def common_words(documents: DataFrame) -> dict[str, np.ndarray]:
+    """Ascending hashes of the commonest words of each value of ``lang``, over its prose.
+
+    Languages with less than about ``LEAST_REFERENCE_BYTES`` of prose are left out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            text = batch.column("text")
+            names, number = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+            words = words_of(text)
+            language = np.repeat(np.where(_is_prose(class_counts(text)), number, -1), np.diff(words.first))
+            hashes = word_hashes(words).view(np.int64)
+            for i, name in enumerate(names):
+                word, n = np.unique(hashes[language == i], return_counts=True)
+                often = n >= LEAST_FREQUENCY * n.sum()
+                # A row without a word has the number of all words.
+                columns = [
+                    pa.array([name] * int(often.sum() + 1), pa.string()),
+                    pa.array([*word[often].tolist(), None], pa.int64()),
+                    pa.array([*n[often].tolist(), int(n.sum())], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+
+    named = documents.select("lang", "text").where("lang != ''")
+    counts = named.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    language = Window.partitionBy("lang")
+    place = F.row_number().over(language.orderBy(F.col("word").isNotNull(), F.desc("n"), "word"))
+    size = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(language)
+    ranked = counts.withColumn("place", place).withColumn("size", size)
+    # At most one row more than a histogram has words for each language of some size.
+    chosen = ranked.where((F.col("place") <= COMMON + 1) & (F.col("size") >= LEAST_REFERENCE_BYTES / 100))
+    found: dict[str, list[int]] = {}
+    for row in chosen.select("lang", "word").collect():
+        found.setdefault(row["lang"], []).extend([] if row["word"] is None else [row["word"]])
+    return {name: np.sort(np.array(words, np.int64).view(np.uint64)) for name, words in found.items()}
+
+
+def language_references(documents: DataFrame) -> dict[str, Reference]:
+    """The commonest words and the histograms of each value of ``lang`` over the prose in ``documents``.
 
     Texts with more than one mark unusual in prose in ``PROSE_SPAN`` bytes don't count.  Languages
     with less than ``LEAST_REFERENCE_BYTES`` of prose are left out.
     """
-    bins = [f"n{i}" for i in range(_BINS)]
+    bins, common = [f"n{i}" for i in range(_BINS)], common_words(documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = histograms(batch.column("text"), _language(batch.column("lang")))
-            prose = found[:, MARKS] * PROSE_SPAN <= found[:, :CLASSES].sum(axis=1)
-            names, row = np.unique(
-                np.array([x or "" for x in batch.column("lang").to_pylist()], object), return_inverse=True
-            )
+            languages = batch.column("lang").to_pylist()
+            found = histograms(batch.column("text"), languages, common)
+            prose = _is_prose(found[:, :CLASSES])
+            names, row = np.unique(np.array(languages, object), return_inverse=True)
             total = np.zeros((len(names), _BINS), np.int64)
             np.add.at(total, row[prose], found[prose])
             columns = [pa.array(names, pa.string()), *map(pa.array, total.T.copy())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", *bins])
 
-    named = documents.select("lang", "text").where("lang != ''")
+    named = documents.select("lang", "text").where(F.col("lang").isin(list(common)))
     counts = named.mapInArrow(count, ", ".join(["lang string", *(f"{x} long" for x in bins)]))
     sums = counts.groupBy("lang").agg(*(F.sum(x).alias(x) for x in bins))
     enough = sums.where(f"{' + '.join(bins[:CLASSES])} >= {LEAST_REFERENCE_BYTES}")
-    return {row[0]: np.array(row[1:], np.int64) for row in enough.collect()}
+    return {row[0]: Reference(common[row[0]], np.array(row[1:], np.int64)) for row in enough.collect()}
 
 
 def base_counts(text: pa.Array) -> dict[str, np.ndarray]:
@@ -165,7 +212,7 @@ def _repeats(hashes: np.ndarray, owner: np.ndarray, first_too: bool) -> np.ndarr
     return np.flatnonzero(found)
 
 
-def judge_quality(documents: DataFrame, references: dict[str, np.ndarray]) -> DataFrame:
+def judge_quality(documents: DataFrame, references: dict[str, Reference]) -> DataFrame:
     """Adds counts, distances and ``kept`` to ``documents`` (``text``, ``lang`` and any others).
 
     ``base_failed`` marks texts of fewer than ten words or with more than a fifth of their words in
@@ -181,13 +228,14 @@ def judge_quality(documents: DataFrame, references: dict[str, np.ndarray]) -> Da
     documents = documents.drop(*names)
 
     nothing = np.zeros(_BINS, np.int64)
+    common = {name: reference.words for name, reference in references.items()}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            languages = _language(batch.column("lang"))
+            languages = batch.column("lang").to_pylist()
             counts = base_counts(batch.column("text"))
-            found = histograms(batch.column("text"), languages)
-            own = [references.get(x) for x in batch.column("lang").to_pylist()]
+            found = histograms(batch.column("text"), languages, common)
+            own = [references[x].counts if x in references else None for x in languages]
             alone = np.array([x is None for x in own], bool)
             usual = np.array([nothing if x is None else x for x in own]).reshape(-1, _BINS)
             failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])

@@ -73,19 +73,17 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     revised and another tenth leaves, in a batch that is committed twice; at last those that left
     join again.
     """
-    documents = _table(spark, root, "documents").withColumn("part", F.expr("pmod(xxhash64(doc_id), 10)"))
-    drafts = documents.where("part = 0").withColumn("text", F.expr("left(text, length(text) div 2)"))
-    leaving = documents.where("part = 1")
-    joins, leaves = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
-    revised = drafts.union(leaving).select("*", leaves).union(documents.where("part = 0").select("*", joins))
-    batches = [
-        ("arrivals", documents.where("part != 0").union(drafts).select("*", joins)),
-        ("revisions", revised),
-        ("revisions", revised),
-        ("returns", leaving.select("*", joins)),
-    ]
+    whole = "named_struct('sign', {}, 'text', text)"
+    draft = "named_struct('sign', {}, 'text', left(text, length(text) div 2))"
+    batches = {
+        "arrivals": f"array(if(part = 0, {draft.format(1)}, {whole.format(1)}))",
+        "revisions": f"CASE part WHEN 0 THEN array({draft.format(-1)}, {whole.format(1)}) WHEN 1 THEN array({whole.format(-1)}) END",
+        "returns": f"CASE part WHEN 1 THEN array({whole.format(1)}) END",
+    }
+    documents = _table(spark, root, "documents").selectExpr("source", "lang", "text", "pmod(xxhash64(doc_id), 10) AS part")
     store = f"{job_folder(spark, 'token-rollups')}/deltas"
-    for batch, changes in batches:
+    for batch in ("arrivals", "revisions", "revisions", "returns"):
+        changes = documents.selectExpr("source", "lang", f"inline({batches[batch]})")
         commit_batch(store, batch, change_totals(changes, tokenizer_file(), "byte_bpe_50k"))
     return token_totals(spark, store)
 

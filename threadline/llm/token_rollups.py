@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from threadline.llm.staging import stage
 from threadline.llm.text_arrays import SLICE_BYTES, slices
 from threadline.llm.tokens import encoder
+from threadline.sources.tables import path_exists
 
 KEYS = ["source", "lang", "tokenizer"]
 DELTAS = (
@@ -61,13 +62,19 @@ def change_totals(changes: DataFrame, vocabulary: str, tokenizer: str) -> DataFr
     )
 
 
-def commit_batch(store: str, batch_id: str, totals: DataFrame) -> None:
-    """Appends a batch's ``totals`` to the table at ``store``.
+def commit_batch(store: str, batch_id: str, totals: DataFrame) -> bool:
+    """Appends a batch's ``totals`` to the table at ``store``; returns whether it had to.
 
-    A batch may be committed again, after a failure or by mistake: readers take one whole attempt
-    of each batch.  Every row says how many rows its attempt has, so one that was cut short in
-    the middle of its commit doesn't count.
+    A batch may be committed again, after a failure or by mistake: if the store holds it whole,
+    ``totals`` isn't even computed.  Should two attempts run side by side, readers take one of them.
+    Every row says how many rows its attempt has, so one that was cut short in the middle of its
+    commit doesn't count.  A batch without changes leaves no trace.
     """
+    spark = totals.sparkSession
+    if path_exists(spark, store):
+        deltas = spark.read.schema(DELTAS).parquet(store)
+        if not _whole_attempts(deltas.where(F.col("batch_id") == batch_id)).isEmpty():
+            return False
     totals = stage(totals, "token-totals")
     totals.select(
         F.lit(batch_id).alias("batch_id"),
@@ -77,20 +84,25 @@ def commit_batch(store: str, batch_id: str, totals: DataFrame) -> None:
         "documents",
         "tokens",
     ).write.mode("append").parquet(store)
+    return True
 
 
-def token_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens now in the corpus, by source, language and tokenizer."""
-    deltas = spark.read.schema(DELTAS).parquet(store)
-    whole = (
+def _whole_attempts(deltas: DataFrame) -> DataFrame:
+    """One attempt of each batch, among those that are there to the last row."""
+    return (
         deltas.groupBy("batch_id", "attempt")
         .agg(F.count("*").alias("found"), F.max("parts").alias("parts"))
         .where("found = parts")
         .groupBy("batch_id")
         .agg(F.min("attempt").alias("attempt"))
     )
+
+
+def token_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Documents and tokens now in the corpus, by source, language and tokenizer."""
+    deltas = spark.read.schema(DELTAS).parquet(store)
     return (
-        deltas.join(whole, ["batch_id", "attempt"], "left_semi")
+        deltas.join(_whole_attempts(deltas), ["batch_id", "attempt"], "left_semi")
         .groupBy(*KEYS)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents != 0 or tokens != 0")
