@@ -44,6 +44,18 @@ def test_near_duplicates_are_those_of_all_pairs(spark, monkeypatch, block):
     assert found == linked_groups(rows)
 
 
+def test_only_documents_outside_the_largest_group_meet_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", 100)
+    members = [(i, 0, 10) for i in range(100)] + [(i, 500, 10) for i in range(500, 600)]
+    links = [(0, i) for i in range(1, 95)] + [(500, i) for i in range(501, 600)]
+    members = spark.createDataFrame(members, "node long, component long, n_shingles long")
+    apart = near_dedup._left_apart(members, spark.createDataFrame(links, "a long, b long"), 200)
+    met = {row["node"]: set(row["places"]) for row in apart.collect()}
+    assert set(met) == set(range(100))  # the other cluster is one group
+    assert all(len(met[i]) == 1 for i in range(95))
+    assert all(met[i] & met[j] for i in range(95, 100) for j in range(100))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     rows = [(None, "a b c", None, None, 0), (4, "A b  C", None, None, 0), (4, "a b c", None, None, 0), (2, None, None, None, 0), (1, "", None, None, 0)]

@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadline.llm.group_joins import join_groups
 from threadline.llm.staging import stage
 
 
-def _star(pairs: DataFrame, both_ways: bool) -> DataFrame:
+def _star(pairs: DataFrame, both_ways: bool, count: int) -> DataFrame:
     """Links each node's neighbours to the smallest id among the node and its neighbours.
 
     With ``both_ways`` only the neighbours above the node move; else a node has only the
-    neighbours below it, and moves with them.
+    neighbours below it, and moves with them.  ``count`` is about the number of pairs.
     """
     around = pairs.union(pairs.select("low", "high")).toDF("node", "near") if both_ways else pairs.toDF("node", "near")
-    least = around.groupBy("node").agg(F.min("near").alias("least"))
+    least = around.groupBy("node").agg(F.min("near").alias("least"), F.count("*").alias("n"))
+    near, node = F.col("near"), F.col("node")
     if both_ways:
-        moved = around.where("near > node").join(least, "node").select(
-            F.col("near").alias("high"), F.least("least", "node").alias("low")
-        )
+        around, low = around.where(near > node), F.least("least", node)
     else:
-        moved = around.join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low"))
-        moved = moved.union(least)
+        low = F.col("least")
+        near = F.when(near == low, node).otherwise(near)
+    moved = join_groups(around, least, "node", "n", count).select(near.alias("high"), low.alias("low"))
     return moved.where("high != low").distinct()
 
 
@@ -36,10 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = map(F.col, links.columns[:2])
     pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     pairs = stage(pairs.where("high != low").where(a.isNotNull() & b.isNotNull()).distinct(), "links")
-    mark, before = F.struct(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")), None
-    while (now := pairs.select(mark).first()) != before:
+    mark, before = [F.count("*"), F.expr("bit_xor(xxhash64(high, low))")], None
+    while (now := pairs.select(*mark).first()) != before:
         before = now
-        pairs = stage(_star(_star(pairs, True), False), "links")
+        pairs = stage(_star(_star(pairs, True, now[0]), False, now[0]), "links")
     leaves = pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = leaves.select("component").distinct().select(F.col("component").alias("node"), "component")
     return leaves.union(roots)

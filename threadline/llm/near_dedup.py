@@ -4,7 +4,9 @@ A document's set holds its distinct runs of five words.  Each set is sketched in
 two bytes: the smallest hash that fell into the register's bucket, kept as its number of leading
 zeros and ten bits after them.  Documents whose registers agree in a whole band are candidates;
 candidates form clusters, and inside a cluster documents are linked on their full sets, after
-registers have ruled out the pairs that are clearly too different.
+registers have ruled out the pairs that are clearly too different.  A large cluster is confirmed in
+blocks that share some of its documents, so a group of near copies takes work in proportion to its
+size; only what stays outside the cluster's largest group is compared with all blocks.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.llm.components import connected_components
+from threadline.llm.group_joins import join_groups
 from threadline.llm.staging import stage
 from threadline.llm.text_arrays import (
     lower_ascii,
@@ -35,8 +38,8 @@ PERCENT = 85
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Shingles that one confirming task holds; larger clusters are confirmed in blocks.
-SHINGLES_PER_BLOCK = 4_000_000
+#: Shingles in a block of a large cluster.  One part in SHARED of a block is in all of its blocks.
+SHINGLES_PER_BLOCK, SHARED = 500_000, 4
 _RANKS = np.argsort(np.random.default_rng(5).random((REGISTERS, REGISTERS)), axis=1).astype(np.uint8)
 
 
@@ -110,11 +113,12 @@ def estimated_similarity(agree: np.ndarray, size: int, sizes: np.ndarray) -> np.
 
 
 def spanning_links(
-    ids: np.ndarray, registers: np.ndarray, sets: Sets, percent: int = PERCENT
+    ids: np.ndarray, known: np.ndarray, registers: np.ndarray, sets: Sets, percent: int = PERCENT
 ) -> list[tuple[int, int]]:
     """Links that join all sets which chains of similar pairs connect, and no others.
 
-    Pairs that are connected already aren't compared.  Sets of which too many shingles occur
+    Sets with the same number in ``known`` are connected from the start, and pairs that are
+    connected already aren't compared.  Sets of which too many shingles occur
     nowhere else can't be similar to any.  The others are compared on their full sets if their
     registers agree within six standard deviations of the least similarity.
     """
@@ -124,7 +128,7 @@ def spanning_links(
     order = np.flatnonzero(100 * shared >= percent * size)
     order = order[np.argsort(size[order] - shared[order], kind="stable")]
     least = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-    group, marked, links = np.arange(len(size)), np.zeros(len(uses), bool), []
+    group, marked, links = known.copy(), np.zeros(len(uses), bool), []
     for i, one in enumerate(order):
         rest = order[i + 1 :]
         rest = rest[group[rest] != group[one]]
@@ -172,29 +176,25 @@ def sketches(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def candidate_clusters(distinct: DataFrame) -> DataFrame:
+def candidate_clusters(distinct: DataFrame, count: int) -> DataFrame:
     """``node`` and ``component`` of the sets that share a band with another."""
     keys = distinct.select("doc_id", F.explode("bands").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    pairs = keys.join(firsts.where("n > 1"), "key").where("doc_id != first")
+    pairs = join_groups(keys, firsts.where("n > 1"), "key", "n", count).where("doc_id != first")
     return connected_components(pairs.select("doc_id", "first"))
 
 
-def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Links between similar documents of the same cluster, found on full sets.
+def links_in_places(documents: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links between similar documents that meet in a place, found on full sets.
 
-    ``clusters`` has ``node`` and ``component``, ``sizes`` has ``doc_id`` and ``n_shingles``.  A
-    cluster with more than ``SHINGLES_PER_BLOCK`` shingles is cut into blocks, and every two
-    blocks meet in a task of their own.
+    ``dealt`` has the ``node`` (a ``doc_id``), its cluster's ``component``, the numbers of the
+    ``places`` where it meets others of the cluster, and ``known``, which is the same for
+    documents that are connected already.
     """
-    members = clusters.join(sizes, clusters["node"] == sizes["doc_id"])
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks")
-    )
-    placed = members.select("component", "node").join(blocks, "component")
-    texts = documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
-    texts = texts.select("doc_id", "text", "component", "blocks")
-    schema = "doc_id long, component long, blocks int, registers binary, items binary"
+    texts = documents.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("node"))
+    texts = texts.select("doc_id", "text", "component", "known", "places")
+    kept = ["doc_id", "component", "known", "places"]
+    schema = "doc_id long, component long, known long, places array<bigint>, registers binary, items binary"
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -202,27 +202,17 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame)
             items = [sets.items[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])]
             registers = [x.tobytes() for x in registers_of(sets)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(x) for x in ("doc_id", "component", "blocks")),
-                    pa.array(registers, pa.binary()),
-                    pa.array(items, pa.binary()),
-                ],
-                ["doc_id", "component", "blocks", "registers", "items"],
+                [*map(batch.column, kept), pa.array(registers, pa.binary()), pa.array(items, pa.binary())],
+                [*kept, "registers", "items"],
             )
 
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other),
-    )
-    dealt = texts.mapInArrow(expand, schema).withColumn("pair", F.explode(pairs)).drop("blocks")
-
     def confirm(group: pa.Table) -> pa.Table:
         items = [np.frombuffer(x, np.uint64) for x in group["items"].to_pylist()]
         registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16)
         first = np.cumsum([0, *map(len, items)])
         found = spanning_links(
             group["doc_id"].to_numpy(),
+            group["known"].to_numpy(),
             registers.reshape(-1, REGISTERS),
             Sets(np.concatenate(items), first),
         )
@@ -233,7 +223,64 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame)
             }
         )
 
-    return dealt.groupBy("component", "pair").applyInArrow(confirm, "a long, b long")
+    met = texts.mapInArrow(expand, schema).withColumn("place", F.explode("places")).drop("places")
+    return met.groupBy("component", "place").applyInArrow(confirm, "a long, b long")
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / SHINGLES_PER_BLOCK)
+
+
+def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Links that join the similar documents of each cluster.
+
+    ``clusters`` has ``node`` and ``component``, ``sizes`` has ``doc_id`` and ``n_shingles`` for
+    ``count`` documents.  Each block of a cluster is confirmed alone at first.  Random documents
+    that all blocks hold connect what the blocks find.
+    """
+    members = clusters.join(sizes, clusters["node"] == sizes["doc_id"]).drop("doc_id")
+    blocks = members.groupBy("component").agg(
+        _blocks(F.sum("n_shingles")).alias("blocks"), F.count("*").alias("n")
+    )
+    members = stage(join_groups(members, blocks, "component", "n", count).drop("n"), "clusters")
+    everywhere = F.pmod(F.xxhash64("node", F.lit("shared")), SHARED * F.col("blocks")) == 0
+    places = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = members.select("node", "component", F.col("node").alias("known"), F.coalesce(places, own).alias("places"))
+    links = stage(links_in_places(documents, dealt), "links-in-blocks")
+    large = members.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return links
+    return links.union(links_in_places(documents, _left_apart(large, links, count)))
+
+
+def _left_apart(members: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """Places in which documents outside their cluster's largest group meet all of the cluster.
+
+    ``links`` are those found so far.  Blocks of the largest group don't meet each other, and a
+    cluster that is one group has no places.
+    """
+    joined = connected_components(links).toDF("linked", "known")
+    members = members.join(joined, F.col("node") == F.col("linked"), "left").select(
+        "node", "component", "n_shingles", F.coalesce("known", "node").alias("known")
+    )
+    members = stage(members, "large-clusters")
+    groups = members.groupBy("component", "known").agg(
+        F.sum("n_shingles").alias("size"), F.count("*").alias("n")
+    )
+    largest = groups.groupBy("component").agg(
+        F.max_by("known", F.struct("size", "known")).alias("largest"),
+        _blocks(F.max("size")).alias("inner_blocks"),
+        _blocks(F.sum("size") - F.max("size")).alias("outer_blocks"),
+        F.sum("n").alias("n"),
+    )
+    members = join_groups(members, largest.where("outer_blocks > 0"), "component", "n", count)
+    inside, draw = F.col("known") == F.col("largest"), F.xxhash64("node")
+    outer, every = F.col("outer_blocks"), F.col("outer_blocks") + F.col("inner_blocks")
+    own = F.when(inside, outer + F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(every) - 1)
+    places = F.transform(others, lambda other: F.least(own, other) * every + F.greatest(own, other))
+    return members.select("node", "component", "known", places.alias("places"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -252,8 +299,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "distinct-sketches",
     )
-    clusters = candidate_clusters(distinct)
-    links = confirmed_links(documents, clusters, distinct.select("doc_id", "n_shingles"))
+    count = distinct.count()
+    clusters = candidate_clusters(distinct, count * BANDS)
+    links = confirmed_links(documents, clusters, distinct.select("doc_id", "n_shingles"), count)
     joined = connected_components(links)
     firsts = distinct.select("print", "n_shingles", F.col("doc_id").alias("first"))
     firsts = firsts.join(joined, F.col("first") == F.col("node"), "left").select(
