@@ -118,24 +118,26 @@ def distinct_with_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def annotate_distinct(distinct: DataFrame, table: str) -> DataFrame:
-    """Adds ``_reason`` ('' when none) to distinct rows of ``table``.
+def repeated_keys(distinct: DataFrame, table: str) -> DataFrame:
+    """Keys of ``table`` that several different rows hold, in the one column ``_repeated``."""
+    key = F.col(key_column(table)).alias("_repeated")
+    counts = distinct.select(key).where(F.col("_repeated").isNotNull()).groupBy("_repeated").count()
+    return counts.where(F.col("count") > 1).select("_repeated")
 
-    Versions per key are counted by a partial aggregate joined back on the
-    key; a key holding many versions is a skewed join partition that adaptive
-    execution can split, never a single task holding all of them.
+
+def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame) -> DataFrame:
+    """Adds ``_reason`` ('' when none) to distinct rows of ``table``, given its ``repeated_keys``.
+
+    Few keys are repeated in most tables.  When ``repeated`` is staged, Spark knows that it is small
+    and sends it to the rows instead of shuffling them; a long list is joined by key, where adaptive
+    execution can split a key that holds many versions.
     """
     key = key_column(table)
     columns = [c for c in distinct.columns if c != "_copies"]
-    versions = (
-        distinct.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-    )
-    annotated = distinct.join(versions, key, "left")
+    annotated = distinct.join(repeated, F.col(key) == F.col("_repeated"), "left")
     reasons = [
         F.when(F.col(key).isNull(), F.lit("null_key")),
-        F.when(F.col(key).isNotNull() & (F.col("_versions") > 1), F.lit("duplicate_key")),
+        F.when(F.col("_repeated").isNotNull(), F.lit("duplicate_key")),
     ]
     for column, dtype in TYPED_OVERRIDES.get(table, {}).items():
         reasons.append(
@@ -156,7 +158,8 @@ def annotate_distinct(distinct: DataFrame, table: str) -> DataFrame:
 
 def annotate_raw(raw: DataFrame, table: str) -> DataFrame:
     """Distinct raw rows with their copy count and rejection reasons ('' when none)."""
-    return annotate_distinct(distinct_with_copies(raw), table)
+    distinct = distinct_with_copies(raw)
+    return annotate_distinct(distinct, table, repeated_keys(distinct, table))
 
 
 def typed_columns(table: str) -> list:
@@ -170,12 +173,13 @@ def typed_columns(table: str) -> list:
 
 def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
     rejected = F.col("_reason") != ""
-    # The raw table is shuffled once, into staged distinct rows; versions and
-    # reasons are derived from the staged rows.  Counts are observed while the
-    # typed table is written, so the summary needs no further pass.
+    # The raw table is shuffled once, into staged distinct rows; after that only
+    # keys are, to find repeated ones.  Counts are observed while the typed table
+    # is written, so the summary needs no further pass.
     distinct = stage(distinct_with_copies(src.table(table)), f"distinct-{table}")
+    repeated = stage(repeated_keys(distinct, table), f"repeated-{table}")
     counts = Observation(f"load-{table}")
-    annotated = annotate_distinct(distinct, table).observe(
+    annotated = annotate_distinct(distinct, table, repeated).observe(
         counts,
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeats_dropped"),
@@ -184,7 +188,7 @@ def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
     )
     schema = typed_schema(table)
     overwrite_table(annotated.where(~rejected).select(*typed_columns(table)), folder, table, schema)
-    quarantined = annotate_distinct(distinct, table).where(rejected).select(
+    quarantined = annotate_distinct(distinct, table, repeated).where(rejected).select(
         F.lit(table).alias("table_name"),
         F.col("_reason").alias("reason"),
         F.to_json(F.struct(*column_names(table))).alias("row"),
