@@ -37,6 +37,23 @@ def test_foreign_keys(spark):
     assert rows(checks.check_foreign_keys(tables)) == [("inventory", "product_id", 99, 2)]
 
 
+def test_references_are_counted_after_they_are_dealt(spark):
+    tables = empty_tables(spark)
+    tables["sales_orders"] = table(spark, "sales_orders", [(1, 7, None, None, None)] * 2)
+    lines = [(i, 1 + i % 2, 5, 1) for i in range(6)]
+    tables["sales_order_items"] = table(spark, "sales_order_items", lines)
+    found = checks.check_foreign_keys(tables)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == [
+        ("sales_order_items", "order_id", 2, 3),
+        ("sales_order_items", "product_id", 5, 6),
+        ("sales_orders", "customer_id", 7, 2),
+    ]
+    # Only values of products, suppliers and customers are counted before they travel: one
+    # aggregate before and one after that shuffle, and two over all values once they are dealt.
+    assert "REPARTITION_BY_NUM" in plan and plan.count("HashAggregate") == 4
+
+
 def test_types(spark):
     tables = empty_tables(spark)
     tables["quality_reports"] = table(

@@ -2,8 +2,7 @@
 
 Each check is a set of independent per-table plans combined with
 ``unionByName``.  Key checks are one hash aggregate per table; reference checks
-aggregate the child column first (so a busy parent id collapses map-side)
-and then anti-join the distinct values against the parent keys.
+count the child values and then anti-join them against the parent keys.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadline.operators.tasks import task_count
 from threadline.schemas import (
     DECIMAL_LIMITS,
     FOREIGN_KEYS,
@@ -22,6 +22,9 @@ from threadline.schemas import (
     key_column,
 )
 
+#: Parents that many rows refer to; other parents have a few rows each.
+BUSY_PARENTS = ("products", "suppliers", "customers")
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -46,48 +49,59 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
+def _child_values(tables: Mapping[str, DataFrame], busy: bool) -> DataFrame:
+    """(ref, missing_id) of every child value whose parent is a busy one, or of all others."""
+    by_child: dict[str, list[tuple[int, str]]] = {}
+    for ref, (child, column, parent, _) in enumerate(FOREIGN_KEYS):
+        if (parent in BUSY_PARENTS) == busy:
+            by_child.setdefault(child, []).append((ref, column))
+    pairs = [
+        tables[child].select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(ref).alias("ref"), F.col(column).alias("missing_id"))
+                        for ref, column in refs
+                    ]
+                )
+            ).alias("pair")
+        )
+        for child, refs in by_child.items()
+    ]
+    return _union(pairs).select("pair.ref", "pair.missing_id").where(F.col("missing_id").isNotNull())
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child values with no parent row, per declared reference; NULL children pass.
 
-    Every child table is scanned once: its reference columns are unpivoted
-    into (reference, value) pairs, all pairs are counted in one partial
-    aggregate (a busy parent id collapses map-side), and the counted values
-    are anti-joined once against the parents' distinct keys tagged the same way.
+    The reference columns are unpivoted into (reference, value) pairs.  Values of
+    busy parents are counted before they travel, so that a popular product is a
+    few rows.  All others hardly repeat: they are dealt over tasks of a fixed size
+    and counted there, and anti-joined once against the parents' keys tagged the
+    same way.  A parent key that comes twice does no harm there, so keys are not
+    de-duplicated.
     """
-    by_child: dict[str, list[tuple[int, str]]] = {}
-    for ref, (child, column, _, _) in enumerate(FOREIGN_KEYS):
-        by_child.setdefault(child, []).append((ref, column))
-    values = _union(
-        [
-            tables[child]
-            .select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(F.lit(ref).alias("ref"), F.col(column).alias("missing_id"))
-                            for ref, column in refs
-                        ]
-                    )
-                ).alias("pair")
-            )
-            .select("pair.ref", "pair.missing_id")
-            .where(F.col("missing_id").isNotNull())
-            for child, refs in by_child.items()
-        ]
+    pair = ["ref", "missing_id"]
+    busy = _child_values(tables, busy=True).groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
+    others = _child_values(tables, busy=False)
+    counted = (
+        busy.unionByName(others.withColumn("n", F.lit(1).cast("long")))
+        .repartition(task_count(others), *pair)
+        .groupBy(*pair)
+        .agg(F.sum("n").alias("row_count"))
     )
-    counted = values.groupBy("ref", "missing_id").agg(F.count(F.lit(1)).alias("row_count"))
     by_parent: dict[tuple[str, str], list[int]] = {}
     for ref, (_, _, parent, key) in enumerate(FOREIGN_KEYS):
         by_parent.setdefault((parent, key), []).append(ref)
     parents = _union(
         [
-            tables[parent].select(
+            tables[parent].where(F.col(key).isNotNull()).select(
                 F.explode(F.array(*[F.lit(ref) for ref in refs])).alias("ref"),
                 F.col(key).alias("missing_id"),
             )
             for (parent, key), refs in by_parent.items()
         ]
-    ).distinct()
+    )
     child_table = F.create_map(
         *[x for ref, (c, _, _, _) in enumerate(FOREIGN_KEYS) for x in (F.lit(ref), F.lit(c))]
     )
