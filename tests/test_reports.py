@@ -50,6 +50,13 @@ def test_order_totals_and_priced_lines(spark):
     assert totals == [(10, Dec("20.00")), (11, Dec("-1.00"))]
 
 
+def test_order_totals_deal_lines_before_they_are_compared(spark):
+    totals = rep.order_totals(_lines(spark), _catalogue(spark))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[-1]
+
+
 def test_invoice_drafts_keep_nulls(spark):
     orders = table(
         spark,

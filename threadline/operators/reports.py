@@ -1,7 +1,6 @@
 """Reporting operators: catalogue lookups, sales totals, purchase-order views.
 
-Sales lines are de-duplicated by hashing on the whole row (a uniform key)
-before they meet ``products`` on ``product_id``; the busy product then costs a
+Sales lines are dealt by a uniform key and de-duplicated before they meet ``products`` on ``product_id``; the busy product then costs a
 skewed join partition that adaptive execution splits, never a skewed
 aggregate.
 """
@@ -14,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.text import fold_name
+from threadline.operators.sales import distinct_lines
 from threadline.operators.scoring import distinct_orders
+from threadline.operators.tasks import task_count
 from threadline.sources.tables import query_with_params
 
-LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
-
 
 def list_suppliers(suppliers: DataFrame) -> DataFrame:
     """All suppliers with name, rating and promised delivery days, as stored."""
@@ -27,7 +26,7 @@ def list_suppliers(suppliers: DataFrame) -> DataFrame:
 
 def named_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct sales lines with their product name; unknown products are dropped."""
-    lines = items.select(*LINE_COLUMNS).distinct()
+    lines = distinct_lines(items)
     names = products.select("product_id", "product_name")
     return lines.join(names, "product_id").select(
         "item_id", "order_id", "product_id", "product_name", "quantity"
@@ -41,12 +40,7 @@ def total_sold(items: DataFrame, products: DataFrame) -> DataFrame:
     catalogue sees one row per product and the busy product is never a skewed
     join partition.
     """
-    per_product = (
-        items.select(*LINE_COLUMNS)
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    per_product = distinct_lines(items).groupBy("product_id").agg(F.sum("quantity").alias("units"))
     names = products.select("product_id", "product_name")
     return (
         per_product.join(names, "product_id")
@@ -212,7 +206,7 @@ def purchase_order_lookup(
 
 def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct sales lines valued at their product's selling price, exact to the cent."""
-    lines = items.select(*LINE_COLUMNS).distinct()
+    lines = distinct_lines(items)
     prices = products.select("product_id", "unit_price")
     return lines.join(prices, "product_id").select(
         "item_id",
@@ -229,12 +223,12 @@ def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
 
     Quantities are summed per (order, product) before the price lookup: the
     price is constant per product, so the exact total is unchanged and repeated
-    products of an order are priced once.
+    products of an order are priced once.  Neither orders nor their products
+    repeat much, so rows are dealt over tasks of a fixed size before each sum.
     """
+    tasks = task_count(items)
     per_product = (
-        items.select(*LINE_COLUMNS)
-        .distinct()
-        .where(F.col("order_id").isNotNull())
+        distinct_lines(items.where(F.col("order_id").isNotNull()), "order_id", "product_id", tasks=tasks)
         .groupBy("order_id", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -242,8 +236,10 @@ def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     amount = F.col("units").cast("decimal(20,0)") * F.col("unit_price")
     return (
         per_product.join(prices, "product_id")
+        .select("order_id", amount.alias("amount"))
+        .repartition(tasks, "order_id")
         .groupBy("order_id")
-        .agg(F.sum(amount).cast("decimal(12,2)").alias("total_amount"))
+        .agg(F.sum("amount").cast("decimal(12,2)").alias("total_amount"))
     )
 
 

@@ -13,6 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadline.operators.tasks import task_count
+
+LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
+
+
+def distinct_lines(items: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Sales lines without exact copies, dealt over ``tasks`` by ``keys`` (the whole line by default).
+
+    Few lines are copies, so they are de-duplicated after they are dealt: a task then keeps only
+    its own lines in memory, however many a table file holds.  Grouping by ``keys`` needs no further
+    shuffle.
+    """
+    lines = items.select(*LINE_COLUMNS)
+    return lines.repartition(tasks or task_count(lines), *(keys or LINE_COLUMNS)).distinct()
+
 
 def sales_history(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Dates each distinct sales line by its order: item_id, product_id, order_date, quantity.
