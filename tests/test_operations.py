@@ -141,3 +141,11 @@ def test_deliveries_are_predicted_from_earlier_ones_alone(spark, scratch_dir):
     assert read_table(spark, scratch_dir, "delivery_predictions").count() == found.count()
     nothing = table(spark, "purchase_orders", [order(1), order(2, expected=D(2024, 1, 1))])
     assert rows(purchasing.predict_deliveries(nothing, as_of)) == [(1, None, None), (2, D(2024, 1, 1), as_of)]
+
+
+def test_regional_sales_deal_lines_before_they_are_compared(spark):
+    names = ["sales_order_items", "sales_orders", "products", "customers"]
+    found = revenue.regional_sales(*(table(spark, name, []) for name in names))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[-1]

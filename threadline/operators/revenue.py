@@ -11,14 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadline.functions.text import normalized
-
-LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
-
-
-def _line_sums(items: DataFrame, *keys: str) -> DataFrame:
-    """Units of each product by ``keys``; copies of a line count once."""
-    lines = items.select(*LINE_COLUMNS).distinct().where(F.col("product_id").isNotNull())
-    return lines.groupBy(*keys, "product_id").agg(F.sum("quantity").alias("units"))
+from threadline.operators.sales import distinct_lines
+from threadline.operators.tasks import task_count
 
 
 def _amount(units: str, price: str):
@@ -33,12 +27,21 @@ def regional_sales(
     Lines of unknown products, unknown orders and orders without a date are left out; customers
     and regions that are unknown form a group of their own.  Lines are summed per order and fabric
     first, so an order is one row of its group and orders are counted without keeping their ids;
-    then per customer, before regions are looked up.
+    then per customer, before regions are looked up.  Orders are dealt over tasks of a fixed size.
     """
+    tasks = task_count(items)
+    lines = distinct_lines(
+        items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()),
+        "order_id",
+        "product_id",
+        tasks=tasks,
+    )
     fabrics = products.select("product_id", "unit_price", normalized("fabric_type").alias("fabric_type"))
     per_order = (
-        _line_sums(items.where(F.col("order_id").isNotNull()), "order_id")
+        lines.groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
         .join(fabrics, "product_id")
+        .repartition(tasks, "order_id")
         .groupBy("order_id", "fabric_type")
         .agg(F.sum("units").alias("units"), F.sum(_amount("units", "unit_price")).alias("revenue"))
     )
@@ -66,7 +69,9 @@ def product_margins(items: DataFrame, products: DataFrame, order_items: DataFram
     that was never bought at a known price has no cost and no margin.
     """
     sold = (
-        _line_sums(items.where(F.col("quantity").isNotNull()))
+        distinct_lines(items.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()))
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"))
         .join(products.where(F.col("unit_price").isNotNull()).select("product_id", "unit_price"), "product_id")
         .select("product_id", "units", _amount("units", "unit_price").cast("decimal(31,2)").alias("revenue"))
     )
