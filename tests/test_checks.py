@@ -21,6 +21,12 @@ def test_primary_keys(spark):
     ]
 
 
+def test_primary_keys_are_counted_after_they_are_dealt(spark):
+    found = checks.check_primary_keys(empty_tables(spark))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
 def test_foreign_keys(spark):
     tables = empty_tables(spark)
     tables["products"] = table(spark, "products", [(1, "p", None, None, None, None)])

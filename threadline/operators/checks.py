@@ -33,9 +33,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """NULL or repeated first-column values per table: table_name, key_value, row_count.
 
-    The keys of all tables are tagged with their table and counted in one
-    partial aggregate, so the check is a single exchange however many tables
-    it covers.
+    The keys of all tables are tagged with their table and dealt together, so the
+    check is a single exchange however many tables it covers.  Hardly any key
+    repeats, so they are counted after that, in tasks of a fixed size.
     """
     keys = _union(
         [
@@ -45,7 +45,8 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name in KEYED_TABLES
         ]
     )
-    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    dealt = keys.repartition(task_count(keys), "table_name", "key_value")
+    counts = dealt.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
