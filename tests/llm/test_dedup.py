@@ -7,6 +7,7 @@ import pytest
 from texts import corpus, frame, words
 from threadline.llm import near_dedup, substring_dedup
 from threadline.llm.components import connected_components
+from threadline.llm.key_bitmaps import likely_partners
 from threadline.llm.line_dedup import drop_boilerplate
 from threadline.llm.near_dedup import near_duplicates
 from threadline.llm.substring_dedup import drop_repeated_passages
@@ -56,6 +57,30 @@ def test_only_documents_outside_the_largest_group_meet_all_blocks(spark, monkeyp
     assert all(met[i] & met[j] for i in range(95, 100) for j in range(100))
 
 
+def test_texts_outside_clusters_are_dropped_before_they_are_exchanged(spark, monkeypatch):
+    joined = []
+
+    def counted(*args):
+        joined.append(likely_partners(*args))
+        return joined[-1]
+
+    monkeypatch.setattr(near_dedup, "likely_partners", counted)
+    rows = [(i, " ".join(f"w{i // 2 if i < 20 else i}x{k}" for k in range(50 + i % 2)), None, None, 0) for i in range(600)]
+    found = {tuple(r) for r in near_duplicates(frame(spark, rows)).collect()}
+    assert found == linked_groups(rows)
+    left = {r["doc_id"] for r in joined[0].collect()}
+    assert left >= set(range(20)) and len(left) < 60
+
+
+def test_no_wanted_key_is_lost(spark):
+    rows = spark.createDataFrame([(i * 7 - 90_000,) for i in range(30_000)] * 2 + [(None,)], "id long")
+    wanted = rows.where("id % 10 = 0").union(spark.createDataFrame([(None,)], "id long"))
+    left = likely_partners(rows, "id", wanted, 30_000)
+    assert left.where("id % 10 = 0").count() == wanted.where("id is not null").count()
+    assert left.where("id is null").isEmpty() and left.count() < 9_000
+    assert likely_partners(rows, "id", wanted.limit(0), 0).isEmpty()
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     rows = [(None, "a b c", None, None, 0), (4, "A b  C", None, None, 0), (4, "a b c", None, None, 0), (2, None, None, None, 0), (1, "", None, None, 0)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threadline.llm.components import connected_components
 from threadline.llm.group_joins import join_groups
+from threadline.llm.key_bitmaps import likely_partners
 from threadline.llm.staging import stage
 from threadline.llm.text_arrays import (
     lower_ascii,
@@ -184,14 +185,16 @@ def candidate_clusters(distinct: DataFrame, count: int) -> DataFrame:
     return connected_components(pairs.select("doc_id", "first"))
 
 
-def links_in_places(documents: DataFrame, dealt: DataFrame) -> DataFrame:
+def links_in_places(documents: DataFrame, dealt: DataFrame, count: int) -> DataFrame:
     """Links between similar documents that meet in a place, found on full sets.
 
     ``dealt`` has the ``node`` (a ``doc_id``), its cluster's ``component``, the numbers of the
     ``places`` where it meets others of the cluster, and ``known``, which is the same for
-    documents that are connected already.
+    documents that are connected already.  It is read twice: texts of documents that it lacks are
+    dropped before the others are exchanged.  ``count`` is about the number of all documents.
     """
-    texts = documents.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("node"))
+    texts = likely_partners(documents.select("doc_id", "text"), "doc_id", dealt.select("node"), count)
+    texts = texts.join(dealt, F.col("doc_id") == F.col("node"))
     texts = texts.select("doc_id", "text", "component", "known", "places")
     kept = ["doc_id", "component", "known", "places"]
     schema = "doc_id long, component long, known long, places array<bigint>, registers binary, items binary"
@@ -247,11 +250,12 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame,
     places = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
     dealt = members.select("node", "component", F.col("node").alias("known"), F.coalesce(places, own).alias("places"))
-    links = stage(links_in_places(documents, dealt), "links-in-blocks")
+    links = stage(links_in_places(documents, dealt, count), "links-in-blocks")
     large = members.where("blocks > 1").drop("blocks")
     if large.isEmpty():
         return links
-    return links.union(links_in_places(documents, _left_apart(large, links, count)))
+    apart = stage(_left_apart(large, links, count), "left-apart")
+    return links.union(links_in_places(documents, apart, count))
 
 
 def _left_apart(members: DataFrame, links: DataFrame, count: int) -> DataFrame:
