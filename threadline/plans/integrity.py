Compare only rows that may share a key (load_erp_tables)

Symptom: The load grouped, shuffled and stored every row of every table, then read the stored rows three more times, though few rows have copies or break a rule.
Evidence: Over 0.14 GB it read 55.2 million rows for 13.8 million of input, shuffled 352 MB and took 0.72 GB of disk besides its output.
Fix: The keys of all tables are counted in one exchange. A filter of fixed size marks the keys that come more than once; only rows with such a key, without a key or with a bad value are grouped and stored. All others go straight to the typed table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 846 s, shuffle 3.79 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 2.61 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 5759 -> 3396 s, shuffle 22.98 -> 6.05 GB, spill 4.65 -> 0.00 GB, read 37.44 -> 16.72 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 1007 -> 806 MB; with hot keys, at 1 GB of input CPU 1205 -> 822 s, shuffle 3.72 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 2.56 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,9 @@ from threadline.sources.sinks import (
 )
 from threadline.sources.tables import ErpSource
 
+#: Bits for the keys of one table in ``key_filter``: half a million words at most.
+FILTER_BITS = 1 << 25
+
 AUDIT_SCHEMA = (
     "audit_date DATE, check STRING, table_name STRING, column_name STRING, "
     "key_value BIGINT, row_count BIGINT, problem STRING"
@@ -125,6 +129,61 @@ def repeated_keys(distinct: DataFrame, table: str) -> DataFrame:
     return counts.where(F.col("count") > 1).select("_repeated")
 
 
+def _place(key: Column) -> tuple[Column, Column]:
+    """The word, and the bit in it, that stand for ``key`` in ``key_filter``."""
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    return F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+
+
+def key_filter(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One bit for each key that comes more than once in its table: ``_table``, ``_word``, ``_bits``.
+
+    The keys of all tables are counted together, in one exchange.  Unlike a list of keys, the words of
+    64 bits stay few enough to be sent to the rows of a table of any size.
+    """
+    keys = [
+        raw.select(F.lit(table).alias("_table"), F.col(key_column(table)).alias("_key"))
+        for table, raw in tables.items()
+    ]
+    counts = reduce(DataFrame.unionByName, keys).where("_key IS NOT NULL").groupBy("_table", "_key").count()
+    word, bit = _place(F.col("_key"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return counts.where("count > 1").groupBy("_table", word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+
+
+def split_raw(raw: DataFrame, table: str, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw rows that can be loaded as they are, and those that must be looked at more closely.
+
+    ``shared`` is the ``key_filter`` of the tables.  Rows with a key that comes more than once are copies
+    or versions of each other, so they are in the second part, with a few others whose key has the same
+    bit.  Rows without a key and rows with a bad value are there as well.
+    """
+    key = F.col(key_column(table))
+    word, bit = _place(key)
+    alone = F.coalesce(F.getbit("_bits", bit) == 0, F.lit(True))
+    sound = reduce(lambda a, b: a & b, [r.isNull() for r in value_reasons(table)], key.isNotNull())
+    words = F.broadcast(shared.where(F.col("_table") == table).drop("_table"))
+    marked = raw.join(words, word == F.col("_word"), "left")
+    loadable, others = marked.where(alone & sound), marked.where(~(alone & sound))
+    return loadable.select(*raw.columns), others.select(*raw.columns)
+
+
+def value_reasons(table: str) -> list[Column]:
+    """For each declared type and length of ``table``, the reason to reject a row, or NULL."""
+    reasons = []
+    for column, dtype in TYPED_OVERRIDES.get(table, {}).items():
+        reasons.append(
+            F.when(
+                F.col(column).isNotNull() & F.col(column).try_cast(dtype).isNull(),
+                F.lit(f"type:{column}"),
+            )
+        )
+    for (name, column), limit in LENGTH_LIMITS.items():
+        if name == table:
+            reasons.append(F.when(F.length(column) > limit, F.lit(f"too_long:{column}")))
+    return reasons
+
+
 def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame) -> DataFrame:
     """Adds ``_reason`` ('' when none) to distinct rows of ``table``, given its ``repeated_keys``.
 
@@ -138,17 +197,8 @@ def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame) -> D
     reasons = [
         F.when(F.col(key).isNull(), F.lit("null_key")),
         F.when(F.col("_repeated").isNotNull(), F.lit("duplicate_key")),
+        *value_reasons(table),
     ]
-    for column, dtype in TYPED_OVERRIDES.get(table, {}).items():
-        reasons.append(
-            F.when(
-                F.col(column).isNotNull() & F.col(column).try_cast(dtype).isNull(),
-                F.lit(f"type:{column}"),
-            )
-        )
-    for (name, column), limit in LENGTH_LIMITS.items():
-        if name == table:
-            reasons.append(F.when(F.length(column) > limit, F.lit(f"too_long:{column}")))
     return annotated.select(
         *columns,
         "_copies",
@@ -171,15 +221,17 @@ def typed_columns(table: str) -> list:
     ]
 
 
-def _load_one(spark: SparkSession, src: ErpSource, folder: str, table: str):
+def _load_one(raw: DataFrame, shared: DataFrame, folder: str, table: str):
     rejected = F.col("_reason") != ""
-    # The raw table is shuffled once, into staged distinct rows; after that only
-    # keys are, to find repeated ones.  Counts are observed while the typed table
-    # is written, so the summary needs no further pass.
-    distinct = stage(distinct_with_copies(src.table(table)), f"distinct-{table}")
+    # Rows are shuffled and staged only when another row may have their key or when
+    # they are to be rejected.  Counts are observed while the typed table is written,
+    # so the summary needs no further pass.
+    alone, others = split_raw(raw, table, shared)
+    distinct = stage(distinct_with_copies(others), f"distinct-{table}")
     repeated = stage(repeated_keys(distinct, table), f"repeated-{table}")
     counts = Observation(f"load-{table}")
-    annotated = annotate_distinct(distinct, table, repeated).observe(
+    loadable = alone.withColumns({"_copies": F.lit(1).cast("long"), "_reason": F.lit("")})
+    annotated = loadable.unionByName(annotate_distinct(distinct, table, repeated)).observe(
         counts,
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeats_dropped"),
@@ -219,8 +271,10 @@ def load_erp_tables(
     """
     folder = job_folder(spark, "erp-load", target)
     src = ErpSource(spark, root)
+    tables = {name: src.table(name) for name in ERP_TABLES}
+    shared = stage(key_filter(tables), "shared-keys")
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        results = list(pool.map(lambda t: _load_one(spark, src, folder, t), ERP_TABLES))
+        results = list(pool.map(lambda t: _load_one(tables[t], shared, folder, t), ERP_TABLES))
     quarantined = reduce(DataFrame.unionByName, [q for q, _ in results])
     overwrite_table(quarantined, folder, "quarantine")
     summary = [
