@@ -213,6 +213,11 @@ def route_questions(questions: DataFrame, whole_words: bool = False, first_numbe
     return _with_ids(classify_questions(questions, whole_words), first_number)
 
 
+def requested_orders(with_ids: DataFrame) -> DataFrame:
+    """The distinct order ids that routed questions ask about, in the column ``po_id``."""
+    return with_ids.select("po_id").where(F.col("po_id").isNotNull()).distinct()
+
+
 def answer_with_text(
     questions: DataFrame,
     reorder_status: DataFrame,
@@ -248,7 +253,7 @@ def _answer(
     with_ids = route_questions(questions, whole_words, first_number)
     if not keep_text:
         with_ids = with_ids.drop("question")
-    requested = with_ids.select("po_id").where(F.col("po_id").isNotNull()).distinct()
+    requested = requested_orders(with_ids)
     # Each result is counted and sampled, so it is computed once and stored in between.
     reorder_status, recent_orders, asked = stage_together(
         {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadline.operators import questions as qa
 from threadline.operators import replenishment as rp
 from threadline.operators import reports as rep
+from threadline.operators.key_filter import key_filter, mark_keys
 from threadline.plans import run_date
 from threadline.plans.replenishing import recommend_reorders
 from threadline.storage import job_folder, materialize
@@ -47,27 +48,37 @@ def reorder_status(spark: SparkSession, root: str, as_of: dt.date | None = None)
     return rp.reorder_status(recs, ErpSource(spark, root).products)
 
 
-def _results(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, ...]:
-    """The four results questions can ask for, each computed once per run."""
+def _results(
+    spark: SparkSession, root: str, as_of: dt.date, questions: DataFrame
+) -> tuple[DataFrame, ...]:
+    """The four results questions can ask for, each computed once per run.
+
+    Most orders that no question asks about are dropped before orders and lines are shuffled.
+    """
     src = ErpSource(spark, root)
+    asked = key_filter(qa.requested_orders(qa.route_questions(questions)), "po_id")
+    orders, lines = (
+        mark_keys(rows, "po_id", asked, "_asked").where("_asked").drop("_asked")
+        for rows in (src.purchase_orders, src.purchase_order_items)
+    )
     return (
         reorder_status(spark, root, as_of),
         rep.recent_purchase_orders(src.purchase_orders, src.suppliers),
-        rep.purchase_order_detail(src.purchase_orders, src.purchase_order_items, src.products),
+        rep.purchase_order_detail(orders, lines, src.products),
         rep.list_suppliers(src.suppliers),
     )
 
 
 def _answers(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     questions = ErpSource(spark, root).questions
-    return qa.answer_with_text(questions, *_results(spark, root, as_of))
+    return qa.answer_with_text(questions, *_results(spark, root, as_of, questions))
 
 
 def answer_questions(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Outcome, row count and up to five sample rows per question."""
     as_of = as_of or run_date()
     questions = ErpSource(spark, root).questions
-    return qa.answer_questions(questions, *_results(spark, root, as_of))
+    return qa.answer_questions(questions, *_results(spark, root, as_of, questions))
 
 
 def build_prompts(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadline.operators import checks
+from threadline.operators.key_filter import key_filter, mark_keys
 from threadline.plans import run_date
 from threadline.storage import job_folder, materialize, stage
 from threadline.schemas import (
@@ -30,9 +31,6 @@ from threadline.sources.sinks import (
 )
 from threadline.sources.tables import ErpSource
 
-#: Bits for the keys of one table in ``key_filter``: half a million words at most.
-FILTER_BITS = 1 << 25
-
 AUDIT_SCHEMA = (
     "audit_date DATE, check STRING, table_name STRING, column_name STRING, "
     "key_value BIGINT, row_count BIGINT, problem STRING"
@@ -129,43 +127,30 @@ def repeated_keys(distinct: DataFrame, table: str) -> DataFrame:
     return counts.where(F.col("count") > 1).select("_repeated")
 
 
-def _place(key: Column) -> tuple[Column, Column]:
-    """The word, and the bit in it, that stand for ``key`` in ``key_filter``."""
-    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    return F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
-
+def shared_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Keys that come more than once in their table, as copies or versions: ``_table`` and ``_key``.
 
-def key_filter(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One bit for each key that comes more than once in its table: ``_table``, ``_word``, ``_bits``.
-
-    The keys of all tables are counted together, in one exchange.  Unlike a list of keys, the words of
-    64 bits stay few enough to be sent to the rows of a table of any size.
+    The keys of all tables are counted together, in one exchange.
     """
     keys = [
         raw.select(F.lit(table).alias("_table"), F.col(key_column(table)).alias("_key"))
         for table, raw in tables.items()
     ]
     counts = reduce(DataFrame.unionByName, keys).where("_key IS NOT NULL").groupBy("_table", "_key").count()
-    word, bit = _place(F.col("_key"))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    return counts.where("count > 1").groupBy("_table", word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    return counts.where("count > 1").select("_table", "_key")
 
 
 def split_raw(raw: DataFrame, table: str, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw rows that can be loaded as they are, and those that must be looked at more closely.
 
-    ``shared`` is the ``key_filter`` of the tables.  Rows with a key that comes more than once are copies
-    or versions of each other, so they are in the second part, with a few others whose key has the same
-    bit.  Rows without a key and rows with a bad value are there as well.
+    ``shared`` is the filter of the table's ``shared_keys``.  Rows that may hold one of them are in the
+    second part, and so are rows without a key and rows with a bad value.
     """
-    key = F.col(key_column(table))
-    word, bit = _place(key)
-    alone = F.coalesce(F.getbit("_bits", bit) == 0, F.lit(True))
-    sound = reduce(lambda a, b: a & b, [r.isNull() for r in value_reasons(table)], key.isNotNull())
-    words = F.broadcast(shared.where(F.col("_table") == table).drop("_table"))
-    marked = raw.join(words, word == F.col("_word"), "left")
-    loadable, others = marked.where(alone & sound), marked.where(~(alone & sound))
-    return loadable.select(*raw.columns), others.select(*raw.columns)
+    key = key_column(table)
+    sound = reduce(lambda a, b: a & b, [r.isNull() for r in value_reasons(table)], F.col(key).isNotNull())
+    marked = mark_keys(raw, key, shared, "_shared")
+    alone = ~F.col("_shared") & sound
+    return marked.where(alone).drop("_shared"), marked.where(~alone).drop("_shared")
 
 
 def value_reasons(table: str) -> list[Column]:
@@ -226,7 +211,7 @@ def _load_one(raw: DataFrame, shared: DataFrame, folder: str, table: str):
     # Rows are shuffled and staged only when another row may have their key or when
     # they are to be rejected.  Counts are observed while the typed table is written,
     # so the summary needs no further pass.
-    alone, others = split_raw(raw, table, shared)
+    alone, others = split_raw(raw, table, shared.where(F.col("_table") == table))
     distinct = stage(distinct_with_copies(others), f"distinct-{table}")
     repeated = stage(repeated_keys(distinct, table), f"repeated-{table}")
     counts = Observation(f"load-{table}")
@@ -272,7 +257,7 @@ def load_erp_tables(
     folder = job_folder(spark, "erp-load", target)
     src = ErpSource(spark, root)
     tables = {name: src.table(name) for name in ERP_TABLES}
-    shared = stage(key_filter(tables), "shared-keys")
+    shared = stage(key_filter(shared_keys(tables), "_key", "_table"), "shared-keys")
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         results = list(pool.map(lambda t: _load_one(tables[t], shared, folder, t), ERP_TABLES))
     quarantined = reduce(DataFrame.unionByName, [q for q, _ in results])
