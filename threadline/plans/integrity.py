Compare no rows of tables whose keys all differ (load_erp_tables)

Symptom: The load joined the rows of every table with a filter of repeated keys, though most tables have none, and counting the keys of all tables took much memory in a task.
Evidence: Over 0.14 GB it read 42.0 million rows, the largest task held 134 MB (84 MB before keys were counted together), and the driver peaked at 1396 MB. One such run went over the driver's limit of 1500 MB.
Fix: Tables without repeated keys are only filtered for rows to reject, which lets the reader skip blocks that cannot hold any. Keys are dealt over as many tasks as read them before they are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 846 s, shuffle 3.79 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 2.61 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 5759 -> 3396 s, shuffle 22.98 -> 6.05 GB, spill 4.65 -> 0.00 GB, read 37.44 -> 16.72 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 1007 -> 806 MB; with hot keys, at 1 GB of input CPU 1205 -> 822 s, shuffle 3.72 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 2.56 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -130,24 +130,29 @@ def repeated_keys(distinct: DataFrame, table: str) -> DataFrame:
 def shared_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys that come more than once in their table, as copies or versions: ``_table`` and ``_key``.
 
-    The keys of all tables are counted together, in one exchange.
+    The keys of all tables are counted together, in one exchange.  Hardly any key repeats, so they are
+    dealt first, over as many tasks as read them, and no task has to hold more than its share.
     """
     keys = [
         raw.select(F.lit(table).alias("_table"), F.col(key_column(table)).alias("_key"))
         for table, raw in tables.items()
     ]
-    counts = reduce(DataFrame.unionByName, keys).where("_key IS NOT NULL").groupBy("_table", "_key").count()
+    every = reduce(DataFrame.unionByName, keys).where("_key IS NOT NULL")
+    dealt = every.repartition(every.rdd.getNumPartitions(), "_table", "_key")
+    counts = dealt.groupBy("_table", "_key").count()
     return counts.where("count > 1").select("_table", "_key")
 
 
-def split_raw(raw: DataFrame, table: str, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_raw(raw: DataFrame, table: str, shared: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Raw rows that can be loaded as they are, and those that must be looked at more closely.
 
-    ``shared`` is the filter of the table's ``shared_keys``.  Rows that may hold one of them are in the
-    second part, and so are rows without a key and rows with a bad value.
+    ``shared`` is the filter of the table's ``shared_keys``, or None when it has none.  Rows that may hold
+    one of them are in the second part, and so are rows without a key and rows with a bad value.
     """
     key = key_column(table)
     sound = reduce(lambda a, b: a & b, [r.isNull() for r in value_reasons(table)], F.col(key).isNotNull())
+    if shared is None:
+        return raw.where(sound), raw.where(~sound)
     marked = mark_keys(raw, key, shared, "_shared")
     alone = ~F.col("_shared") & sound
     return marked.where(alone).drop("_shared"), marked.where(~alone).drop("_shared")
@@ -169,8 +174,8 @@ def value_reasons(table: str) -> list[Column]:
     return reasons
 
 
-def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame) -> DataFrame:
-    """Adds ``_reason`` ('' when none) to distinct rows of ``table``, given its ``repeated_keys``.
+def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame | None) -> DataFrame:
+    """Adds ``_reason`` ('' when none) to distinct rows of ``table``, given its ``repeated_keys`` if any.
 
     Few keys are repeated in most tables.  When ``repeated`` is staged, Spark knows that it is small
     and sends it to the rows instead of shuffling them; a long list is joined by key, where adaptive
@@ -178,7 +183,10 @@ def annotate_distinct(distinct: DataFrame, table: str, repeated: DataFrame) -> D
     """
     key = key_column(table)
     columns = [c for c in distinct.columns if c != "_copies"]
-    annotated = distinct.join(repeated, F.col(key) == F.col("_repeated"), "left")
+    if repeated is None:
+        annotated = distinct.withColumn("_repeated", F.lit(None))
+    else:
+        annotated = distinct.join(repeated, F.col(key) == F.col("_repeated"), "left")
     reasons = [
         F.when(F.col(key).isNull(), F.lit("null_key")),
         F.when(F.col("_repeated").isNotNull(), F.lit("duplicate_key")),
@@ -206,14 +214,16 @@ def typed_columns(table: str) -> list:
     ]
 
 
-def _load_one(raw: DataFrame, shared: DataFrame, folder: str, table: str):
+def _load_one(raw: DataFrame, shared: DataFrame | None, folder: str, table: str):
     rejected = F.col("_reason") != ""
     # Rows are shuffled and staged only when another row may have their key or when
     # they are to be rejected.  Counts are observed while the typed table is written,
     # so the summary needs no further pass.
-    alone, others = split_raw(raw, table, shared.where(F.col("_table") == table))
+    alone, others = split_raw(raw, table, shared)
     distinct = stage(distinct_with_copies(others), f"distinct-{table}")
-    repeated = stage(repeated_keys(distinct, table), f"repeated-{table}")
+    repeated = None
+    if shared is not None:
+        repeated = stage(repeated_keys(distinct, table), f"repeated-{table}")
     counts = Observation(f"load-{table}")
     loadable = alone.withColumns({"_copies": F.lit(1).cast("long"), "_reason": F.lit("")})
     annotated = loadable.unionByName(annotate_distinct(distinct, table, repeated)).observe(
@@ -257,9 +267,14 @@ def load_erp_tables(
     folder = job_folder(spark, "erp-load", target)
     src = ErpSource(spark, root)
     tables = {name: src.table(name) for name in ERP_TABLES}
-    shared = stage(key_filter(shared_keys(tables), "_key", "_table"), "shared-keys")
+    filters = stage(key_filter(shared_keys(tables), "_key", "_table"), "shared-keys")
+    # In most tables all keys differ, so that rows need no comparison at all.
+    shared = {
+        r["_table"]: filters.where(F.col("_table") == r["_table"])
+        for r in filters.select("_table").distinct().collect()
+    }
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        results = list(pool.map(lambda t: _load_one(tables[t], shared, folder, t), ERP_TABLES))
+        results = list(pool.map(lambda t: _load_one(tables[t], shared.get(t), folder, t), ERP_TABLES))
     quarantined = reduce(DataFrame.unionByName, [q for q, _ in results])
     overwrite_table(quarantined, folder, "quarantine")
     summary = [
